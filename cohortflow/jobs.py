@@ -11,8 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortflow.plans import cards as C
+from cohortflow.plans import cohorts as K
+from cohortflow.plans import patients as P
 from cohortflow.plans import sales as S
-from cohortflow.sources.files import write_keyed_text
+from cohortflow.sources.files import write_csv, write_json, write_keyed_text
 from cohortflow.sources.tables import read_table
 
 
@@ -122,3 +125,217 @@ def sales_by_hour(spark, base_dir, out_dir=None):
 def revenue_by_country_search(spark, base_dir, out_dir=None, term: str = "ul"):
     df = S.revenue_by_country_search(_purchases(spark, base_dir), term)
     return _keyed(df, out_dir, "revenue_by_country_search", ["country"])
+
+
+# ---------------------------------------------------------------- card customers
+
+
+def _cards(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "card_customers")
+
+
+def prepare_card_customers(spark, base_dir, out_dir=None):
+    """Cleaned card customers with code columns; with ``out_dir`` writes ``cards_labelled/`` and
+    ``cards_coded/`` as headed CSV, both sorted by clientnum from one persisted plan so their
+    rows align."""
+    prepared = C.prepare_card_customers(_cards(spark, base_dir))
+    if out_dir:
+        ordered = prepared.orderBy("clientnum").persist()
+        labelled, coded = C.labelled_and_coded(ordered)
+        write_csv(labelled, f"{out_dir}/cards_labelled")
+        write_csv(coded, f"{out_dir}/cards_coded")
+        ordered.unpersist()
+    return prepared
+
+
+def top_card_by_gender(spark, base_dir, out_dir=None):
+    return _keyed(C.top_card_by_gender(_cards(spark, base_dir)), out_dir, "top_card_by_gender", ["gender"])
+
+
+def top_income_by_education(spark, base_dir, out_dir=None):
+    return _keyed(C.top_income_by_education(_cards(spark, base_dir)), out_dir, "top_income_by_education", ["education_level"])
+
+
+def top_churn_age(spark, base_dir, out_dir=None):
+    return _keyed(C.top_churn_age(_cards(spark, base_dir)), out_dir, "top_churn_age", ["attrition_flag"])
+
+
+def top_churn_age_by_tenure(spark, base_dir, out_dir=None):
+    return _keyed(C.top_churn_age_by_tenure(_cards(spark, base_dir)), out_dir, "top_churn_age_by_tenure", ["attrition_flag"])
+
+
+def top_profile_by_attrition(spark, base_dir, out_dir=None):
+    return _keyed(C.top_profile_by_attrition(_cards(spark, base_dir)), out_dir, "top_profile_by_attrition", ["attrition_flag"])
+
+
+def credit_limit_by_age_band(spark, base_dir, out_dir=None, width: int = 10):
+    return _keyed(C.credit_limit_by_age_band(_cards(spark, base_dir), width), out_dir, "credit_limit_by_age_band", ["lo"])
+
+
+def age_by_utilization_band(spark, base_dir, out_dir=None, width: int = 10):
+    return _keyed(C.age_by_utilization_band(_cards(spark, base_dir), width), out_dir, "age_by_utilization_band", ["lo"])
+
+
+# ---------------------------------------------------------------- patient profiles
+
+
+def _patients(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "stroke_patients")
+
+
+def _complete(spark, base_dir):
+    return P.complete_profile(_patients(spark, base_dir))
+
+
+def _mean(spark, base_dir):
+    return P.mean_profile(_patients(spark, base_dir))
+
+
+def _joined(spark, base_dir):
+    return P.join_halves(read_table(spark, base_dir, "patient_demographics"), read_table(spark, base_dir, "patient_health"))
+
+
+def prepare_patients_complete(spark, base_dir, out_dir=None):
+    df = _complete(spark, base_dir)
+    if out_dir:
+        write_csv(df, f"{out_dir}/patients_complete")
+    return df
+
+
+def prepare_patients_mean(spark, base_dir, out_dir=None):
+    """Mean-imputed profile; with ``out_dir`` writes ``patients_mean_csv/`` (headed CSV) and
+    ``patients_mean_json/`` (JSON lines)."""
+    df = _mean(spark, base_dir)
+    if out_dir:
+        df = df.persist()
+        write_csv(df, f"{out_dir}/patients_mean_csv")
+        write_json(df, f"{out_dir}/patients_mean_json")
+    return df
+
+
+def prepare_patients_model(spark, base_dir, out_dir=None):
+    """Numeric model profile; with ``out_dir`` writes ``patients_model/`` as headed CSV, which
+    ``cohortflow.plans.patients.read_model_csv`` reads back with the same schema."""
+    df = P.model_profile(_patients(spark, base_dir))
+    if out_dir:
+        write_csv(df, f"{out_dir}/patients_model")
+    return df
+
+
+def join_patient_halves(spark, base_dir, out_dir=None):
+    return _joined(spark, base_dir)
+
+
+def patient_bands(spark, base_dir, out_dir=None):
+    return P.patient_bands(_patients(spark, base_dir))
+
+
+def split_patients(spark, base_dir, out_dir=None):
+    return P.split_patients(_patients(spark, base_dir))
+
+
+def stratified_sample(spark, base_dir, out_dir=None):
+    return P.sample_patients(_patients(spark, base_dir))
+
+
+# ---------------------------------------------------------------- cohort statistics
+
+
+def stroke_by_marriage(spark, base_dir, out_dir=None):
+    return K.stroke_by_marriage(_joined(spark, base_dir))
+
+
+def case_mean_age_by_work(spark, base_dir, out_dir=None):
+    return K.case_mean_age_by_work(_joined(spark, base_dir))
+
+
+def low_risk_cases(spark, base_dir, out_dir=None):
+    return K.low_risk_cases(_joined(spark, base_dir))
+
+
+def mean_age_by_outcome_work(spark, base_dir, out_dir=None, residence: str = "Urban"):
+    return K.mean_age_by_outcome_work(_joined(spark, base_dir), residence)
+
+
+def cases_by_life_stage(spark, base_dir, out_dir=None):
+    return K.cases_by_life_stage(_mean(spark, base_dir))
+
+
+def bmi_class_share(spark, base_dir, out_dir=None):
+    return K.bmi_class_share(_mean(spark, base_dir))
+
+
+def gender_share_by_outcome(spark, base_dir, out_dir=None):
+    return K.gender_share_by_outcome(_mean(spark, base_dir))
+
+
+def stroke_by_residence(spark, base_dir, out_dir=None):
+    return K.stroke_by_residence(_complete(spark, base_dir))
+
+
+def smoking_cases_by_gender(spark, base_dir, out_dir=None):
+    return K.smoking_cases_by_gender(_complete(spark, base_dir))
+
+
+def diabetic_women_outcomes(spark, base_dir, out_dir=None):
+    return K.diabetic_women_outcomes(_complete(spark, base_dir))
+
+
+def stroke_rate_given(spark, base_dir, out_dir=None):
+    return K.stroke_rate_given(_complete(spark, base_dir))
+
+
+def case_modal_bmi(spark, base_dir, out_dir=None):
+    return K.case_modal_bmi(_complete(spark, base_dir))
+
+
+def stroke_rate_by_weight(spark, base_dir, out_dir=None):
+    return K.stroke_rate_by_weight(_complete(spark, base_dir))
+
+
+def stroke_rate_by_gender(spark, base_dir, out_dir=None):
+    return K.stroke_rate_by_gender(_complete(spark, base_dir))
+
+
+def minor_cases(spark, base_dir, out_dir=None):
+    return K.minor_cases(_complete(spark, base_dir))
+
+
+def gender_work_crosstab(spark, base_dir, out_dir=None):
+    return K.gender_work_crosstab(_complete(spark, base_dir))
+
+
+def gender_smoking_crosstab(spark, base_dir, out_dir=None):
+    return K.gender_smoking_crosstab(_complete(spark, base_dir))
+
+
+def gender_heart_crosstab(spark, base_dir, out_dir=None):
+    return K.gender_heart_crosstab(_complete(spark, base_dir))
+
+
+def gender_stage_crosstab(spark, base_dir, out_dir=None):
+    return K.gender_stage_crosstab(_complete(spark, base_dir))
+
+
+def stroke_prevalence(spark, base_dir, out_dir=None):
+    return K.stroke_prevalence(_complete(spark, base_dir))
+
+
+def cases_by_work(spark, base_dir, out_dir=None):
+    return K.cases_by_work(_complete(spark, base_dir))
+
+
+def marriage_share_by_outcome(spark, base_dir, out_dir=None):
+    return K.marriage_share_by_outcome(_complete(spark, base_dir))
+
+
+def cases_by_age(spark, base_dir, out_dir=None):
+    return K.cases_by_age(_complete(spark, base_dir))
+
+
+def case_smoking_share(spark, base_dir, out_dir=None):
+    return K.case_smoking_share(_complete(spark, base_dir))
+
+
+def overweight_smoker_share(spark, base_dir, out_dir=None):
+    return K.overweight_smoker_share(_complete(spark, base_dir))

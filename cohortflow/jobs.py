@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortflow.plans import cards as C
 from cohortflow.plans import cohorts as K
 from cohortflow.plans import patients as P
+from cohortflow.plans import profiling as R
 from cohortflow.plans import sales as S
 from cohortflow.sources.files import write_csv, write_json, write_keyed_text
 from cohortflow.sources.tables import read_table
@@ -339,3 +340,46 @@ def case_smoking_share(spark, base_dir, out_dir=None):
 
 def overweight_smoker_share(spark, base_dir, out_dir=None):
     return K.overweight_smoker_share(_complete(spark, base_dir))
+
+
+# ---------------------------------------------------------------- profiling
+
+
+def describe_patients(spark, base_dir, out_dir=None):
+    return R.describe_patients(_complete(spark, base_dir))
+
+
+def describe_patients_approx(spark, base_dir, out_dir=None):
+    return R.describe_patients_approx(_complete(spark, base_dir))
+
+
+def describe_case_age_by_marriage(spark, base_dir, out_dir=None):
+    return R.describe_case_age_by_marriage(_complete(spark, base_dir))
+
+
+def null_profile(spark, base_dir, out_dir=None):
+    return R.null_profile(_patients(spark, base_dir))
+
+
+def distinct_values(spark, base_dir, out_dir=None):
+    return R.distinct_values(_patients(spark, base_dir))
+
+
+def category_counts(spark, base_dir, out_dir=None):
+    return R.category_counts(_complete(spark, base_dir))
+
+
+def glucose_histogram(spark, base_dir, out_dir=None, bins: int = 20):
+    return R.glucose_histogram(_complete(spark, base_dir), bins)
+
+
+def glucose_density(spark, base_dir, out_dir=None, points: int = 200):
+    return R.glucose_density(_complete(spark, base_dir), points)
+
+
+def case_age_box_by_work(spark, base_dir, out_dir=None):
+    return R.case_age_box_by_work(_complete(spark, base_dir))
+
+
+def correlation_matrix(spark, base_dir, out_dir=None):
+    return R.correlation_matrix(_complete(spark, base_dir))

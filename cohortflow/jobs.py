@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.plans import cards as C
 from cohortflow.plans import cohorts as K
+from cohortflow.plans import patient_graph as G
 from cohortflow.plans import patients as P
 from cohortflow.plans import profiling as R
 from cohortflow.plans import sales as S
@@ -383,3 +384,42 @@ def case_age_box_by_work(spark, base_dir, out_dir=None):
 
 def correlation_matrix(spark, base_dir, out_dir=None):
     return R.correlation_matrix(_complete(spark, base_dir))
+
+
+# ---------------------------------------------------------------- patient graph
+
+
+def _graph(spark, base_dir):
+    model = P.model_profile(_patients(spark, base_dir))
+    vertices, edges = G.bipartite_graph(model)
+    return model, vertices, edges
+
+
+def patient_outcome_components(spark, base_dir, out_dir=None):
+    _, vertices, edges = _graph(spark, base_dir)
+    return G.components(vertices, edges)
+
+
+def patient_graph_summary(spark, base_dir, out_dir=None):
+    _, vertices, edges = _graph(spark, base_dir)
+    return G.summary(vertices, edges, G.components(vertices, edges))
+
+
+def component_size_histogram(spark, base_dir, out_dir=None):
+    _, vertices, edges = _graph(spark, base_dir)
+    return G.component_size_histogram(G.components(vertices, edges))
+
+
+def hypertensive_cohort_top_in_degree(spark, base_dir, out_dir=None, k: int = 5):
+    model, _, edges = _graph(spark, base_dir)
+    return G.cohort_top_in_degree(model, edges, k)
+
+
+def patient_graph_triplets(spark, base_dir, out_dir=None):
+    _, vertices, edges = _graph(spark, base_dir)
+    return G.triplets(edges, G.components(vertices, edges))
+
+
+def graph_vertex_lookup(spark, base_dir, out_dir=None, ids: tuple[int, ...] = (1, 3)):
+    _, vertices, _ = _graph(spark, base_dir)
+    return G.vertex_lookup(vertices, list(ids))

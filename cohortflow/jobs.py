@@ -10,15 +10,20 @@ classifiers) and returns the same result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortflow.plans import cards as C
 from cohortflow.plans import cohorts as K
+from cohortflow.plans import models as M
 from cohortflow.plans import patient_graph as G
 from cohortflow.plans import patients as P
 from cohortflow.plans import profiling as R
 from cohortflow.plans import sales as S
+from cohortflow.operators import ml as ml_ops
 from cohortflow.sources.files import write_csv, write_json, write_keyed_text
-from cohortflow.sources.tables import read_table
+from cohortflow.sources.tables import read_table, table_path
+from cohortflow.streaming import feed as FD
+from cohortflow.session import path_exists, workspace
 
 
 def _keyed(df: DataFrame, out_dir: str | None, name: str, keys: list[str]) -> DataFrame:
@@ -423,3 +428,181 @@ def patient_graph_triplets(spark, base_dir, out_dir=None):
 def graph_vertex_lookup(spark, base_dir, out_dir=None, ids: tuple[int, ...] = (1, 3)):
     _, vertices, _ = _graph(spark, base_dir)
     return G.vertex_lookup(vertices, list(ids))
+
+
+# ---------------------------------------------------------------- stroke classifiers
+
+
+def _model(spark, base_dir):
+    return P.model_profile(_patients(spark, base_dir))
+
+
+def _write_report(df: DataFrame, out_dir: str | None, name: str) -> None:
+    if out_dir:
+        write_csv(df, f"{out_dir}/{name}", single_file=True)
+
+
+def stroke_forest(spark: SparkSession, base_dir: str):
+    """The stored stroke forest for ``base_dir``, trained and saved on first use."""
+    return M.stored_model(spark, M.model_path(spark, base_dir, "stroke_forest"), lambda: M.fit_forest(_model(spark, base_dir)))
+
+
+def train_stroke_forest(spark, base_dir, out_dir=None):
+    """Fit the forest on the train part, save it (with its feature steps) for batch and stream
+    scoring, and return the scored test patients; with ``out_dir`` also writes the test report."""
+    model_profile = _model(spark, base_dir)
+    model = M.fit_forest(model_profile)
+    M.save_model(model, M.model_path(spark, base_dir, "stroke_forest"))
+    scored = M.forest_test_scores(model, model_profile)
+    _write_report(M.test_report(scored, "probability"), out_dir, "stroke_forest_report")
+    return scored
+
+
+def score_patients_batch(spark, base_dir, out_dir=None):
+    return M.score_batch(stroke_forest(spark, base_dir), _model(spark, base_dir))
+
+
+def _forest_test(spark, base_dir):
+    return M.forest_test_scores(stroke_forest(spark, base_dir), _model(spark, base_dir))
+
+
+def stroke_confusion_matrix(spark, base_dir, out_dir=None):
+    return ml_ops.confusion_matrix(_forest_test(spark, base_dir))
+
+
+def stroke_class_metrics(spark, base_dir, out_dir=None):
+    return ml_ops.class_metrics(ml_ops.confusion_matrix(_forest_test(spark, base_dir)))
+
+
+def stroke_ranking_metrics(spark, base_dir, out_dir=None):
+    return ml_ops.ranking_metrics(_forest_test(spark, base_dir), "probability")
+
+
+def train_stroke_svm(spark, base_dir, out_dir=None):
+    model_profile = _model(spark, base_dir)
+    model = M.fit_svm(model_profile)
+    M.save_model(model, M.model_path(spark, base_dir, "stroke_svm"))
+    scored = M.svm_test_scores(model, model_profile)
+    _write_report(M.test_report(scored, "raw_score"), out_dir, "stroke_svm_report")
+    return scored
+
+
+def train_stroke_boosted(spark, base_dir, out_dir=None):
+    model_profile = _model(spark, base_dir)
+    train, test = M.boosted_parts(model_profile)
+    model = M.fit_boosted(train)
+    M.save_model(model, M.model_path(spark, base_dir, "stroke_boosted"))
+    scored = M.boosted_test_scores(model, test)
+    if out_dir:
+        _write_report(M.class_balance(model_profile), out_dir, "stroke_boosted_balance")
+        confusion = ml_ops.confusion_matrix(scored)
+        _write_report(confusion, out_dir, "stroke_boosted_confusion")
+        _write_report(ml_ops.class_metrics(confusion), out_dir, "stroke_boosted_class_metrics")
+        _write_report(ml_ops.ranking_metrics(scored, "probability"), out_dir, "stroke_boosted_auc")
+    return scored
+
+
+def train_stroke_tree(spark, base_dir, out_dir=None):
+    model_profile = _model(spark, base_dir)
+    model = M.fit_tree(model_profile)
+    M.save_model(model, M.model_path(spark, base_dir, "stroke_tree"))
+    scored = M.tree_test_scores(model, model_profile)
+    if out_dir:
+        spark.createDataFrame([(M.tree_rules(model),)], "rules string").coalesce(1).write.mode("overwrite").text(f"{out_dir}/stroke_tree_rules")
+        confusion = ml_ops.confusion_matrix(scored)
+        _write_report(ml_ops.class_metrics(confusion), out_dir, "stroke_tree_class_metrics")
+        _write_report(ml_ops.ranking_metrics(scored, "probability"), out_dir, "stroke_tree_auc")
+    return scored
+
+
+def tune_stroke_svm(spark, base_dir, out_dir=None):
+    model_profile = _model(spark, base_dir)
+    results, best = M.tune_svm(model_profile)
+    if out_dir:
+        _write_report(M.test_report(M.svm_test_scores(best, model_profile), "raw_score"), out_dir, "tuned_svm_report")
+    return results
+
+
+def tune_stroke_forest(spark, base_dir, out_dir=None):
+    model_profile = _model(spark, base_dir)
+    results, best = M.tune_forest(model_profile)
+    if out_dir:
+        _write_report(M.test_report(M.forest_test_scores(best, model_profile), "probability"), out_dir, "tuned_forest_report")
+        _write_report(results.where("is_best"), out_dir, "tuned_forest_winner")
+    return results
+
+
+def tune_stroke_boosted(spark, base_dir, out_dir=None):
+    model_profile = _model(spark, base_dir)
+    results, best = M.tune_boosted(model_profile)
+    if out_dir:
+        formula = M.MAIN_FORMULA if best[0] == "main" else M.INTERACTION_FORMULA
+        train, test = M.boosted_parts(model_profile, formula)
+        model = M.fit_boosted(train, best[3], best[1], best[2])
+        _write_report(M.test_report(M.boosted_test_scores(model, test), "probability"), out_dir, "tuned_boosted_report")
+    return results
+
+
+def formula_features(spark, base_dir, out_dir=None, formula: str = M.INTERACTION_FORMULA):
+    """Sparse formula features of the model profile (id, label, features vector)."""
+    return M.formula_frame(_model(spark, base_dir), formula)
+
+
+# ---------------------------------------------------------------- patient feed stream
+
+
+def _stream_dirs(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str]:
+    root = workspace(spark, "streams", name, table_path(base_dir, "patient_feed"))
+    return f"{root}/data", f"{root}/checkpoint"
+
+
+def _feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return FD.line_stream(spark, base_dir, "patient_feed.parquet")
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def archive_patient_feed(spark, base_dir, out_dir=None):
+    """Stream the feed table into the CSV archive (resuming from its checkpoint) and return the
+    archived records."""
+    data, ckpt = _stream_dirs(spark, base_dir, "archive")
+    _run(FD.start_archive(_feed_stream(spark, base_dir), data, ckpt))
+    return FD.read_archive(spark, data)
+
+
+def score_patient_feed(spark, base_dir, out_dir=None):
+    """Stream the feed through the stored stroke forest into the prediction CSV and return it."""
+    model = stroke_forest(spark, base_dir)
+    data, ckpt = _stream_dirs(spark, base_dir, "predictions")
+    _run(FD.start_scoring(_feed_stream(spark, base_dir), model, data, ckpt))
+    return FD.read_predictions(spark, data)
+
+
+def feed_line_quality(spark, base_dir, out_dir=None):
+    data, ckpt = _stream_dirs(spark, base_dir, "quality")
+    _run(FD.start_quality(_feed_stream(spark, base_dir), data, ckpt))
+    return spark.read.parquet(data).select("feed", "n_lines", "n_blank", "n_invalid", "n_valid")
+
+
+def feed_batch_graph_report(spark, base_dir, out_dir=None):
+    """Per micro-batch graph reports of the scored feed (one row per non-empty batch)."""
+    model = stroke_forest(spark, base_dir)
+    data, ckpt = _stream_dirs(spark, base_dir, "batch_graph")
+    _run(FD.start_batch_graph_report(_feed_stream(spark, base_dir), model, data, ckpt))
+    if not path_exists(spark, data):
+        return spark.createDataFrame([], "batch_id int, n_vertices bigint, n_edges bigint, n_components bigint")
+    return spark.read.parquet(data)
+
+
+def feed_predicted_graph_summary(spark, base_dir, out_dir=None):
+    """Size of the patient-to-predicted-outcome graph over the whole scored stream."""
+    predictions = score_patient_feed(spark, base_dir)
+    archive = archive_patient_feed(spark, base_dir).select("line_id", "smoking_status")
+    scored = predictions.join(archive, "line_id")
+    vertices, edges = FD.prediction_graph(scored)
+    comps = G.graph.connected_components(vertices.select(F.col("vertex_id").alias("id")), edges)
+    return G.graph.graph_totals(vertices, edges, comps)

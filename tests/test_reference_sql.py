@@ -1,0 +1,61 @@
+"""Every analysis with a SQL statement of its result is compared with DuckDB over the same tables."""
+
+import pytest
+
+from cohortflow import jobs
+from cohortflow.plans import cards, cohorts, patient_graph, patients, profiling, sales
+from cohortflow.streaming import feed
+
+from tests.conftest import canonical, data_dir, duck
+
+CASES = {
+    sales: [
+        "ingest_purchases", "sales_count_by_payment_place", "top_payment_by_state", "mid_frequency_payments",
+        "newest_account_by_country", "top_city_by_country", "repeat_buyers", "multi_country_buyers",
+        "country_with_most_cities", "latest_login_by_country", "farthest_pair_by_country", "revenue_by_country_payment",
+        "top_country_by_day", "mean_price_by_state_payment", "evening_revenue", "cheapest_payment_by_country",
+        "sales_by_hour", "revenue_by_country_search",
+    ],
+    cards: [
+        "prepare_card_customers", "top_card_by_gender", "top_income_by_education", "top_churn_age",
+        "top_churn_age_by_tenure", "top_profile_by_attrition", "credit_limit_by_age_band", "age_by_utilization_band",
+    ],
+    patients: ["prepare_patients_complete", "prepare_patients_mean", "join_patient_halves", "patient_bands"],
+    cohorts: [
+        "stroke_by_marriage", "cases_by_life_stage", "stroke_by_residence", "case_mean_age_by_work", "bmi_class_share",
+        "gender_share_by_outcome", "low_risk_cases", "mean_age_by_outcome_work", "smoking_cases_by_gender",
+        "diabetic_women_outcomes", "stroke_rate_given", "case_modal_bmi", "stroke_rate_by_weight", "stroke_rate_by_gender",
+        "minor_cases", "gender_work_crosstab", "gender_smoking_crosstab", "gender_heart_crosstab", "gender_stage_crosstab",
+        "stroke_prevalence", "cases_by_work", "marriage_share_by_outcome", "cases_by_age", "case_smoking_share",
+        "overweight_smoker_share",
+    ],
+    profiling: [
+        "describe_patients", "describe_case_age_by_marriage", "null_profile", "distinct_values", "category_counts",
+        "glucose_histogram", "glucose_density", "case_age_box_by_work", "correlation_matrix",
+    ],
+    patient_graph: [
+        "patient_outcome_components", "patient_graph_summary", "component_size_histogram",
+        "hypertensive_cohort_top_in_degree", "patient_graph_triplets", "graph_vertex_lookup",
+    ],
+    feed: ["archive_patient_feed", "feed_line_quality"],
+}
+PARAMS = [(module, name) for module, names in CASES.items() for name in names]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("module,name", PARAMS, ids=[n for _, n in PARAMS])
+def test_matches_reference_sql(spark, folder, module, name):
+    base = data_dir(folder)
+    got = canonical(getattr(jobs, name)(spark, base).collect())
+    expected = canonical(duck(base).sql(getattr(module, name.upper() + "_SQL")).fetchall())
+    assert got == expected
+
+
+def test_ordered_outputs_keep_their_order(spark):
+    base = data_dir("sf0.01")
+    ages = [r["age"] for r in jobs.cases_by_age(spark, base).collect()]
+    assert ages == sorted(ages)
+    counts = [r["n"] for r in jobs.low_risk_cases(spark, base).collect()]
+    assert counts == sorted(counts, reverse=True)
+    sizes = [r["size"] for r in jobs.component_size_histogram(spark, base).collect()]
+    assert sizes == sorted(sizes)

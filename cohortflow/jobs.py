@@ -49,6 +49,11 @@ def ingest_purchases(spark: SparkSession, base_dir: str, out_dir: str | None = N
     return S.valid_sales(ingested)
 
 
+def quarantined_purchases(spark, base_dir, out_dir=None):
+    """Sales set aside at ingestion, one row per sale_id with the reason."""
+    return S.quarantined_sales(S.ingest_purchases(_purchases(spark, base_dir)))
+
+
 def sales_count_by_payment_place(spark, base_dir, out_dir=None):
     df = S.sales_count_by_payment_place(_purchases(spark, base_dir))
     return _keyed(df, out_dir, "sales_count_by_payment_place", ["payment_type", "state", "country"])

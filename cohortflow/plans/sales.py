@@ -74,6 +74,16 @@ FROM purchases
 WHERE transaction_ts IS NOT NULL AND price IS NOT NULL
 """
 
+QUARANTINED_PURCHASES_SQL = f"""
+SELECT DISTINCT sale_id, transaction_ts, {t('product')} AS product, price,
+       {t('payment_type')} AS payment_type, {t('name')} AS name, {t('city')} AS city,
+       {t('state')} AS state, {t('country')} AS country, account_created, last_login, latitude, longitude,
+       CASE WHEN transaction_ts IS NULL AND price IS NULL THEN 'missing transaction_ts and price'
+            WHEN transaction_ts IS NULL THEN 'missing transaction_ts' ELSE 'missing price' END AS reason
+FROM purchases
+WHERE transaction_ts IS NULL OR price IS NULL
+"""
+
 # ---------------------------------------------------------------- counts and sums
 
 

@@ -3,23 +3,27 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "cohortflow") -> SparkSession:
-    """A session with adaptive execution on and the web UI off.
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app: str = "cohortflow") -> SparkSession:
+    """A session with adaptive execution (including skew-join splitting) on and the web UI off.
 
-    On a cluster, ``spark-submit`` supplies the master and sizing; this helper is for
-    local runs and tests.
+    On a cluster, ``spark-submit`` supplies the master and sizing and both arguments stay
+    unset; for a local run pass a master such as ``local[8]``, and the shuffle partition
+    count defaults to 8.
     """
+    builder = SparkSession.builder
+    if master:
+        builder = builder.master(master)
+        shuffle_partitions = shuffle_partitions or 8
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        SparkSession.builder.master(master)
-        .appName(app)
+        builder.appName(app)
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -28,23 +32,26 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     )
 
 
+_LOCAL_SHARED: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Models, stream checkpoints and lineage-cutting checkpoints live here, because every
-    executor can reach it. When the setting is missing and Spark runs in local mode, a
-    fresh folder is created and registered (the test setup); on a cluster a missing
-    setting is an error, since a machine-local folder would not survive executor loss.
+    executor can reach it. The setting is read from the session and registered as the
+    checkpoint folder. Only when it is missing and Spark runs in local mode (a test setup) is
+    a fresh folder created, once per application; on a cluster a missing setting is an error,
+    since a machine-local folder would not survive executor loss.
     """
-    conf = spark.sparkContext.getConf()
-    path = spark.conf.get("spark.checkpoint.dir", None) or conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        path = tempfile.mkdtemp(prefix="cohortflow-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+        path = _LOCAL_SHARED.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="cohortflow-"))
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
@@ -58,18 +65,9 @@ def workspace(spark: SparkSession, kind: str, *key_parts: str) -> str:
     return f"{shared_dir(spark)}/cohortflow/{kind}/{digest}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that Python file APIs can inspect a local path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists, checked through Hadoop so that any file system works."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
-
-
-def is_local_file(path: str) -> bool:
-    return os.path.exists(local_path(path))

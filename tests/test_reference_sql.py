@@ -10,7 +10,7 @@ from tests.conftest import canonical, data_dir, duck
 
 CASES = {
     sales: [
-        "ingest_purchases", "sales_count_by_payment_place", "top_payment_by_state", "mid_frequency_payments",
+        "ingest_purchases", "quarantined_purchases", "sales_count_by_payment_place", "top_payment_by_state", "mid_frequency_payments",
         "newest_account_by_country", "top_city_by_country", "repeat_buyers", "multi_country_buyers",
         "country_with_most_cities", "latest_login_by_country", "farthest_pair_by_country", "revenue_by_country_payment",
         "top_country_by_day", "mean_price_by_state_payment", "evening_revenue", "cheapest_payment_by_country",

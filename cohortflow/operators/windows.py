@@ -42,20 +42,16 @@ def share_within(df: DataFrame, count_col: str, within: list[str], out: str = "p
     return df.withColumn(out, F.lit(scale) * F.col(count_col) / total)
 
 
-def _epoch_micros(ts: Column) -> Column:
-    """Microseconds since 1970-01-01 of a zone-less timestamp, independent of the session time zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
-
-
 def latest_per_group(df: DataFrame, keys: list[str], ts: str, name: str) -> DataFrame:
     """For each group, the ``name`` with the latest ``ts``; equal times go to the smallest name.
 
-    Implemented as ``min(struct(-epoch_micros(ts), name))``: struct ordering compares the
-    negated time first and then the name in code-point order, and ``min`` is an aggregate with
-    partial (map-side) aggregation. Rows with a null time never win.
+    Two phases, both hash aggregates with map-side partial aggregation: the latest time per
+    group, then the smallest name among the rows at that time. The per-group table of the first
+    phase has one row per group, so the join back is broadcast by adaptive execution whenever
+    it is small, and only the rows at the latest time reach the second phase. Rows with a null
+    time never win.
     """
-    keyed = df.where(F.col(ts).isNotNull() & F.col(name).isNotNull()).select(
-        *keys, F.struct((-_epoch_micros(F.col(ts))).alias("k"), F.col(name).alias("n"), F.col(ts).alias("t")).alias("s")
-    )
-    best = keyed.groupBy(*keys).agg(F.min("s").alias("s"))
-    return best.select(*keys, F.col("s.n").alias(name), F.col("s.t").alias(ts))
+    rows = df.where(F.col(ts).isNotNull() & F.col(name).isNotNull()).select(*keys, ts, name)
+    latest = rows.groupBy(*keys).agg(F.max(ts).alias("_latest"))
+    at_latest = rows.join(latest, keys).where(F.col(ts) == F.col("_latest"))
+    return at_latest.groupBy(*keys).agg(F.min(name).alias(name), F.max(ts).alias(ts))

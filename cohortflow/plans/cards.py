@@ -26,12 +26,20 @@ CODE_COLUMNS = {
 }
 
 
-def clean_cards(raw: DataFrame) -> DataFrame:
-    """Known categories only, one row per client, classifier scores dropped."""
+def clean_cards(raw: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Known categories only, one row per client, classifier scores dropped.
+
+    With ``cols``, only those columns (and ``clientnum``) are kept, before de-duplication, so
+    the scan reads just them. Repeated rows of a client are identical copies, so ``distinct``
+    over the projection (a hash aggregate without sorting) leaves one row per client.
+    """
     known = F.lit(True)
     for c in UNKNOWN_CHECKED:
         known = known & F.col(c).isNotNull() & (F.col(c) != F.lit("Unknown"))
-    return raw.where(known).drop(*DROPPED).dropDuplicates(["clientnum"])
+    kept = raw.where(known).drop(*DROPPED)
+    if cols is not None:
+        kept = kept.select("clientnum", *[c for c in cols if c != "clientnum"])
+    return kept.distinct()
 
 
 def prepare_card_customers(raw: DataFrame) -> DataFrame:
@@ -82,7 +90,7 @@ def most_common(cards: DataFrame, group: list[str], value: list[str]) -> DataFra
 
 
 def top_card_by_gender(raw: DataFrame) -> DataFrame:
-    return most_common(clean_cards(raw), ["gender"], ["card_category"])
+    return most_common(clean_cards(raw, ["gender", "card_category"]), ["gender"], ["card_category"])
 
 
 TOP_CARD_BY_GENDER_SQL = f"""
@@ -94,7 +102,7 @@ QUALIFY row_number() OVER (PARTITION BY gender ORDER BY n DESC, card_category) =
 
 
 def top_income_by_education(raw: DataFrame) -> DataFrame:
-    return most_common(clean_cards(raw), ["education_level"], ["income_category"])
+    return most_common(clean_cards(raw, ["education_level", "income_category"]), ["education_level"], ["income_category"])
 
 
 TOP_INCOME_BY_EDUCATION_SQL = f"""
@@ -106,7 +114,7 @@ QUALIFY row_number() OVER (PARTITION BY education_level ORDER BY n DESC, income_
 
 def churn_by_age(raw: DataFrame) -> DataFrame:
     """Attrited customers per age: count and truncated mean months on book."""
-    attrited = clean_cards(raw).where(
+    attrited = clean_cards(raw, ["attrition_flag", "customer_age", "months_on_book"]).where(
         (F.col("attrition_flag") == "Attrited Customer") & F.col("customer_age").isNotNull() & F.col("months_on_book").isNotNull()
     )
     per_age = attrited.groupBy("customer_age").agg(
@@ -143,7 +151,7 @@ TOP_CHURN_AGE_BY_TENURE_SQL = _CHURN_SQL + "ORDER BY mean_months DESC, customer_
 
 def top_profile_by_attrition(raw: DataFrame) -> DataFrame:
     """Most common (gender, marital status) per attrition flag; 'F' reads Female, anything else Male."""
-    cards = clean_cards(raw).withColumn(
+    cards = clean_cards(raw, ["attrition_flag", "gender", "marital_status"]).withColumn(
         "gender", F.when(F.col("gender") == "F", F.lit("Female")).otherwise(F.lit("Male"))
     )
     return most_common(cards, ["attrition_flag"], ["gender", "marital_status"])
@@ -159,7 +167,7 @@ QUALIFY row_number() OVER (PARTITION BY attrition_flag ORDER BY n DESC, gender,
 
 def credit_limit_by_age_band(raw: DataFrame, width: int = 10) -> DataFrame:
     """Truncated mean of truncated credit limits per age band [lo, lo + width - 1]."""
-    cards = clean_cards(raw).dropna(subset=["customer_age", "credit_limit"])
+    cards = clean_cards(raw, ["customer_age", "credit_limit"]).dropna(subset=["customer_age", "credit_limit"])
     lo = (F.floor(F.col("customer_age") / F.lit(width)) * F.lit(width)).cast("int")
     per_band = cards.groupBy(lo.alias("lo")).agg(
         F.sum(F.col("credit_limit").cast("long")).alias("s"), F.count("*").alias("c")
@@ -177,7 +185,7 @@ SELECT lo, lo + 9 AS hi, (sum(lim) // count(*))::BIGINT AS mean_limit FROM b GRO
 
 def age_by_utilization_band(raw: DataFrame, width: int = 10) -> DataFrame:
     """Truncated mean age per band of the truncated utilisation percentage, [lo, lo + width]."""
-    cards = clean_cards(raw).dropna(subset=["avg_utilization_ratio", "customer_age"])
+    cards = clean_cards(raw, ["avg_utilization_ratio", "customer_age"]).dropna(subset=["avg_utilization_ratio", "customer_age"])
     pct = (F.col("avg_utilization_ratio") * F.lit(100.0)).cast("int")
     lo = (F.floor(pct / F.lit(width)) * F.lit(width)).cast("int")
     per_band = cards.groupBy(lo.alias("lo")).agg(

@@ -32,13 +32,23 @@ def trimmed(purchases: DataFrame, cols: list[str]) -> DataFrame:
 def sales(purchases: DataFrame, cols: list[str], required: list[str] | None = None) -> DataFrame:
     """One row per sale_id with ``cols`` trimmed, after dropping rows with nulls in ``required``.
 
-    Repeated lines of a sale are identical, so filtering before the de-duplication is safe and
-    shrinks the shuffle.
+    Repeated lines of a sale are identical copies, so filtering before the de-duplication is
+    safe and shrinks the shuffle, and de-duplicating the projected columns (``distinct``, a
+    hash aggregate with no buffer) gives one row per sale_id without sorting.
     """
-    df = trimmed(purchases, ["sale_id", *[c for c in cols if c != "sale_id"]])
+    source = purchases.where(_not_null(required or []))
+    df = trimmed(source, ["sale_id", *[c for c in cols if c != "sale_id"]])
     if required:
         df = df.dropna(subset=required)
-    return df.dropDuplicates(["sale_id"])
+    return df.distinct()
+
+
+def _not_null(cols: list[str]):
+    """Null checks on the raw columns, which the Parquet scan can push down."""
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return cond
 
 
 # ---------------------------------------------------------------- ingestion
@@ -47,7 +57,7 @@ def sales(purchases: DataFrame, cols: list[str], required: list[str] | None = No
 def ingest_purchases(purchases: DataFrame) -> DataFrame:
     """Trimmed, typed sales with one row per sale_id and a ``reason`` that is null for valid
     sales and names what is missing for quarantined ones (no sale time, no price or both)."""
-    deduped = trimmed(purchases, SALE_COLUMNS).dropDuplicates(["sale_id"])
+    deduped = trimmed(purchases, SALE_COLUMNS).distinct()
     missing_ts = F.col("transaction_ts").isNull()
     missing_price = F.col("price").isNull()
     reason = (
@@ -220,42 +230,53 @@ SELECT country, n_cities FROM c ORDER BY n_cities DESC, country LIMIT 1
 """
 
 
+def farthest_from(points: DataFrame, anchor: DataFrame, prefix: str) -> DataFrame:
+    """Per country, the point farthest from that country's anchor (``a_lat``, ``a_lon``);
+    ties go to the smaller name, then city.
+
+    Two hash-aggregate phases: the largest distance per country, then the smallest
+    (name, city) among the points at exactly that distance. Both per-country tables hold one
+    row per country.
+    """
+    d = planar_distance(F.col("lat"), F.col("lon"), F.col("a_lat"), F.col("a_lon"))
+    dist = points.join(anchor, "country").withColumn("d", d)
+    far = dist.groupBy("country").agg(F.max("d").alias("_far"))
+    ties = dist.join(far, "country").where(F.col("d") == F.col("_far"))
+    best = ties.groupBy("country").agg(F.min(F.struct("name", "city", "lat", "lon", "d")).alias("p"))
+    return best.select(
+        "country",
+        F.col("p.name").alias(f"name_{prefix}"),
+        F.col("p.city").alias(f"city_{prefix}"),
+        F.col("p.lat").alias(f"lat_{prefix}"),
+        F.col("p.lon").alias(f"lon_{prefix}"),
+        F.col("p.d").alias(f"d_{prefix}"),
+    )
+
+
 def farthest_pair_by_country(purchases: DataFrame) -> DataFrame:
     """Per country, a far-apart pair of buyer locations by two farthest-point sweeps.
 
     Points are distinct (country, name, city) with the coordinates of their lowest sale_id.
     A is the point farthest from the country's centroid, B the other point farthest from A;
-    ties go to the smaller name, then city. Each sweep is a join with a per-country table
-    (one row per country) followed by an aggregate, so no pairs of points are formed.
+    ties go to the smaller name, then city. Each sweep joins the points with a per-country
+    table (one row per country) and aggregates, so no pairs of points are ever formed.
     """
-    rows = trimmed(purchases, ["sale_id", "country", "name", "city", "latitude", "longitude"]).dropna()
-    points = (
-        rows.groupBy("country", "name", "city")
-        .agg(F.min(F.struct("sale_id", "latitude", "longitude")).alias("p"))
-        .select("country", "name", "city", F.col("p.latitude").alias("lat"), F.col("p.longitude").alias("lon"))
-    )
-    centroid = points.groupBy("country").agg(F.avg("lat").alias("c_lat"), F.avg("lon").alias("c_lon"))
-    from_centroid = points.join(centroid, "country").withColumn(
-        "d", planar_distance(F.col("lat"), F.col("lon"), F.col("c_lat"), F.col("c_lon"))
+    rows = trimmed(
+        purchases.where(_not_null(["name", "city", "latitude", "longitude"])),
+        ["sale_id", "country", "name", "city", "latitude", "longitude"],
+    ).dropna()
+    points = rows.groupBy("country", "name", "city").agg(
+        F.min_by("latitude", "sale_id").alias("lat"), F.min_by("longitude", "sale_id").alias("lon")
     )
-    a = from_centroid.groupBy("country").agg(F.min(F.struct((-F.col("d")).alias("k"), "name", "city", "lat", "lon")).alias("a"))
-    a = a.select(
-        "country",
-        F.col("a.name").alias("name_a"),
-        F.col("a.city").alias("city_a"),
-        F.col("a.lat").alias("lat_a"),
-        F.col("a.lon").alias("lon_a"),
-    )
-    others = points.join(a, "country").where(~((F.col("name") == F.col("name_a")) & (F.col("city") == F.col("city_a"))))
-    others = others.withColumn("d", planar_distance(F.col("lat"), F.col("lon"), F.col("lat_a"), F.col("lon_a")))
-    b = others.groupBy("country").agg(F.min(F.struct((-F.col("d")).alias("k"), "name", "city", "d")).alias("b"))
+    centroid = points.groupBy("country").agg(F.avg("lat").alias("a_lat"), F.avg("lon").alias("a_lon"))
+    a = farthest_from(points, centroid, "a")
+    anchor_a = a.select("country", "name_a", "city_a", F.col("lat_a").alias("a_lat"), F.col("lon_a").alias("a_lon"))
+    others = points.join(anchor_a.select("country", "name_a", "city_a"), "country").where(
+        ~((F.col("name") == F.col("name_a")) & (F.col("city") == F.col("city_a")))
+    ).select("country", "name", "city", "lat", "lon")
+    b = farthest_from(others, anchor_a.drop("name_a", "city_a"), "b")
     return a.join(b, "country", "left").select(
-        "country",
-        "name_a",
-        "city_a",
-        F.col("b.name").alias("name_b"),
-        F.col("b.city").alias("city_b"),
-        F.col("b.d").alias("distance"),
+        "country", "name_a", "city_a", "name_b", "city_b", F.col("d_b").alias("distance")
     )
 
 

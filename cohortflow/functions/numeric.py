@@ -44,11 +44,3 @@ def parse_double(text: Column | str) -> Column:
     """Finite double value of trimmed text, or null ('N/A', empty, 'abc', 'NaN' and '1e' all give null)."""
     v = F.trim(_c(text)).try_cast("double")
     return F.when(F.isnan(v) | (F.abs(v) == F.lit(float("inf"))), F.lit(None)).otherwise(v)
-
-
-def parse_whole(text: Column | str, type_name: str = "int") -> Column:
-    """Integer value of text holding a whole number such as '67' or '67.0'; null for a fraction or junk."""
-    v = parse_double(text)
-    limit = 2147483647.0 if type_name == "int" else 9.2e18
-    ok = v.isNotNull() & (F.floor(v) == v) & (F.abs(v) <= F.lit(limit))
-    return F.when(ok, v.cast("decimal(20,0)").cast(type_name))

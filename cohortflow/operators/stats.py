@@ -220,3 +220,22 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
                 r = F.when(ok, F.try_divide(cv, sd_a * sd_b))
             cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.cast("double").alias("r")))
     return wide.select(F.explode(F.array(*cells)).alias("c")).select("c.col_a", "c.col_b", "c.r")
+
+
+def log_scale(df: DataFrame, factors: dict[str, float], shift: float = 10.0) -> DataFrame:
+    """Replace each column ``c`` by ``k * ln(c + shift)``."""
+    return df.withColumns({c: F.lit(float(k)) * F.log(F.col(c) + F.lit(shift)) for c, k in factors.items()})
+
+
+def standardize(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Z-scores with the population standard deviation; a constant column becomes 0.
+
+    The means and deviations are one aggregate row, put on every row by a one-row broadcast.
+    """
+    moments = df.agg(*[F.avg(c).alias(f"_m_{c}") for c in cols], *[F.stddev_pop(c).alias(f"_s_{c}") for c in cols])
+    joined = df.crossJoin(F.broadcast(moments))
+    scaled = {
+        c: F.coalesce(F.try_divide(F.col(c) - F.col(f"_m_{c}"), F.nullif(F.col(f"_s_{c}"), F.lit(0.0))), F.when(F.col(c).isNotNull(), F.lit(0.0)))
+        for c in cols
+    }
+    return joined.withColumns(scaled).drop(*[f"_m_{c}" for c in cols], *[f"_s_{c}" for c in cols])

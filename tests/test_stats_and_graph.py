@@ -116,3 +116,13 @@ def test_graph_totals_and_histogram(spark):
     assert tuple(graph.graph_totals(vertices, e, comps).first()) == (6, 3, 3)
     assert [tuple(r) for r in graph.size_histogram(comps).collect()] == [(1, 1), (2, 1), (3, 1)]
     assert math.isclose(sum(s * n for s, n in [tuple(r) for r in graph.size_histogram(comps).collect()]), 6)
+
+
+def test_log_scale_and_standardize(spark):
+    df = spark.createDataFrame([(0.0, 5.0), (10.0, 5.0), (20.0, 5.0)], "a double, c double")
+    logged = [r["a"] for r in stats.log_scale(df, {"a": 3.0}).orderBy("a").collect()]
+    assert logged == pytest.approx([3 * math.log(10.0), 3 * math.log(20.0), 3 * math.log(30.0)])
+    z = stats.standardize(df, ["a", "c"]).orderBy("a").collect()
+    sd = (200.0 / 3) ** 0.5
+    assert [r["a"] for r in z] == pytest.approx([-10 / sd, 0.0, 10 / sd])
+    assert [r["c"] for r in z] == [0.0, 0.0, 0.0]

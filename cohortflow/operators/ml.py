@@ -46,8 +46,24 @@ def add_folds(df: DataFrame, k: int, seed: int, key: str = "id", output: str = "
     return df.withColumn(output, F.least(F.floor(hash_uniform(seed, key) * F.lit(k)).cast("int"), F.lit(k - 1)))
 
 
+def balanced(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least the default parallelism.
+
+    Tree learners aggregate statistics per partition at every level, so a training set that
+    arrives in a few large files would be processed by a few tasks; a wide input is returned
+    unchanged, without a shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def fit_pipeline(df: DataFrame, stages: list) -> PipelineModel:
-    return Pipeline(stages=stages).fit(df)
+    """Fit the stages on ``df`` spread over the cluster and cached for the fit's many passes."""
+    train = balanced(df).persist()
+    try:
+        return Pipeline(stages=stages).fit(train)
+    finally:
+        train.unpersist()
 
 
 def class_one(vector_col: str) -> F.Column:

@@ -174,26 +174,23 @@ def box_stats(df: DataFrame, col: str, by: str) -> DataFrame:
     )
 
 
-def dense_ranks(df: DataFrame, cols: list[str]) -> DataFrame:
-    """0-based dense rank of every distinct value of every column: (column, value, rank).
+def rank_encode(df: DataFrame, cols: list[str], key: str = "id") -> DataFrame:
+    """Replace each column by the dense rank of its value.
 
-    Only distinct values are ranked, and the window is partitioned by column, so its size is
-    the number of distinct values, not rows.
+    The rows are unpivoted once into (key, column, value), joined with the rank table (one row
+    per distinct value of each column, small enough to broadcast for bounded-precision
+    columns) and pivoted back to one row per key, so the input is scanned once whatever the
+    number of columns.
     """
-    distinct = _long(df, cols, []).distinct()
-    w = Window.partitionBy("column").orderBy(F.col("value").asc_nulls_first())
-    return distinct.withColumn("rank", (F.dense_rank().over(w) - 1).cast("double"))
-
-
-def rank_encode(df: DataFrame, cols: list[str], key: str = "id") -> DataFrame:
-    """Replace each column by the dense rank of its value; ranks are joined back per column
-    (each rank table is as small as that column's set of distinct values)."""
-    ranks = dense_ranks(df, cols)
-    out = df.select(key, *[F.col(c).cast("double").alias(c) for c in cols])
-    for c in cols:
-        r = ranks.where(F.col("column") == F.lit(c)).select(F.col("value").alias(c), F.col("rank").alias(f"_r_{c}"))
-        out = out.join(r, out[c].eqNullSafe(r[c]), "left").drop(r[c])
-    return out.select(key, *[F.col(f"_r_{c}").alias(c) for c in cols])
+    long = _long(df, cols, [key])
+    distinct = long.select(F.col("column").alias("r_column"), F.col("value").alias("r_value")).distinct()
+    w = Window.partitionBy("r_column").orderBy(F.col("r_value").asc_nulls_first())
+    ranks = distinct.withColumn("rank", (F.dense_rank().over(w) - 1).cast("double"))
+    ranked = long.join(ranks, (F.col("column") == F.col("r_column")) & F.col("value").eqNullSafe(F.col("r_value"))).select(
+        key, "column", "rank"
+    )
+    wide = ranked.groupBy(key).pivot("column", cols).agg(F.first("rank"))
+    return wide.select(key, *cols)
 
 
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -184,7 +184,7 @@ def tune_svm(model_profile: DataFrame, parallelism: int = 4):
     """3-fold cross-validation of the linear SVM over max_iter x reg_param, by ROC AUC of the
     raw score. Returns (results DataFrame, refitted best model)."""
     train, _ = parts(model_profile)
-    train = ml.add_folds(train, 3, FOLD_SEED).persist()
+    train = ml.balanced(ml.add_folds(train, 3, FOLD_SEED)).persist()
     stages = svm_stages()
     svc = stages[-1]
     grid = ml.param_grid([(svc.maxIter, [5, 10, 12, 15, 17, 20]), (svc.regParam, [0.1, 0.01])])
@@ -200,7 +200,7 @@ def tune_forest(model_profile: DataFrame, parallelism: int = 4):
     """5-fold cross-validation of the forest over max_depth x num_trees, by ROC AUC of the
     probability of stroke. Returns (results DataFrame, refitted best model)."""
     train, _ = parts(model_profile)
-    train = ml.add_folds(train, 5, FOLD_SEED).persist()
+    train = ml.balanced(ml.add_folds(train, 5, FOLD_SEED)).persist()
     stages = forest_stages()
     rf = stages[-1]
     grid = ml.param_grid([(rf.maxDepth, [10, 20, 25, 30]), (rf.numTrees, [50, 60, 70, 80])])
@@ -226,7 +226,7 @@ def tune_boosted(model_profile: DataFrame, parallelism: int = 4):
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC", numBins=0)
     results = []
     for name, formula in (("main", MAIN_FORMULA), ("interaction", INTERACTION_FORMULA)):
-        fit_f = formula_frame(fit_part, formula).persist()
+        fit_f = ml.balanced(formula_frame(fit_part, formula)).persist()
         valid_f = formula_frame(valid_part, formula, fitted_on=fit_part).persist()
         candidates = ml.grid_product(max_depth=[2, 5, 10], max_bins=[10, 20, 40], max_iter=[5, 10, 20])
 

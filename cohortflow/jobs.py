@@ -23,7 +23,7 @@ from cohortflow.operators import ml as ml_ops
 from cohortflow.sources.files import write_csv, write_json, write_keyed_text
 from cohortflow.sources.tables import read_table, table_path
 from cohortflow.streaming import feed as FD
-from cohortflow.session import path_exists, workspace
+from cohortflow.session import code_fingerprint, path_exists, workspace
 
 
 def _keyed(df: DataFrame, out_dir: str | None, name: str, keys: list[str]) -> DataFrame:
@@ -228,7 +228,7 @@ def prepare_patients_mean(spark, base_dir, out_dir=None):
 def prepare_patients_model(spark, base_dir, out_dir=None):
     """Numeric model profile; with ``out_dir`` writes ``patients_model/`` as headed CSV, which
     ``cohortflow.plans.patients.read_model_csv`` reads back with the same schema."""
-    df = P.model_profile(_patients(spark, base_dir))
+    df = P.model_profile(_patients(spark, base_dir)).select([F.col(f.name).cast(f.dataType) for f in P.MODEL_SCHEMA.fields])
     if out_dir:
         write_csv(df, f"{out_dir}/patients_model")
     return df
@@ -557,7 +557,13 @@ def formula_features(spark, base_dir, out_dir=None, formula: str = M.INTERACTION
 
 
 def _stream_dirs(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str]:
-    root = workspace(spark, "streams", name, table_path(base_dir, "patient_feed"))
+    """Output and checkpoint folders of one stream job over one feed, for the current code
+    (and, for scoring jobs, the current model)."""
+    source = table_path(base_dir, "patient_feed")
+    version = code_fingerprint(FD)
+    if name in ("predictions", "batch_graph"):
+        version += ":" + M.model_path(spark, base_dir, "stroke_forest")
+    root = workspace(spark, "streams", name, source, version)
     return f"{root}/data", f"{root}/checkpoint"
 
 

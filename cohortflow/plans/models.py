@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.operators import ml
 from cohortflow.plans.patients import FEATURES, MODEL_COLUMNS, SPLIT_SEED, TREE_SPLIT_SEED, split_parts
-from cohortflow.session import path_exists, workspace
+from cohortflow.session import code_fingerprint, path_exists, workspace
 
 FOREST = dict(numTrees=70, maxDepth=10, impurity="gini", minInfoGain=0.001, featureSubsetStrategy="auto", seed=1234567)
 SVM = dict(maxIter=15, regParam=0.01)
@@ -55,8 +55,14 @@ def tree_stages() -> list:
 
 
 def model_path(spark: SparkSession, base_dir: str, name: str) -> str:
-    """Where the model trained from the tables in ``base_dir`` is stored."""
-    return workspace(spark, "models", name, os.path.abspath(base_dir) if "://" not in base_dir else base_dir) + "/model"
+    """Where the model trained from the tables in ``base_dir`` by the current code is stored."""
+    import cohortflow.operators.ml as ml_module
+    import cohortflow.plans.models as models_module
+    import cohortflow.plans.patients as patients_module
+
+    source = os.path.abspath(base_dir) if "://" not in base_dir else base_dir
+    version = code_fingerprint(models_module, patients_module, ml_module)
+    return workspace(spark, "models", name, source, version) + "/model"
 
 
 def save_model(model: PipelineModel, path: str) -> None:

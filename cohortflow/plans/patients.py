@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortflow.functions import bands
 from cohortflow.functions.codebooks import MODEL, encode
@@ -125,6 +126,17 @@ def model_profile(raw: DataFrame, seed: int = BMI_FILL_SEED) -> DataFrame:
     return coded
 
 
+MODEL_SCHEMA = T.StructType(
+    [T.StructField("id", T.LongType())]
+    + [T.StructField(c, T.DoubleType() if c in ("avg_glucose_level", "bmi") else T.IntegerType()) for c in MODEL_COLUMNS[1:]]
+)
+
+
+def read_model_csv(spark, path: str) -> DataFrame:
+    """Read the model profile written as headed CSV, with the same schema the writer used."""
+    return spark.read.schema(MODEL_SCHEMA).option("header", True).option("enforceSchema", True).csv(path)
+
+
 def join_halves(demographics: DataFrame, health: DataFrame) -> DataFrame:
     """One row per id present in both halves; demographic columns first, then the health columns."""
     return _join_halves(demographics, health).select(

@@ -55,6 +55,21 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def code_fingerprint(*modules) -> str:
+    """A short digest of the source of ``modules``.
+
+    Stored models and stream checkpoints are only valid for the code that produced them, so
+    their folders are keyed by this digest: after a change to the job definition, a run starts
+    fresh instead of resuming state written by different code.
+    """
+    import inspect
+
+    digest = hashlib.sha1()
+    for module in modules:
+        digest.update(inspect.getsource(module).encode("utf-8"))
+    return digest.hexdigest()[:12]
+
+
 def workspace(spark: SparkSession, kind: str, *key_parts: str) -> str:
     """A stable sub-folder of the shared folder for one job and one input.
 

@@ -21,13 +21,6 @@ def hash_uniform(seed: int, key: Column | str) -> Column:
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("double") / F.lit(4294967296.0)
 
 
-def hash_uniform_value(seed: int, key: str) -> float:
-    """The same draw as :func:`hash_uniform`, computed on the driver for a constant key."""
-    import hashlib
-
-    return int(hashlib.md5(f"{seed}:{key}".encode("utf-8")).hexdigest()[:8], 16) / 4294967296.0
-
-
 def truncate_long(c: Column | str) -> Column:
     """Whole part of a number, toward zero, as a 64-bit integer."""
     return _c(c).cast("long")

@@ -57,7 +57,7 @@ SELECT id, gender, age, hypertension, heart_disease, ever_married, work_type, re
 FROM stroke_patients
 WHERE TRY_CAST(trim(bmi) AS DOUBLE) IS NOT NULL AND NOT isnan(TRY_CAST(trim(bmi) AS DOUBLE)) AND gender <> 'Other'
 """
-# The complete profile as a DuckDB CTE named ``complete`` for the cohort reference SQL.
+# The complete profile as a DuckDB CTE named ``complete`` for the cohort result SQL.
 COMPLETE_CTE = f"complete AS ({PREPARE_PATIENTS_COMPLETE_SQL})"
 
 

@@ -1,4 +1,4 @@
-"""Shared fragments for the reference SQL constants (DuckDB dialect)."""
+"""Shared fragments for the result SQL constants (DuckDB dialect)."""
 
 # DuckDB expression that trims the same white-space characters as
 # cohortflow.functions.text.WHITESPACE and turns an empty result into NULL.

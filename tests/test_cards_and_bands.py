@@ -105,3 +105,14 @@ def test_split_and_sample_depend_only_on_the_key(spark):
     sample = P.stratified_sample(df, "stroke", {0: 0.5, 1: 0.5})
     for cls, size in ((0, df.where("stroke = 0").count()), (1, df.where("stroke = 1").count())):
         assert abs(sample.where(f"stroke = {cls}").count() - size / 2) <= 3 * (0.25 * size) ** 0.5
+
+
+def test_hash_uniform_is_md5_of_seed_and_key(spark):
+    import hashlib
+
+    from cohortflow.functions.numeric import hash_uniform
+
+    got = {r["id"]: r["u"] for r in spark.range(5).select("id", hash_uniform(5043, "id").alias("u")).collect()}
+    for key, u in got.items():
+        assert u == int(hashlib.md5(f"5043:{key}".encode()).hexdigest()[:8], 16) / 2**32
+        assert 0.0 <= u < 1.0

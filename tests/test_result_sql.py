@@ -44,7 +44,7 @@ PARAMS = [(module, name) for module, names in CASES.items() for name in names]
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,name", PARAMS, ids=[n for _, n in PARAMS])
-def test_matches_reference_sql(spark, folder, module, name):
+def test_matches_result_sql(spark, folder, module, name):
     base = data_dir(folder)
     got = canonical(getattr(jobs, name)(spark, base).collect())
     expected = canonical(duck(base).sql(getattr(module, name.upper() + "_SQL")).fetchall())

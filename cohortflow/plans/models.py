@@ -218,30 +218,56 @@ def tune_forest(model_profile: DataFrame, parallelism: int = 4):
     return ml.metrics_frame(model_profile.sparkSession, out, "max_depth int, num_trees int, mean_auc double, is_best boolean"), cv.bestModel
 
 
+def staged_margins(model, df: DataFrame, stages: list[int]) -> DataFrame:
+    """``df`` with ``margin_<k>`` for each k in ``stages``: the raw score of the ensemble made of
+    the first k trees of a fitted gradient-boosted model.
+
+    Boosting is sequential, and without row or feature subsampling the first k trees of a
+    model trained for n >= k iterations are exactly the model trained for k iterations, so one
+    fit scores every iteration count of a grid.
+    """
+    gbt = model.stages[-1] if hasattr(model, "stages") else model
+    trees, weights = gbt.trees, gbt.treeWeights
+    out = df
+    for i, tree in enumerate(trees[: max(stages)]):
+        out = tree.copy().setFeaturesCol(gbt.getFeaturesCol()).setPredictionCol(f"_tree_{i}").transform(out)
+    margins = {}
+    for k in stages:
+        margin = F.lit(0.0)
+        for i in range(k):
+            margin = margin + F.lit(float(weights[i])) * F.col(f"_tree_{i}")
+        margins[f"margin_{k}"] = margin
+    return out.withColumns(margins).drop(*[f"_tree_{i}" for i in range(max(stages))])
+
+
 def tune_boosted(model_profile: DataFrame, parallelism: int = 4):
     """Hold-out tuning of boosted trees over two formulas x depth x bins x iterations.
 
     Inside the train part, 75% fits and 25% validates (an id-based split); candidates are
-    ranked by validation ROC AUC of the raw score. Returns (results DataFrame, best candidate).
+    ranked by validation ROC AUC of the raw score. Each (formula, depth, bins) is fitted once
+    with the largest iteration count and the smaller counts are scored from its first trees.
+    Returns (results DataFrame, best candidate).
     """
     split = split_parts(model_profile.select(*MODEL_COLUMNS), SPLIT_SEED)
     train = split.where(F.col("part") == "train").drop("part")
     inner = split_parts(train, VALIDATION_SEED, 0.75)
     fit_part = inner.where(F.col("part") == "train").drop("part")
     valid_part = inner.where(F.col("part") == "test").drop("part")
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC", numBins=0)
+    iterations = [5, 10, 20]
     results = []
     for name, formula in (("main", MAIN_FORMULA), ("interaction", INTERACTION_FORMULA)):
         fit_f = ml.balanced(formula_frame(fit_part, formula)).persist()
         valid_f = formula_frame(valid_part, formula, fitted_on=fit_part).persist()
-        candidates = ml.grid_product(max_depth=[2, 5, 10], max_bins=[10, 20, 40], max_iter=[5, 10, 20])
+        candidates = ml.grid_product(max_depth=[2, 5, 10], max_bins=[10, 20, 40])
 
         def run(c, tr, va):
-            model = fit_boosted(tr, c["max_iter"], c["max_depth"], c["max_bins"])
-            return float(evaluator.evaluate(model.transform(va)))
+            model = fit_boosted(tr, max(iterations), c["max_depth"], c["max_bins"])
+            staged = staged_margins(model, va, iterations)
+            return [ml.area_under(staged, f"margin_{k}") for k in iterations]
 
         aucs = ml.holdout_tune(fit_f, valid_f, candidates, run, parallelism)
-        results += [(name, c["max_depth"], c["max_bins"], c["max_iter"], a) for c, a in zip(candidates, aucs)]
+        for c, per_stage in zip(candidates, aucs):
+            results += [(name, c["max_depth"], c["max_bins"], k, a) for k, a in zip(iterations, per_stage)]
         fit_f.unpersist()
         valid_f.unpersist()
     flags = _best_flags(results, 4, lambda r: (r[0] != "main", r[1], r[2], r[3]))

@@ -75,3 +75,17 @@ def test_forest_beats_chance_and_reloads(spark, tmp_path):
     b = {r["id"]: (r["prediction"], r["probability"]) for r in again.collect()}
     assert a == b
     assert all((p == 1.0) == (prob > 0.5) for p, prob in a.values())
+
+
+def test_staged_margins_equal_shorter_fits(spark):
+    from pyspark.ml.functions import vector_to_array
+
+    model_profile = P.model_profile(planted(spark, 1200))
+    train, test = M.boosted_parts(model_profile)
+    long_fit = M.fit_boosted(train, 6, 3, 16)
+    short_fit = M.fit_boosted(train, 3, 3, 16)
+    staged = M.staged_margins(long_fit, test, [3, 6]).select("id", "margin_3", "margin_6")
+    direct = short_fit.transform(test).select("id", vector_to_array("rawPrediction")[1].alias("raw"))
+    full = long_fit.transform(test).select("id", vector_to_array("rawPrediction")[1].alias("raw6"))
+    rows = staged.join(direct, "id").join(full, "id").collect()
+    assert rows and all(abs(r["margin_3"] - r["raw"]) < 1e-9 and abs(r["margin_6"] - r["raw6"]) < 1e-9 for r in rows)

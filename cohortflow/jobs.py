@@ -43,9 +43,12 @@ def ingest_purchases(spark: SparkSession, base_dir: str, out_dir: str | None = N
     """Validated sales; with ``out_dir`` writes ``sales/`` (Parquet) and ``quarantine/`` (Parquet with a reason)."""
     ingested = S.ingest_purchases(_purchases(spark, base_dir))
     if out_dir:
-        ingested = ingested.persist()
-        S.valid_sales(ingested).write.mode("overwrite").parquet(f"{out_dir}/sales")
-        S.quarantined_sales(ingested).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+        cached = ingested.persist()
+        try:
+            S.valid_sales(cached).write.mode("overwrite").parquet(f"{out_dir}/sales")
+            S.quarantined_sales(cached).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+        finally:
+            cached.unpersist()
     return S.valid_sales(ingested)
 
 
@@ -153,10 +156,12 @@ def prepare_card_customers(spark, base_dir, out_dir=None):
     prepared = C.prepare_card_customers(_cards(spark, base_dir))
     if out_dir:
         ordered = prepared.orderBy("clientnum").persist()
-        labelled, coded = C.labelled_and_coded(ordered)
-        write_csv(labelled, f"{out_dir}/cards_labelled")
-        write_csv(coded, f"{out_dir}/cards_coded")
-        ordered.unpersist()
+        try:
+            labelled, coded = C.labelled_and_coded(ordered)
+            write_csv(labelled, f"{out_dir}/cards_labelled")
+            write_csv(coded, f"{out_dir}/cards_coded")
+        finally:
+            ordered.unpersist()
     return prepared
 
 
@@ -219,9 +224,12 @@ def prepare_patients_mean(spark, base_dir, out_dir=None):
     ``patients_mean_json/`` (JSON lines)."""
     df = _mean(spark, base_dir)
     if out_dir:
-        df = df.persist()
-        write_csv(df, f"{out_dir}/patients_mean_csv")
-        write_json(df, f"{out_dir}/patients_mean_json")
+        cached = df.persist()
+        try:
+            write_csv(cached, f"{out_dir}/patients_mean_csv")
+            write_json(cached, f"{out_dir}/patients_mean_json")
+        finally:
+            cached.unpersist()
     return df
 
 

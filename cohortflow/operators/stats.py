@@ -105,14 +105,15 @@ def histogram(df: DataFrame, col: str, bins: int, by: str) -> DataFrame:
     """Equal-width histogram from each group's minimum to maximum, empty bins included.
 
     Bin i covers [lo, hi) and the last bin also holds the maximum. A group whose minimum equals
-    its maximum gets one bin with null density. The per-group range is a small aggregate joined
-    back to the rows; the bin grid is generated from it, not from the data.
+    its maximum gets one bin with null density. The per-group range (one row per group, fewer
+    rows than the result itself) is broadcast to the rows, so the rows are never shuffled onto
+    the few group keys; the bin grid is generated from it, not from the data.
     """
     rows = df.where(F.col(col).isNotNull()).select(by, F.col(col).cast("double").alias("x"))
     stats = rows.groupBy(by).agg(F.min("x").alias("_lo"), F.max("x").alias("_hi"), F.count("*").alias("_n"))
     stats = stats.withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
     flat = F.col("_hi") == F.col("_lo")
-    binned = rows.join(stats, by).select(
+    binned = rows.join(F.broadcast(stats), by).select(
         by,
         F.when(flat, F.lit(1))
         .otherwise(F.least(F.floor((F.col("x") - F.col("_lo")) / F.col("_w")).cast("int") + 1, F.lit(bins)))
@@ -158,14 +159,17 @@ def density_curve(df: DataFrame, col: str, points: int, by: str) -> DataFrame:
 
 
 def box_stats(df: DataFrame, col: str, by: str) -> DataFrame:
-    """Quartiles, whiskers (extreme values within 1.5 IQR of the box) and outlier counts per group."""
+    """Quartiles, whiskers (extreme values within 1.5 IQR of the box) and outlier counts per group.
+
+    The quartiles (one row per group, the size of the result) are broadcast back to the rows.
+    """
     rows = df.where(F.col(col).isNotNull()).select(by, F.col(col).cast("double").alias("x"))
     quart = rows.groupBy(by).agg(F.percentile("x", QUARTILES).alias("_q")).select(
         by, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")
     )
     iqr = F.col("q3") - F.col("q1")
     fences = quart.withColumn("_flo", F.col("q1") - F.lit(1.5) * iqr).withColumn("_fhi", F.col("q3") + F.lit(1.5) * iqr)
-    joined = rows.join(fences, by)
+    joined = rows.join(F.broadcast(fences), by)
     inside = (F.col("x") >= F.col("_flo")) & (F.col("x") <= F.col("_fhi"))
     return joined.groupBy(by, "q1", "median", "q3").agg(
         F.min(F.when(F.col("x") >= F.col("_flo"), F.col("x"))).alias("whisker_lo"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.plans import cards as C
 from cohortflow.plans import cohorts as K
+from cohortflow.plans import feed_reports as FR
 from cohortflow.plans import models as M
 from cohortflow.plans import patient_graph as G
 from cohortflow.plans import patients as P
@@ -625,3 +626,13 @@ def feed_predicted_graph_summary(spark, base_dir, out_dir=None):
     vertices, edges = FD.prediction_graph(scored)
     comps = G.graph.connected_components(vertices.select(F.col("vertex_id").alias("id")), edges)
     return G.graph.graph_totals(vertices, edges, comps)
+
+
+def feed_late_lines(spark, base_dir, out_dir=None):
+    """Per feed, lines stamped earlier than a line read before them, and by how much."""
+    return FR.late_lines(read_table(spark, base_dir, "patient_feed"))
+
+
+def feed_resent_records(spark, base_dir, out_dir=None):
+    """Per feed, parsed records that repeat a record read earlier on either feed."""
+    return FR.resent_records(read_table(spark, base_dir, "patient_feed"))

@@ -608,6 +608,13 @@ def feed_line_quality(spark, base_dir, out_dir=None):
     return spark.read.parquet(data).select("feed", "n_lines", "n_blank", "n_invalid", "n_valid")
 
 
+def feed_arrivals_per_minute(spark, base_dir, out_dir=None):
+    """Lines per feed and minute of arrival time, from a watermarked event-time stream."""
+    data, ckpt = _stream_dirs(spark, base_dir, "arrivals")
+    _run(FD.start_arrivals(_feed_stream(spark, base_dir), data, ckpt))
+    return FD.read_arrivals(spark, data)
+
+
 def feed_batch_graph_report(spark, base_dir, out_dir=None):
     """Per micro-batch graph reports of the scored feed (one row per non-empty batch)."""
     model = stroke_forest(spark, base_dir)

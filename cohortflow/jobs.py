@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortflow.operators import graph as graph_ops
+from cohortflow.operators import ml as ml_ops
 from cohortflow.plans import cards as C
 from cohortflow.plans import cohorts as K
 from cohortflow.plans import feed_reports as FR
@@ -20,11 +22,10 @@ from cohortflow.plans import patient_graph as G
 from cohortflow.plans import patients as P
 from cohortflow.plans import profiling as R
 from cohortflow.plans import sales as S
-from cohortflow.operators import ml as ml_ops
+from cohortflow.session import code_fingerprint, path_exists, workspace
 from cohortflow.sources.files import write_csv, write_json, write_keyed_text
 from cohortflow.sources.tables import read_table, table_path
 from cohortflow.streaming import feed as FD
-from cohortflow.session import code_fingerprint, path_exists, workspace
 
 
 def _keyed(df: DataFrame, out_dir: str | None, name: str, keys: list[str]) -> DataFrame:
@@ -631,8 +632,8 @@ def feed_predicted_graph_summary(spark, base_dir, out_dir=None):
     archive = archive_patient_feed(spark, base_dir).select("line_id", "smoking_status")
     scored = predictions.join(archive, "line_id")
     vertices, edges = FD.prediction_graph(scored)
-    comps = G.graph.connected_components(vertices.select(F.col("vertex_id").alias("id")), edges)
-    return G.graph.graph_totals(vertices, edges, comps)
+    comps = graph_ops.connected_components(vertices.select(F.col("vertex_id").alias("id")), edges)
+    return graph_ops.graph_totals(vertices, edges, comps)
 
 
 def feed_late_lines(spark, base_dir, out_dir=None):

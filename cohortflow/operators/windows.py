@@ -49,9 +49,12 @@ def latest_per_group(df: DataFrame, keys: list[str], ts: str, name: str) -> Data
     group, then the smallest name among the rows at that time. The per-group table of the first
     phase has one row per group, so the join back is broadcast by adaptive execution whenever
     it is small, and only the rows at the latest time reach the second phase. Rows with a null
-    time never win.
+    time never win, and rows with a null key or name are left out.
     """
-    rows = df.where(F.col(ts).isNotNull() & F.col(name).isNotNull()).select(*keys, ts, name)
+    present = F.col(ts).isNotNull() & F.col(name).isNotNull()
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    rows = df.where(present).select(*keys, ts, name)
     latest = rows.groupBy(*keys).agg(F.max(ts).alias("_latest"))
     at_latest = rows.join(latest, keys).where(F.col(ts) == F.col("_latest"))
     return at_latest.groupBy(*keys).agg(F.min(name).alias(name), F.max(ts).alias(ts))

@@ -42,13 +42,14 @@ def _purchases(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_purchases(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validated sales; with ``out_dir`` writes ``sales/`` (Parquet) and ``quarantine/`` (Parquet with a reason)."""
+    """Validated sales; with ``out_dir`` writes ``purchases.parquet`` (the cleaned table, readable
+    by every sales job) and ``purchases_quarantine.parquet`` (set-aside lines with a reason)."""
     ingested = S.ingest_purchases(_purchases(spark, base_dir))
     if out_dir:
         cached = ingested.persist()
         try:
-            S.valid_sales(cached).write.mode("overwrite").parquet(f"{out_dir}/sales")
-            S.quarantined_sales(cached).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+            S.valid_sales(cached).write.mode("overwrite").parquet(f"{out_dir}/purchases.parquet")
+            S.quarantined_sales(cached).write.mode("overwrite").parquet(f"{out_dir}/purchases_quarantine.parquet")
         finally:
             cached.unpersist()
     return S.valid_sales(ingested)

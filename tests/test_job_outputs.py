@@ -30,13 +30,17 @@ def test_report_is_key_sorted_text(spark):
 def test_ingest_writes_sales_and_quarantine(spark):
     out = scratch()
     valid = jobs.ingest_purchases(spark, data_dir("sf0.001"), out)
-    sales = spark.read.parquet(os.path.join(out, "sales"))
-    quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
+    sales = spark.read.parquet(os.path.join(out, "purchases.parquet"))
+    quarantine = spark.read.parquet(os.path.join(out, "purchases_quarantine.parquet"))
     assert sales.count() == valid.count()
     ids_valid = {r[0] for r in sales.select("sale_id").collect()}
     ids_quarantine = {r[0] for r in quarantine.select("sale_id").collect()}
     raw = {r[0] for r in spark.read.parquet(os.path.join(data_dir("sf0.001"), "purchases.parquet")).select("sale_id").collect()}
     assert not ids_valid & ids_quarantine and ids_valid | ids_quarantine == raw
+    # Reports run on the cleaned copy give the same rows as on the raw export.
+    assert canonical(jobs.revenue_by_country_payment(spark, out).collect()) == canonical(
+        jobs.revenue_by_country_payment(spark, data_dir("sf0.001")).collect()
+    )
 
 
 def test_card_tables_are_row_aligned(spark):

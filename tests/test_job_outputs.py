@@ -37,9 +37,9 @@ def test_ingest_writes_sales_and_quarantine(spark):
     ids_quarantine = {r[0] for r in quarantine.select("sale_id").collect()}
     raw = {r[0] for r in spark.read.parquet(os.path.join(data_dir("sf0.001"), "purchases.parquet")).select("sale_id").collect()}
     assert not ids_valid & ids_quarantine and ids_valid | ids_quarantine == raw
-    # Reports run on the cleaned copy give the same rows as on the raw export.
-    assert canonical(jobs.revenue_by_country_payment(spark, out).collect()) == canonical(
-        jobs.revenue_by_country_payment(spark, data_dir("sf0.001")).collect()
+    # A report that needs both a time and a price gives the same rows on the validated copy.
+    assert canonical(jobs.top_country_by_day(spark, out).collect()) == canonical(
+        jobs.top_country_by_day(spark, data_dir("sf0.001")).collect()
     )
 
 

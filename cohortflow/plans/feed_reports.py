@@ -43,16 +43,17 @@ def late_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
 def resent_records(lines: DataFrame) -> DataFrame:
     """Per feed: parsed records and those that repeat a record read earlier on either feed.
 
-    Records are compared on all twelve fields (nulls equal). Lines are grouped by record, so a
-    task holds the copies of one record, never a whole feed.
+    Records are compared on all twelve fields (nulls equal). Lines are first aggregated per
+    (record, feed) with map-side partial aggregation, so a record sent millions of times is as
+    cheap as any other; the window that finds the feed where a record came first then sees at
+    most one row per feed.
     """
     parsed = records(lines)
-    first_time = Window.partitionBy(*RECORD_NAMES).orderBy("line_id")
-    ranked = parsed.withColumn("_copy", F.row_number().over(first_time))
-    return ranked.groupBy("feed").agg(
-        F.count("*").alias("n_records"),
-        F.count_if(F.col("_copy") > 1).alias("n_resent"),
-    )
+    per_feed = parsed.groupBy(*RECORD_NAMES, "feed").agg(F.min("line_id").alias("_first"), F.count("*").alias("_n"))
+    order = Window.partitionBy(*RECORD_NAMES).orderBy("_first")
+    ranked = per_feed.withColumn("_rank", F.row_number().over(order))
+    resent = F.when(F.col("_rank") == 1, F.col("_n") - 1).otherwise(F.col("_n"))
+    return ranked.groupBy("feed").agg(F.sum("_n").alias("n_records"), F.sum(resent).alias("n_resent"))
 
 
 FEED_LATE_LINES_SQL = """

@@ -186,7 +186,13 @@ def _best_flags(rows: list[tuple], metric_index: int, tie_key) -> list[bool]:
     return [i == best for i in range(len(rows))]
 
 
-def tune_svm(model_profile: DataFrame, parallelism: int = 4):
+def tuning_parallelism(spark: SparkSession, candidates: int) -> int:
+    """How many candidate fits run at once: every candidate when the cluster has the cores,
+    since each fit is itself a chain of small distributed jobs whose scheduling dominates."""
+    return max(1, min(candidates, spark.sparkContext.defaultParallelism))
+
+
+def tune_svm(model_profile: DataFrame, parallelism: int | None = None):
     """3-fold cross-validation of the linear SVM over max_iter x reg_param, by ROC AUC of the
     raw score. Returns (results DataFrame, refitted best model)."""
     train, _ = parts(model_profile)
@@ -194,6 +200,7 @@ def tune_svm(model_profile: DataFrame, parallelism: int = 4):
     stages = svm_stages()
     svc = stages[-1]
     grid = ml.param_grid([(svc.maxIter, [5, 10, 12, 15, 17, 20]), (svc.regParam, [0.1, 0.01])])
+    parallelism = parallelism or tuning_parallelism(model_profile.sparkSession, len(grid))
     cv = ml.cross_validate(train, Pipeline(stages=stages), grid, 3, "rawPrediction", parallelism)
     rows = [(int(g[svc.maxIter]), float(g[svc.regParam]), float(m)) for g, m in zip(grid, cv.avgMetrics)]
     flags = _best_flags(rows, 2, lambda r: (r[0], -r[1]))
@@ -202,7 +209,7 @@ def tune_svm(model_profile: DataFrame, parallelism: int = 4):
     return ml.metrics_frame(model_profile.sparkSession, out, "max_iter int, reg_param double, mean_auc double, is_best boolean"), cv.bestModel
 
 
-def tune_forest(model_profile: DataFrame, parallelism: int = 4):
+def tune_forest(model_profile: DataFrame, parallelism: int | None = None):
     """5-fold cross-validation of the forest over max_depth x num_trees, by ROC AUC of the
     probability of stroke. Returns (results DataFrame, refitted best model)."""
     train, _ = parts(model_profile)
@@ -210,6 +217,7 @@ def tune_forest(model_profile: DataFrame, parallelism: int = 4):
     stages = forest_stages()
     rf = stages[-1]
     grid = ml.param_grid([(rf.maxDepth, [10, 20, 25, 30]), (rf.numTrees, [50, 60, 70, 80])])
+    parallelism = parallelism or tuning_parallelism(model_profile.sparkSession, len(grid))
     cv = ml.cross_validate(train, Pipeline(stages=stages), grid, 5, "probability", parallelism)
     rows = [(int(g[rf.maxDepth]), int(g[rf.numTrees]), float(m)) for g, m in zip(grid, cv.avgMetrics)]
     flags = _best_flags(rows, 2, lambda r: (r[0], r[1]))
@@ -240,7 +248,7 @@ def staged_margins(model, df: DataFrame, stages: list[int]) -> DataFrame:
     return out.withColumns(margins).drop(*[f"_tree_{i}" for i in range(max(stages))])
 
 
-def tune_boosted(model_profile: DataFrame, parallelism: int = 4):
+def tune_boosted(model_profile: DataFrame, parallelism: int | None = None):
     """Hold-out tuning of boosted trees over two formulas x depth x bins x iterations.
 
     Inside the train part, 75% fits and 25% validates (an id-based split); candidates are
@@ -265,7 +273,7 @@ def tune_boosted(model_profile: DataFrame, parallelism: int = 4):
             staged = staged_margins(model, va, iterations)
             return [ml.area_under(staged, f"margin_{k}") for k in iterations]
 
-        aucs = ml.holdout_tune(fit_f, valid_f, candidates, run, parallelism)
+        aucs = ml.holdout_tune(fit_f, valid_f, candidates, run, parallelism or tuning_parallelism(fit_f.sparkSession, len(candidates)))
         for c, per_stage in zip(candidates, aucs):
             results += [(name, c["max_depth"], c["max_bins"], k, a) for k, a in zip(iterations, per_stage)]
         fit_f.unpersist()

@@ -16,6 +16,7 @@ from cohortflow.operators.relational import attach_scalar
 from cohortflow.operators.windows import share_within
 from cohortflow.plans.patients import COMPLETE_CTE, JOINED_CTE, MEAN_CTE
 
+
 def is_case():
     """A stroke case: stroke = 1."""
     return F.col("stroke") == F.lit(1)

@@ -35,6 +35,8 @@ FEATURES = [
     "gender", "age", "age_range", "hypertension", "heart_disease", "ever_married", "work_type",
     "residence_type", "avg_glucose_level", "bmi", "smoking_status",
 ]
+
+
 def not_other():
     """Gender is not 'Other' (a null gender is kept)."""
     return F.col("gender").isNull() | (F.col("gender") != F.lit("Other"))

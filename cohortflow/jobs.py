@@ -48,8 +48,8 @@ def ingest_purchases(spark: SparkSession, base_dir: str, out_dir: str | None = N
     if out_dir:
         cached = ingested.persist()
         try:
-            S.valid_sales(cached).write.mode("overwrite").parquet(f"{out_dir}/purchases.parquet")
-            S.quarantined_sales(cached).write.mode("overwrite").parquet(f"{out_dir}/purchases_quarantine.parquet")
+            S.valid_sales(cached).write.parquet(f"{out_dir}/purchases.parquet")
+            S.quarantined_sales(cached).write.parquet(f"{out_dir}/purchases_quarantine.parquet")
         finally:
             cached.unpersist()
     return S.valid_sales(ingested)
@@ -464,11 +464,11 @@ def stroke_forest(spark: SparkSession, base_dir: str):
 
 
 def train_stroke_forest(spark, base_dir, out_dir=None):
-    """Fit the forest on the train part, save it (with its feature steps) for batch and stream
-    scoring, and return the scored test patients; with ``out_dir`` also writes the test report."""
+    """Fit the forest on the train part and publish it (with its feature steps) for batch and
+    stream scoring, once per input and code version; return the scored test patients. With
+    ``out_dir`` also writes the test report."""
     model_profile = _model(spark, base_dir)
-    model = M.fit_forest(model_profile)
-    M.save_model(model, M.model_path(spark, base_dir, "stroke_forest"))
+    model = stroke_forest(spark, base_dir)
     scored = M.forest_test_scores(model, model_profile)
     _write_report(M.test_report(scored, "probability"), out_dir, "stroke_forest_report")
     return scored
@@ -496,8 +496,7 @@ def stroke_ranking_metrics(spark, base_dir, out_dir=None):
 
 def train_stroke_svm(spark, base_dir, out_dir=None):
     model_profile = _model(spark, base_dir)
-    model = M.fit_svm(model_profile)
-    M.save_model(model, M.model_path(spark, base_dir, "stroke_svm"))
+    model = M.stored_model(spark, M.model_path(spark, base_dir, "stroke_svm"), lambda: M.fit_svm(model_profile))
     scored = M.svm_test_scores(model, model_profile)
     _write_report(M.test_report(scored, "raw_score"), out_dir, "stroke_svm_report")
     return scored
@@ -506,8 +505,7 @@ def train_stroke_svm(spark, base_dir, out_dir=None):
 def train_stroke_boosted(spark, base_dir, out_dir=None):
     model_profile = _model(spark, base_dir)
     train, test = M.boosted_parts(model_profile)
-    model = M.fit_boosted(train)
-    M.save_model(model, M.model_path(spark, base_dir, "stroke_boosted"))
+    model = M.stored_model(spark, M.model_path(spark, base_dir, "stroke_boosted"), lambda: M.fit_boosted(train))
     scored = M.boosted_test_scores(model, test)
     if out_dir:
         _write_report(M.class_balance(model_profile), out_dir, "stroke_boosted_balance")
@@ -520,11 +518,10 @@ def train_stroke_boosted(spark, base_dir, out_dir=None):
 
 def train_stroke_tree(spark, base_dir, out_dir=None):
     model_profile = _model(spark, base_dir)
-    model = M.fit_tree(model_profile)
-    M.save_model(model, M.model_path(spark, base_dir, "stroke_tree"))
+    model = M.stored_model(spark, M.model_path(spark, base_dir, "stroke_tree"), lambda: M.fit_tree(model_profile))
     scored = M.tree_test_scores(model, model_profile)
     if out_dir:
-        spark.createDataFrame([(M.tree_rules(model),)], "rules string").coalesce(1).write.mode("overwrite").text(f"{out_dir}/stroke_tree_rules")
+        spark.createDataFrame([(M.tree_rules(model),)], "rules string").coalesce(1).write.text(f"{out_dir}/stroke_tree_rules")
         confusion = ml_ops.confusion_matrix(scored)
         _write_report(ml_ops.class_metrics(confusion), out_dir, "stroke_tree_class_metrics")
         _write_report(ml_ops.ranking_metrics(scored, "probability"), out_dir, "stroke_tree_auc")

@@ -66,20 +66,45 @@ def model_path(spark: SparkSession, base_dir: str, name: str) -> str:
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    """Save a fitted pipeline to a new folder (an existing folder is an error)."""
+    model.write().save(path)
 
 
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def publish_model(spark: SparkSession, model: PipelineModel, path: str) -> PipelineModel:
+    """Save ``model`` under a private temporary name next to ``path`` and rename it into place.
+
+    Readers never see a half-written model. When another run published first, its model is
+    kept and returned, and only the temporary folder made here is removed.
+    """
+    import uuid
+
+    staging = f"{path}.staging-{uuid.uuid4().hex}"
+    save_model(model, staging)
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(target.getParent())
+    staged = jvm.org.apache.hadoop.fs.Path(staging)
+    # A rename onto an existing folder would nest the new model inside it, so check first.
+    if not fs.exists(target) and fs.rename(staged, target):
+        return model
+    fs.delete(staged, True)
+    return load_model(path)
+
+
 def stored_model(spark: SparkSession, path: str, train) -> PipelineModel:
-    """Load the model at ``path``; when absent, train it with ``train()`` and save it there."""
+    """The model stored at ``path``; when there is none, train it with ``train()`` and publish it.
+
+    The path is keyed by the input and the code version, so a stored model is exactly what
+    ``train()`` would produce again.
+    """
     if path_exists(spark, f"{path}/metadata"):
         return load_model(path)
-    model = train()
-    save_model(model, path)
-    return model
+    return publish_model(spark, train(), path)
 
 
 # ---------------------------------------------------------------- random forest

@@ -1,7 +1,8 @@
 """Text, JSON and JDBC readers, and file sinks.
 
 Writers never force a single output file unless asked: on a large cluster a one-file
-write funnels the whole result through one task.
+write funnels the whole result through one task. They refuse to write over an existing folder
+unless the caller passes another ``mode``, so earlier results are never removed by accident.
 """
 
 from __future__ import annotations
@@ -79,7 +80,7 @@ def read_jdbc(
     )
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite", single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists", single_file: bool = False) -> None:
     """Write headed CSV; ``single_file`` coalesces to one partition and is meant for small results."""
     out = df.coalesce(1) if single_file else df
     (
@@ -90,7 +91,7 @@ def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwr
     )
 
 
-def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write JSON lines, one record per line."""
     df.write.mode(mode).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").json(path)
 
@@ -99,7 +100,7 @@ def _as_text(c: Column) -> Column:
     return F.coalesce(c.cast("string"), F.lit(""))
 
 
-def write_keyed_text(df: DataFrame, path: str, keys: list[str], values: list[str] | None = None, mode: str = "overwrite") -> None:
+def write_keyed_text(df: DataFrame, path: str, keys: list[str], values: list[str] | None = None, mode: str = "errorifexists") -> None:
     """Write ``key<TAB>value`` lines sorted by key.
 
     Keys are joined with tabs, as are values; nulls print as empty fields. The sort is a

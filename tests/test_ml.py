@@ -89,3 +89,26 @@ def test_staged_margins_equal_shorter_fits(spark):
     full = long_fit.transform(test).select("id", vector_to_array("rawPrediction")[1].alias("raw6"))
     rows = staged.join(direct, "id").join(full, "id").collect()
     assert rows and all(abs(r["margin_3"] - r["raw"]) < 1e-9 and abs(r["margin_6"] - r["raw6"]) < 1e-9 for r in rows)
+
+
+def test_model_store_trains_once_and_publishes_whole_folders(spark, tmp_path):
+    model_profile = P.model_profile(planted(spark, 800))
+    path = str(tmp_path / "store" / "model")
+    calls = []
+
+    def train():
+        calls.append(1)
+        return M.fit_svm(model_profile)
+
+    first = M.stored_model(spark, path, train)
+    again = M.stored_model(spark, path, train)
+    assert len(calls) == 1
+    a = {r["id"]: r["raw_score"] for r in M.svm_test_scores(first, model_profile).collect()}
+    b = {r["id"]: r["raw_score"] for r in M.svm_test_scores(again, model_profile).collect()}
+    assert a == b
+    # A second publisher keeps the first model and leaves no staging folder behind.
+    M.publish_model(spark, M.fit_svm(model_profile, max_iter=3), path)
+    import os
+
+    assert sorted(os.listdir(tmp_path / "store")) == ["model"]
+    assert not [f for f in os.listdir(tmp_path / "store" / "model") if "staging" in f]

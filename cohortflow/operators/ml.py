@@ -130,10 +130,18 @@ def area_under(scored: DataFrame, score_col: str, label: str = "label", metric:
 
 
 def ranking_metrics(scored: DataFrame, score_col: str, label: str = "label") -> DataFrame:
-    """One row with the exact areas under the ROC and precision-recall curves."""
+    """One row with the exact areas under the ROC and precision-recall curves.
+
+    The (score, label) pairs are cached once for the class check and the two curves, so the
+    model that produced them is applied a single time.
+    """
     spark = scored.sparkSession
-    roc = area_under(scored, score_col, label, "areaUnderROC")
-    pr = area_under(scored, score_col, label, "areaUnderPR")
+    pairs = scored.select(F.col(score_col).cast("double").alias(score_col), F.col(label).cast("double").alias(label)).persist()
+    try:
+        roc = area_under(pairs, score_col, label, "areaUnderROC")
+        pr = area_under(pairs, score_col, label, "areaUnderPR")
+    finally:
+        pairs.unpersist()
     return spark.createDataFrame([(roc, pr)], "auc_roc double, auc_pr double")
 
 

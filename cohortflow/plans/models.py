@@ -96,15 +96,23 @@ def publish_model(spark: SparkSession, model: PipelineModel, path: str) -> Pipel
     return load_model(path)
 
 
+_LOADED: dict[tuple[str, str], PipelineModel] = {}
+
+
 def stored_model(spark: SparkSession, path: str, train) -> PipelineModel:
     """The model stored at ``path``; when there is none, train it with ``train()`` and publish it.
 
     The path is keyed by the input and the code version, so a stored model is exactly what
-    ``train()`` would produce again.
+    ``train()`` would produce again. Models already loaded by this application are reused
+    instead of being read again.
     """
-    if path_exists(spark, f"{path}/metadata"):
-        return load_model(path)
-    return publish_model(spark, train(), path)
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _LOADED:
+        if path_exists(spark, f"{path}/metadata"):
+            _LOADED[key] = load_model(path)
+        else:
+            _LOADED[key] = publish_model(spark, train(), path)
+    return _LOADED[key]
 
 
 # ---------------------------------------------------------------- random forest

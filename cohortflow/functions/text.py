@@ -20,5 +20,5 @@ def clean_text(c: Column | str) -> Column:
 def contains_term(c: Column | str, term: str) -> Column:
     """Case-insensitive containment of a trimmed search term in a trimmed value."""
     col = F.col(c) if isinstance(c, str) else c
-    needle = term.strip(WHITESPACE).lower()
-    return F.lower(F.trim(col, F.lit(WHITESPACE))).contains(F.lit(needle))
+    needle = F.lower(F.trim(F.lit(term), F.lit(WHITESPACE)))
+    return F.lower(F.trim(col, F.lit(WHITESPACE))).contains(needle)

@@ -1,10 +1,13 @@
 """Graph operators on ``vertices(id, ...)`` and ``edges(src, dst, ...)`` DataFrames.
 
-Connected components propagate the smallest vertex id over undirected edges until no label
-changes. Each round is one join and one grouped ``min`` (partially aggregated on the map
-side, so a hub vertex holding a third of all edges is no hotter than any other key), and its
-result is checkpointed to the shared checkpoint folder, which cuts the lineage and lets a
-round survive executor loss without recomputing the earlier rounds.
+Connected components use the large-star / small-star rounds of Kiveris et al. ("Connected
+Components in MapReduce and Beyond", SoCC 2014): every round rewires each vertex's neighbours
+to the smallest id nearby, so components shrink to stars around their smallest vertex in
+O(log^2 n) rounds even on long paths. Each step is a grouped ``min`` (partially aggregated on
+the map side, so a hub vertex holding a third of all edges is no hotter than any other key)
+and a join against one row per vertex (skewed partitions are split by adaptive execution).
+Every round's edge set is checkpointed to the shared checkpoint folder, which cuts the
+lineage and lets a round survive executor loss without recomputing the earlier rounds.
 """
 
 from __future__ import annotations
@@ -22,34 +25,51 @@ def undirected(edges: DataFrame) -> DataFrame:
     return fwd.unionByName(back).where(F.col("a") != F.col("b")).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int = 200) -> DataFrame:
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    back = pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))
+    return pairs.unionByName(back).distinct()
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link every neighbour larger than u to the smallest of u and its neighbours."""
+    both = _both_ways(links)
+    smallest = both.groupBy("a").agg(F.min("b").alias("_m"))
+    joined = both.join(smallest, "a").withColumn("_m", F.least(F.col("a"), F.col("_m")))
+    return joined.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("_m").alias("b")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link u and its neighbours smaller than u to the smallest of them."""
+    smaller = _both_ways(links).where(F.col("b") < F.col("a"))
+    smallest = smaller.groupBy("a").agg(F.min("b").alias("_m"))
+    rewired = smaller.join(smallest, "a").select(F.col("b").alias("a"), F.col("_m").alias("b"))
+    centre = smallest.select("a", F.col("_m").alias("b"))
+    return rewired.unionByName(centre).where(F.col("a") != F.col("b")).distinct()
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int = 100) -> DataFrame:
     """``(id, component)`` where component is the smallest vertex id of the vertex's component.
 
-    Direction is ignored and an isolated vertex is its own component. Raises when the labels
-    have not settled after ``max_iter`` rounds (each round shortens every path by at least
-    one hop, so the bound is the graph diameter).
+    Direction is ignored and an isolated vertex is its own component. Raises when the edge
+    set has not settled after ``max_iter`` rounds.
     """
     spark = vertices.sparkSession
     shared_dir(spark)
-    links = undirected(edges).persist()
-    labels = vertices.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    try:
-        for _ in range(max_iter):
-            messages = links.join(labels, links["a"] == labels["id"]).select(
-                F.col("b").alias("id"), F.col("label"), F.lit(None).cast("long").alias("own")
-            )
-            current = labels.select("id", "label", F.col("label").alias("own"))
-            merged = current.unionByName(messages).groupBy("id").agg(
-                F.min("label").alias("label"), F.min("own").alias("own")
-            )
-            merged = merged.where(F.col("own").isNotNull()).checkpoint()
-            changed = merged.where(F.col("label") < F.col("own")).limit(1).count()
-            labels = merged.select("id", "label")
-            if changed == 0:
-                return labels.withColumnRenamed("label", "component")
-    finally:
-        links.unpersist()
-    raise RuntimeError(f"connected components did not converge in {max_iter} rounds")
+    links = undirected(edges).select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
+    ).distinct().checkpoint()
+    for _ in range(max_iter):
+        settled = _small_star(_large_star(links)).checkpoint()
+        changed = settled.subtract(links).limit(1).count() + links.subtract(settled).limit(1).count()
+        links = settled
+        if changed == 0:
+            break
+    else:
+        raise RuntimeError(f"connected components did not converge in {max_iter} rounds")
+    centres = _both_ways(links).groupBy("a").agg(F.min("b").alias("_m"))
+    ids = vertices.select("id").distinct()
+    labelled = ids.join(centres, ids["id"] == centres["a"], "left")
+    return labelled.select("id", F.least(F.col("id"), F.coalesce(F.col("_m"), F.col("id"))).alias("component"))
 
 
 def in_degrees(edges: DataFrame) -> DataFrame:

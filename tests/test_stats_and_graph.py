@@ -126,3 +126,14 @@ def test_log_scale_and_standardize(spark):
     sd = (200.0 / 3) ** 0.5
     assert [r["a"] for r in z] == pytest.approx([-10 / sd, 0.0, 10 / sd])
     assert [r["c"] for r in z] == [0.0, 0.0, 0.0]
+
+
+def test_components_on_a_long_path_in_few_rounds(spark):
+    n = 600
+    vertices = spark.range(n)
+    # A path visiting the ids in a scrambled order, so labels must travel far.
+    order = list(range(n))
+    random.Random(5).shuffle(order)
+    e = spark.createDataFrame([(order[i], order[i + 1]) for i in range(n - 1)], "src long, dst long")
+    labels = {r["component"] for r in graph.connected_components(vertices, e, max_iter=40).collect()}
+    assert labels == {0}

@@ -17,6 +17,7 @@ from cohortflow.session import build_session
 
 
 def job_names() -> list[str]:
+    """Names of the runnable analyses."""
     return sorted(
         name
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
@@ -26,6 +27,7 @@ def job_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run it."""
     parser = argparse.ArgumentParser(prog="cohortflow")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the analyses")

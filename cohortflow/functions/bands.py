@@ -38,6 +38,7 @@ LIFE_STAGE_5_LABELS = ["child", "teen", "young", "adult", "senior"]
 
 
 def life_stage_5(age: Column | str) -> Column:
+    """Five left-closed life stages from an age."""
     return band(age, LIFE_STAGE_5_EDGES, LIFE_STAGE_5_LABELS, closed="left")
 
 
@@ -47,6 +48,7 @@ LIFE_STAGE_6 = [(0, 6, "infant"), (6, 12, "child"), (12, 20, "teen"), (20, 25, "
 
 
 def life_stage_6(age: Column | str) -> Column:
+    """Six right-closed life stages from an age; ages outside (0, 100] give null."""
     col = _c(age)
     expr = None
     for lo, hi, label in LIFE_STAGE_6:
@@ -66,6 +68,7 @@ AGE_RANGE_EDGES = [11, 18, 26, 59]
 
 
 def age_range(rounded_age: Column | str) -> Column:
+    """Model age range 0-4 from a rounded age."""
     return band(rounded_age, AGE_RANGE_EDGES, [0, 1, 2, 3, 4], closed="right").cast("int")
 
 
@@ -75,6 +78,7 @@ BMI_4_LABELS = ["under", "normal", "over", "obese"]
 
 
 def bmi_4(bmi: Column | str) -> Column:
+    """Four right-closed BMI classes."""
     return band(bmi, BMI_4_EDGES, BMI_4_LABELS, closed="right")
 
 

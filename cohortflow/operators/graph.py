@@ -78,6 +78,7 @@ def in_degrees(edges: DataFrame) -> DataFrame:
 
 
 def component_sizes(components: DataFrame) -> DataFrame:
+    """Number of vertices of each component."""
     return components.groupBy("component").agg(F.count("*").alias("size"))
 
 

@@ -146,6 +146,7 @@ def ranking_metrics(scored: DataFrame, score_col: str, label: str = "label") ->
 
 
 def accuracy(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """One row: the share of rows whose prediction equals the label."""
     return scored.agg(F.avg((F.col(label) == F.col(prediction)).cast("double")).alias("accuracy"))
 
 
@@ -191,6 +192,7 @@ def holdout_tune(train: DataFrame, valid: DataFrame, candidates: list, fit_and_s
 
 
 def grid_product(**axes) -> list[dict]:
+    """Every combination of the given axis values, as dicts."""
     keys = list(axes)
     return [dict(zip(keys, values)) for values in product(*axes.values())]
 

@@ -76,6 +76,7 @@ def lookup(df: DataFrame, dictionary: DataFrame, on: list[str] | str, how: str =
 
 
 def sort_rows(df: DataFrame, order: list[Column]) -> DataFrame:
+    """Rows in the given order (a range-partitioned global sort)."""
     return df.orderBy(*order)
 
 

@@ -23,6 +23,7 @@ def _long(df: DataFrame, cols: list[str], by: list[str], name: str = "column", v
 
 
 def summary_aggs(value: Column, approx: bool = False, accuracy: int = 10000) -> list[Column]:
+    """Aggregates of one numeric column: n, mean, sample std, min, quartiles, max."""
     q = F.percentile_approx(value, QUARTILES, accuracy) if approx else F.percentile(value, QUARTILES)
     return [
         F.count(value).alias("n"),

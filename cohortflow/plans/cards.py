@@ -90,6 +90,7 @@ def most_common(cards: DataFrame, group: list[str], value: list[str]) -> DataFra
 
 
 def top_card_by_gender(raw: DataFrame) -> DataFrame:
+    """Per gender, the most common card category (smallest on ties)."""
     return most_common(clean_cards(raw, ["gender", "card_category"]), ["gender"], ["card_category"])
 
 
@@ -102,6 +103,7 @@ QUALIFY row_number() OVER (PARTITION BY gender ORDER BY n DESC, card_category) =
 
 
 def top_income_by_education(raw: DataFrame) -> DataFrame:
+    """Per education level, the most common income band (smallest on ties)."""
     return most_common(clean_cards(raw, ["education_level", "income_category"]), ["education_level"], ["income_category"])
 
 

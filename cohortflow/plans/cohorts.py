@@ -51,6 +51,7 @@ def crosstab(df: DataFrame, rows: list[str], col: str) -> DataFrame:
 
 
 def stroke_by_marriage(joined: DataFrame) -> DataFrame:
+    """Patients per (ever_married, stroke), with the percentage within each marital status."""
     return count_share(joined, ["ever_married", "stroke"], ["ever_married"])
 
 
@@ -62,6 +63,7 @@ FROM joined GROUP BY ever_married, stroke
 
 
 def case_mean_age_by_work(joined: DataFrame) -> DataFrame:
+    """Mean age of stroke cases per work type."""
     return joined.where(is_case()).groupBy("work_type").agg(F.avg("age").alias("mean_age"))
 
 
@@ -94,6 +96,7 @@ GROUP BY work_type, smoking_status ORDER BY n DESC
 
 
 def mean_age_by_outcome_work(joined: DataFrame, residence: str = "Urban") -> DataFrame:
+    """Mean age, rounded to one decimal, per outcome and work type for one residence type."""
     kept = joined.where(F.col("residence_type") == F.lit(residence))
     return kept.groupBy("stroke", "work_type").agg(F.round(F.avg("age"), 1).alias("avg_age"))
 
@@ -131,6 +134,7 @@ SELECT stage, n, CASE WHEN sum(n) OVER () = 0 THEN NULL ELSE 100.0 * n / sum(n)
 
 
 def bmi_class_share(mean_profile: DataFrame) -> DataFrame:
+    """Patients per (stroke, BMI class), with the percentage within each outcome."""
     df = mean_profile.withColumn("bmi_class", bands.bmi_4("bmi"))
     return count_share(df, ["stroke", "bmi_class"], ["stroke"])
 
@@ -144,6 +148,7 @@ SELECT stroke, bmi_class, count(*) AS n, 100.0 * count(*) / sum(count(*)) OVER (
 
 
 def gender_share_by_outcome(mean_profile: DataFrame) -> DataFrame:
+    """Patients per (stroke, gender), with the percentage within each outcome."""
     return count_share(mean_profile, ["stroke", "gender"], ["stroke"])
 
 
@@ -175,6 +180,7 @@ GROUP BY r.residence_type, s.stroke
 
 
 def smoking_cases_by_gender(complete: DataFrame) -> DataFrame:
+    """Current smokers among the cases, per gender, with their percentage."""
     kept = complete.where(is_case() & (F.col("smoking_status") == "smokes"))
     return count_share(kept, ["gender"], [])
 
@@ -187,6 +193,7 @@ WHERE stroke = 1 AND smoking_status = 'smokes' GROUP BY gender
 
 
 def diabetic_women_outcomes(complete: DataFrame) -> DataFrame:
+    """Outcome split of women with average glucose above 140."""
     kept = complete.where((F.col("gender") == "Female") & (F.col("avg_glucose_level") > 140))
     return count_share(kept, ["stroke"], [])
 
@@ -242,6 +249,7 @@ SELECT (SELECT bmi FROM c ORDER BY n DESC, bmi LIMIT 1) AS bmi
 
 
 def stroke_rate_by_weight(complete: DataFrame) -> DataFrame:
+    """Stroke rate per strict BMI band; BMI of exactly 25 or 30 is left out."""
     banded = complete.withColumn("band", bands.bmi_3("bmi")).where(F.col("band").isNotNull())
     return rate(banded, ["band"])
 
@@ -257,6 +265,7 @@ FROM b WHERE band IS NOT NULL GROUP BY band
 
 
 def stroke_rate_by_gender(complete: DataFrame) -> DataFrame:
+    """Stroke rate per gender."""
     return rate(complete, ["gender"])
 
 
@@ -269,6 +278,7 @@ FROM complete GROUP BY gender
 
 
 def minor_cases(complete: DataFrame) -> DataFrame:
+    """Stroke cases younger than 18, all profile columns."""
     return complete.where(is_case() & (F.col("age") < 18))
 
 
@@ -279,18 +289,22 @@ SELECT * FROM complete WHERE stroke = 1 AND age < 18
 
 
 def gender_work_crosstab(complete: DataFrame) -> DataFrame:
+    """Adults: work-type shares within each (stroke, gender), zero-filled."""
     return crosstab(complete.where(F.col("age") >= 18), ["stroke", "gender"], "work_type")
 
 
 def gender_smoking_crosstab(complete: DataFrame) -> DataFrame:
+    """Smoking-status shares within each (stroke, gender), zero-filled."""
     return crosstab(complete, ["stroke", "gender"], "smoking_status")
 
 
 def gender_heart_crosstab(complete: DataFrame) -> DataFrame:
+    """Heart-disease shares within each (stroke, gender), zero-filled."""
     return crosstab(complete, ["stroke", "gender"], "heart_disease")
 
 
 def gender_stage_crosstab(complete: DataFrame) -> DataFrame:
+    """Six-stage life-stage shares within each (stroke, gender), zero-filled; unstaged ages are left out."""
     staged = complete.withColumn("stage", bands.life_stage_6("age")).where(F.col("stage").isNotNull())
     return crosstab(staged, ["stroke", "gender"], "stage")
 
@@ -319,6 +333,7 @@ GENDER_STAGE_CROSSTAB_SQL = _crosstab_sql(
 
 
 def stroke_prevalence(complete: DataFrame) -> DataFrame:
+    """Class balance of the stroke label, with percentages."""
     return count_share(complete, ["stroke"], [])
 
 
@@ -329,6 +344,7 @@ SELECT stroke, count(*) AS n, 100.0 * count(*) / sum(count(*)) OVER () AS pct FR
 
 
 def cases_by_work(complete: DataFrame) -> DataFrame:
+    """Work-type split of the stroke cases."""
     return count_share(complete.where(is_case()), ["work_type"], [])
 
 
@@ -339,6 +355,7 @@ SELECT work_type, count(*) AS n, 100.0 * count(*) / sum(count(*)) OVER () AS pct
 
 
 def marriage_share_by_outcome(complete: DataFrame) -> DataFrame:
+    """Patients per (stroke, ever_married), with the percentage within each outcome."""
     return count_share(complete, ["stroke", "ever_married"], ["stroke"])
 
 
@@ -350,6 +367,7 @@ FROM complete GROUP BY stroke, ever_married
 
 
 def cases_by_age(complete: DataFrame) -> DataFrame:
+    """Stroke cases per exact age, in age order."""
     return complete.where(is_case()).groupBy("age").agg(F.count("*").alias("n")).orderBy("age")
 
 
@@ -382,6 +400,7 @@ FROM complete WHERE stroke = 1
 
 
 def overweight_smoker_share(complete: DataFrame) -> DataFrame:
+    """Percent of cases with BMI above 25 who smoke; null when there is no case."""
     cases = complete.where(is_case())
     agg = cases.agg(
         F.count("*").alias("n"),

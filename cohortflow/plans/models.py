@@ -37,20 +37,24 @@ def with_label(model_profile: DataFrame) -> DataFrame:
 
 
 def parts(model_profile: DataFrame, seed: int = SPLIT_SEED) -> tuple[DataFrame, DataFrame]:
+    """Train and test parts of the labelled model profile by the id-based split of ``seed``."""
     split = split_parts(with_label(model_profile), seed)
     return split.where(F.col("part") == "train").drop("part"), split.where(F.col("part") == "test").drop("part")
 
 
 def forest_stages(num_trees: int = FOREST["numTrees"], max_depth: int = FOREST["maxDepth"]) -> list:
+    """Assembler and random forest with the fixed settings."""
     params = {**FOREST, "numTrees": num_trees, "maxDepth": max_depth}
     return [ml.assemble_features(FEATURES), RandomForestClassifier(labelCol="label", cacheNodeIds=True, maxMemoryInMB=512, **params)]
 
 
 def svm_stages(max_iter: int = SVM["maxIter"], reg_param: float = SVM["regParam"]) -> list:
+    """Assembler and linear SVM."""
     return [ml.assemble_features(FEATURES), LinearSVC(labelCol="label", maxIter=max_iter, regParam=reg_param)]
 
 
 def tree_stages() -> list:
+    """Assembler and decision tree with the fixed settings."""
     return [ml.assemble_features(FEATURES), DecisionTreeClassifier(labelCol="label", cacheNodeIds=True, **TREE)]
 
 
@@ -71,6 +75,7 @@ def save_model(model: PipelineModel, path: str) -> None:
 
 
 def load_model(path: str) -> PipelineModel:
+    """Load a saved pipeline."""
     return PipelineModel.load(path)
 
 
@@ -119,6 +124,7 @@ def stored_model(spark: SparkSession, path: str, train) -> PipelineModel:
 
 
 def fit_forest(model_profile: DataFrame) -> PipelineModel:
+    """Fit the forest pipeline on the train part."""
     train, _ = parts(model_profile)
     return ml.fit_pipeline(train, forest_stages())
 
@@ -145,11 +151,13 @@ def test_report(scored: DataFrame, score_col: str) -> DataFrame:
 
 
 def fit_svm(model_profile: DataFrame, max_iter: int = SVM["maxIter"], reg_param: float = SVM["regParam"]) -> PipelineModel:
+    """Fit the linear SVM pipeline on the train part."""
     train, _ = parts(model_profile)
     return ml.fit_pipeline(train, svm_stages(max_iter, reg_param))
 
 
 def svm_test_scores(model: PipelineModel, model_profile: DataFrame) -> DataFrame:
+    """id, label, raw score of stroke and prediction for every test patient."""
     _, test = parts(model_profile)
     scored = ml.score(model, test, ["id", F.col("label").cast("int").alias("label")], probability=False)
     return scored.select("id", "label", "raw_score", "prediction")
@@ -167,6 +175,7 @@ def formula_frame(model_profile: DataFrame, formula: str = MAIN_FORMULA, fitted_
 
 
 def boosted_parts(model_profile: DataFrame, formula: str = MAIN_FORMULA) -> tuple[DataFrame, DataFrame]:
+    """Train and test parts as formula features, the formula fitted on the train part."""
     split = split_parts(model_profile.select(*MODEL_COLUMNS), SPLIT_SEED)
     train = split.where(F.col("part") == "train").drop("part")
     test = split.where(F.col("part") == "test").drop("part")
@@ -174,11 +183,13 @@ def boosted_parts(model_profile: DataFrame, formula: str = MAIN_FORMULA) -> tupl
 
 
 def fit_boosted(train: DataFrame, max_iter: int = BOOSTED_ITERATIONS, max_depth: int = 5, max_bins: int = 32) -> PipelineModel:
+    """Fit gradient-boosted trees on formula features."""
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth, maxBins=max_bins, seed=7)
     return ml.fit_pipeline(train, [gbt])
 
 
 def boosted_test_scores(model: PipelineModel, test: DataFrame) -> DataFrame:
+    """id, label, prediction and probability of stroke for every test patient."""
     scored = ml.score(model, test, ["id", F.col("label").cast("int").alias("label")])
     return scored.select("id", "label", "prediction", "probability")
 
@@ -196,11 +207,13 @@ def class_balance(model_profile: DataFrame, seed: int = SPLIT_SEED) -> DataFrame
 
 
 def fit_tree(model_profile: DataFrame) -> PipelineModel:
+    """Fit the decision tree on its own train part (split seed 50111)."""
     train, _ = parts(model_profile, TREE_SPLIT_SEED)
     return ml.fit_pipeline(train, tree_stages())
 
 
 def tree_test_scores(model: PipelineModel, model_profile: DataFrame) -> DataFrame:
+    """id, label, prediction and leaf share of stroke for every test patient."""
     _, test = parts(model_profile, TREE_SPLIT_SEED)
     scored = ml.score(model, test, ["id", F.col("label").cast("int").alias("label")])
     return scored.select("id", "label", "prediction", "probability")

@@ -19,10 +19,12 @@ UNKNOWN_SMOKING = MODEL["smoking_status"]["Unknown"]
 
 
 def patient_vertex(id_col: str = "id"):
+    """Vertex id of a patient: twice its id."""
     return F.col(id_col) * F.lit(2)
 
 
 def outcome_vertex(outcome_col: str = "stroke"):
+    """Vertex id of an outcome: twice the outcome plus one."""
     return F.col(outcome_col).cast("long") * F.lit(2) + F.lit(1)
 
 
@@ -51,10 +53,12 @@ def components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def summary(vertices: DataFrame, edges: DataFrame, comps: DataFrame) -> DataFrame:
+    """One row: vertex, edge and component counts."""
     return graph.graph_totals(vertices, edges, comps)
 
 
 def component_size_histogram(comps: DataFrame) -> DataFrame:
+    """Number of components of each size, ascending."""
     return graph.size_histogram(comps)
 
 
@@ -79,6 +83,7 @@ def triplets(edges: DataFrame, comps: DataFrame) -> DataFrame:
 
 
 def vertex_lookup(vertices: DataFrame, ids: list[int]) -> DataFrame:
+    """The vertices among ``ids`` (repeats count once), with what they stand for."""
     return vertices.where(F.col("vertex_id").isin([int(i) for i in set(ids)])).select("vertex_id", "kind", "entity_key")
 
 

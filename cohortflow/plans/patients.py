@@ -199,6 +199,7 @@ def split_parts(df: DataFrame, seed: int = SPLIT_SEED, train_fraction: float = 0
 
 
 def split_patients(raw: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
+    """Model-profile patients with their train or test part."""
     return split_parts(model_profile(raw), seed).select("id", "part")
 
 
@@ -212,4 +213,5 @@ def stratified_sample(df: DataFrame, col: str, fractions: dict[int, float], seed
 
 
 def sample_patients(raw: DataFrame, seed: int = SAMPLE_SEED) -> DataFrame:
+    """Model-profile patients sampled at one half per stroke class."""
     return stratified_sample(model_profile(raw), "stroke", {0: 0.5, 1: 0.5}, seed).select("id", "stroke")

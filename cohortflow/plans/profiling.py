@@ -21,6 +21,7 @@ CORRELATED = [
 
 
 def describe_patients(complete: DataFrame, approx: bool = False) -> DataFrame:
+    """Numeric summary of the profile's numeric columns, exact or sketch quartiles."""
     return stats.describe(complete, NUMERIC, approx=approx)
 
 
@@ -36,6 +37,7 @@ FROM l GROUP BY "column"
 
 
 def describe_case_age_by_marriage(complete: DataFrame) -> DataFrame:
+    """Summary of the age of stroke cases per marital status."""
     return stats.describe_by(complete.where(F.col("stroke") == 1), ["ever_married"], "age")
 
 
@@ -69,6 +71,7 @@ SELECT u."column", t.dtype, n - nn AS n_null, nn AS n_non_null FROM u JOIN t USI
 
 
 def distinct_values(raw: DataFrame) -> DataFrame:
+    """The stored domain of each categorical column, nulls included."""
     return stats.distinct_values(raw, CATEGORICAL)
 
 
@@ -80,6 +83,7 @@ FROM c UNPIVOT INCLUDE NULLS (value FOR "column" IN (gender, ever_married, work_
 
 
 def category_counts(complete: DataFrame) -> DataFrame:
+    """Patients per category value (as text) and outcome, for every categorical column and flag."""
     return stats.category_counts(complete, COUNTED, "stroke")
 
 
@@ -94,6 +98,7 @@ SELECT "column", value, stroke, count(*) AS n FROM l GROUP BY "column", value, s
 
 
 def glucose_histogram(complete: DataFrame, bins: int = 20) -> DataFrame:
+    """Equal-width histogram of average glucose per outcome, with densities."""
     return stats.histogram(complete, "avg_glucose_level", bins, "stroke")
 
 
@@ -115,6 +120,7 @@ SELECT stroke, bin, lo, hi, n, CASE WHEN flat THEN NULL ELSE n / (n0 * (hi - lo)
 
 
 def glucose_density(complete: DataFrame, points: int = 200) -> DataFrame:
+    """Gaussian kernel density of average glucose per outcome on an evenly spaced grid."""
     return stats.density_curve(complete, "avg_glucose_level", points, "stroke")
 
 
@@ -132,6 +138,7 @@ FROM g JOIN complete c ON c.stroke = g.stroke GROUP BY g.stroke, g.point, g.x, g
 
 
 def case_age_box_by_work(complete: DataFrame) -> DataFrame:
+    """Box-plot statistics of the age of adult cases per work type."""
     adults = complete.where((F.col("stroke") == 1) & (F.col("age") > 18))
     return stats.box_stats(adults, "age", "work_type")
 

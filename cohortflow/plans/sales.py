@@ -69,10 +69,12 @@ def ingest_purchases(purchases: DataFrame) -> DataFrame:
 
 
 def valid_sales(ingested: DataFrame) -> DataFrame:
+    """Sales with both a time and a price, in the cleaned columns."""
     return ingested.where(F.col("reason").isNull()).select(*SALE_COLUMNS)
 
 
 def quarantined_sales(ingested: DataFrame) -> DataFrame:
+    """Sales set aside at ingestion, with the reason."""
     return ingested.where(F.col("reason").isNotNull())
 
 
@@ -98,6 +100,7 @@ WHERE transaction_ts IS NULL OR price IS NULL
 
 
 def sales_count_by_payment_place(purchases: DataFrame) -> DataFrame:
+    """Distinct sales per payment type, state and country."""
     keys = ["payment_type", "state", "country"]
     return sales(purchases, keys, keys).groupBy(*keys).agg(F.count("*").alias("n"))
 
@@ -136,6 +139,7 @@ QUALIFY total = max(total) OVER (PARTITION BY state)
 
 
 def mid_frequency_payments(purchases: DataFrame) -> DataFrame:
+    """Payment types whose sale count lies strictly between the country's lowest and highest count."""
     keys = ["country", "payment_type"]
     counts = sales(purchases, keys, keys).groupBy(*keys).agg(F.count("*").alias("n"))
     return between_extremes(counts, ["country"], "n")
@@ -150,6 +154,7 @@ QUALIFY n > min(n) OVER (PARTITION BY country) AND n < max(n) OVER (PARTITION BY
 
 
 def newest_account_by_country(purchases: DataFrame) -> DataFrame:
+    """Per country, the buyer with the latest account creation (smallest name on ties)."""
     rows = trimmed(purchases, ["country", "name", "account_created"])
     return latest_per_group(rows, ["country"], "account_created", "name")
 
@@ -163,6 +168,7 @@ FROM s WHERE name IS NOT NULL AND country IS NOT NULL GROUP BY country
 
 
 def latest_login_by_country(purchases: DataFrame) -> DataFrame:
+    """Per country, the buyer with the latest login (smallest name on ties)."""
     rows = trimmed(purchases, ["country", "name", "last_login"])
     return latest_per_group(rows, ["country"], "last_login", "name")
 
@@ -176,6 +182,7 @@ FROM s WHERE name IS NOT NULL AND country IS NOT NULL GROUP BY country
 
 
 def top_city_by_country(purchases: DataFrame) -> DataFrame:
+    """Per country, the one city with the largest revenue (smallest name on ties)."""
     totals = revenue(purchases, ["country", "city"])
     return top_per_group(totals, ["country"], [F.col("total").desc(), F.col("city").asc()])
 
@@ -206,6 +213,7 @@ GROUP BY name, country, account_created HAVING count(*) >= 2
 
 
 def multi_country_buyers(purchases: DataFrame) -> DataFrame:
+    """Trimmed names seen in more than one distinct country, with the number of countries."""
     pairs = trimmed(purchases, ["name", "country"]).dropna().distinct()
     return pairs.groupBy("name").agg(F.count("*").alias("n_countries")).where(F.col("n_countries") > 1)
 
@@ -218,6 +226,7 @@ GROUP BY name HAVING count(*) > 1
 
 
 def country_with_most_cities(purchases: DataFrame) -> DataFrame:
+    """The country with the most distinct cities (smallest name on ties)."""
     pairs = trimmed(purchases, ["country", "city"]).dropna().distinct()
     per_country = pairs.groupBy("country").agg(F.count("*").alias("n_cities"))
     return per_country.orderBy(F.col("n_cities").desc(), F.col("country").asc()).limit(1)
@@ -296,6 +305,7 @@ SELECT a.country, name_a, city_a, name_b, city_b, distance FROM a LEFT JOIN b US
 
 
 def revenue_by_country_payment(purchases: DataFrame) -> DataFrame:
+    """Exact revenue per country and payment type."""
     return revenue(purchases, ["country", "payment_type"])
 
 
@@ -323,11 +333,13 @@ QUALIFY row_number() OVER (PARTITION BY day ORDER BY total DESC, country) = 1
 
 
 def mean_price(purchases: DataFrame, keys: list[str]) -> DataFrame:
+    """Mean price (a double) per group of ``keys`` over distinct sales."""
     df = sales(purchases, [*keys, "price"], [*keys, "price"])
     return df.groupBy(*keys).agg(F.avg(F.col("price").cast("double")).alias("mean_price"))
 
 
 def mean_price_by_state_payment(purchases: DataFrame) -> DataFrame:
+    """Mean sale price per state and payment type."""
     return mean_price(purchases, ["state", "payment_type"])
 
 
@@ -353,6 +365,7 @@ GROUP BY ALL
 
 
 def cheapest_payment_by_country(purchases: DataFrame) -> DataFrame:
+    """Per country, the payment type with the lowest mean price (smallest name on ties)."""
     means = mean_price(purchases, ["country", "payment_type"])
     return top_per_group(means, ["country"], [F.col("mean_price").asc(), F.col("payment_type").asc()])
 

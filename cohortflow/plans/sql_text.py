@@ -6,4 +6,5 @@ WS = "' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"
 
 
 def t(col: str) -> str:
+    """DuckDB text of the trimming rule applied to ``col``."""
     return f"nullif(trim({col}, {WS}), '')"

@@ -100,15 +100,23 @@ def _as_text(c: Column) -> Column:
     return F.coalesce(c.cast("string"), F.lit(""))
 
 
-def write_keyed_text(df: DataFrame, path: str, keys: list[str], values: list[str] | None = None, mode: str = "errorifexists") -> None:
-    """Write ``key<TAB>value`` lines sorted by key.
+def write_keyed_text(
+    df: DataFrame,
+    path: str,
+    keys: list[str],
+    values: list[str] | None = None,
+    mode: str = "errorifexists",
+    tuples: bool = False,
+) -> None:
+    """Write ``key<TAB>value`` lines sorted by key, or with ``tuples`` one ``(a,b,...)`` per line.
 
     Keys are joined with tabs, as are values; nulls print as empty fields. The sort is a
     range-partitioned global sort, so every output file is ordered and the files are in
     key order.
     """
     values = values if values is not None else [c for c in df.columns if c not in keys]
-    line = F.concat_ws("\t", *[_as_text(F.col(c)) for c in [*keys, *values]])
+    fields = [_as_text(F.col(c)) for c in [*keys, *values]]
+    line = F.concat(F.lit("("), F.concat_ws(",", *fields), F.lit(")")) if tuples else F.concat_ws("\t", *fields)
     df.orderBy(*[F.col(k).asc_nulls_first() for k in keys]).select(line.alias("value")).write.mode(mode).text(path)
 
 

@@ -46,6 +46,12 @@ def test_keyed_text_is_sorted_and_tab_separated(spark):
     for part in sorted(glob.glob(os.path.join(out, "part-*"))):
         lines += open(part).read().splitlines()
     assert lines == ["a\t1", "b\t2", "c\t"]
+    out = os.path.join(scratch(), "tuples")
+    files.write_keyed_text(df, out, ["k"], tuples=True)
+    lines = []
+    for part in sorted(glob.glob(os.path.join(out, "part-*"))):
+        lines += open(part).read().splitlines()
+    assert lines == ["(a,1)", "(b,2)", "(c,)"]
 
 
 def test_sql_over_views(spark):

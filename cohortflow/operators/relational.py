@@ -103,3 +103,13 @@ def distinct_rows(df: DataFrame, cols: list[str] | None = None, representative_b
     others = [c for c in df.columns if c not in cols and c != representative_by]
     picked = df.groupBy(*cols).agg(F.min(F.struct(representative_by, *others)).alias("_r"))
     return picked.select(*cols, *[F.col(f"_r.{c}").alias(c) for c in [representative_by, *others]])
+
+
+def to_wide(long: DataFrame, rows: list[str], col: str, value: str, values: list) -> DataFrame:
+    """Pivot ``value`` into one column per listed value of ``col``, zero-filled.
+
+    The values are given explicitly, so Spark does not run an extra job to discover them and
+    the output columns are fixed.
+    """
+    wide = long.groupBy(*rows).pivot(col, values).agg(F.sum(value))
+    return wide.fillna(0, subset=[str(v) for v in values])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions import bands
-from cohortflow.operators.relational import attach_scalar
+from cohortflow.operators.relational import attach_scalar, to_wide
 from cohortflow.operators.windows import share_within
 from cohortflow.plans.patients import COMPLETE_CTE, JOINED_CTE, MEAN_CTE
 
@@ -34,8 +34,9 @@ def rate(df: DataFrame, keys: list[str]) -> DataFrame:
     return agg.withColumn("pct", F.try_divide(F.lit(100.0) * F.col("cases"), F.col("n")))
 
 
-def crosstab(df: DataFrame, rows: list[str], col: str) -> DataFrame:
-    """Zero-filled contingency table in long form with row-normalised ``share``.
+def crosstab(df: DataFrame, rows: list[str], col: str, normalize: bool = True) -> DataFrame:
+    """Zero-filled contingency table in long form: row-normalised ``share``, or with
+    ``normalize=False`` the count ``n``.
 
     One row for every row-key combination present and every value of ``col`` present. The
     set of values is one bounded array (a codebook's worth) put on each row-key combination.
@@ -44,6 +45,8 @@ def crosstab(df: DataFrame, rows: list[str], col: str) -> DataFrame:
     domain = df.agg(F.collect_set(col).alias("_values"))
     grid = attach_scalar(counts.select(*rows).distinct(), domain).select(*rows, F.explode("_values").alias(col))
     filled = grid.join(counts, [*rows, col], "left").fillna(0, subset=["n"])
+    if not normalize:
+        return filled.select(*rows, col, "n")
     return share_within(filled, "n", rows, "share", scale=1.0).select(*rows, col, "share")
 
 
@@ -170,6 +173,11 @@ def stroke_by_residence(complete: DataFrame) -> DataFrame:
     return long.select("residence_type", F.col("stroke").cast("int").alias("stroke"), "n")
 
 
+def stroke_by_residence_wide(complete: DataFrame) -> DataFrame:
+    """The residence-by-outcome counts as one row per residence type, columns ``0`` and ``1``."""
+    return to_wide(stroke_by_residence(complete), ["residence_type"], "stroke", "n", [0, 1])
+
+
 STROKE_BY_RESIDENCE_SQL = f"""
 WITH {COMPLETE_CTE},
 r AS (SELECT DISTINCT residence_type FROM complete), s(stroke) AS (VALUES (0), (1))

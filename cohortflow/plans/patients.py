@@ -139,6 +139,14 @@ def read_model_csv(spark, path: str) -> DataFrame:
     return spark.read.schema(MODEL_SCHEMA).option("header", True).option("enforceSchema", True).csv(path)
 
 
+def prepare_patients(raw: DataFrame, profile: str) -> DataFrame:
+    """One of the three patient profiles by name: 'complete', 'mean' or 'model'."""
+    builders = {"complete": complete_profile, "mean": mean_profile, "model": model_profile}
+    if profile not in builders:
+        raise ValueError(f"unknown profile {profile!r}; expected one of {sorted(builders)}")
+    return builders[profile](raw)
+
+
 def join_halves(demographics: DataFrame, health: DataFrame) -> DataFrame:
     """One row per id present in both halves; demographic columns first, then the health columns."""
     return _join_halves(demographics, health).select(

@@ -58,3 +58,29 @@ def test_window_operators(spark):
     assert mid == [("z", "q")]
     shares = {(r["k"], r["v"]): r["pct"] for r in W.share_within(df, "n", ["k"]).collect()}
     assert shares[("z", "r")] == 50.0 and shares[("y", "p")] == 100.0
+
+
+def test_wide_form_and_unnormalised_crosstab(spark):
+    from cohortflow.plans import cohorts as K
+
+    schema = "id long, residence_type string, stroke int, gender string, work_type string"
+    rows = [(1, "Urban", 0, "Male", "Private"), (2, "Urban", 1, "Male", "Private"), (3, "Rural", 0, "Female", "Govt_job")]
+    df = spark.createDataFrame(rows, schema)
+    wide = {r["residence_type"]: (r["0"], r["1"]) for r in K.stroke_by_residence_wide(df).collect()}
+    assert wide == {"Urban": (1, 1), "Rural": (1, 0)}
+    counts = {(r["stroke"], r["gender"], r["work_type"]): r["n"] for r in K.crosstab(df, ["stroke", "gender"], "work_type", normalize=False).collect()}
+    assert counts[(0, "Male", "Govt_job")] == 0 and counts[(0, "Male", "Private")] == 1 and len(counts) == 6
+
+
+def test_profile_by_name(spark):
+    import pytest
+
+    from cohortflow.plans import patients as P
+    from cohortflow.sources.tables import TABLE_SCHEMAS
+
+    raw = spark.createDataFrame([(1, "Male", 30.4, 0, 0, "No", "Private", "Urban", 90.0, "N/A", "smokes", 0)], TABLE_SCHEMAS["stroke_patients"])
+    assert P.prepare_patients(raw, "complete").count() == 0
+    assert P.prepare_patients(raw, "mean").first()["age"] == 30
+    assert P.prepare_patients(raw, "model").first()["smoking_status"] == 1
+    with pytest.raises(ValueError):
+        P.prepare_patients(raw, "other")

@@ -41,6 +41,28 @@ def formula_features(formula: str, features: str = "features", label: str = "lab
     return RFormula(formula=formula, featuresCol=features, labelCol=label, handleInvalid="keep")
 
 
+def train_test_split(df: DataFrame, train_fraction: float, seed: int, key: str | None = "id") -> tuple[DataFrame, DataFrame]:
+    """Train and test parts. With a ``key``, a row's part depends only on (seed, key), so it is
+    the same on every run and partitioning; without one, ``randomSplit`` is used, whose parts
+    depend on the input's partitioning."""
+    if key is None:
+        train, test = df.randomSplit([train_fraction, 1.0 - train_fraction], seed)
+        return train, test
+    u = hash_uniform(seed, key)
+    return df.where(u < F.lit(train_fraction)), df.where(u >= F.lit(train_fraction))
+
+
+def sample_by_class(df: DataFrame, col: str, fractions: dict, seed: int, key: str | None = "id") -> DataFrame:
+    """Keep each row with its class's probability: by a hash-uniform draw of (seed, key), or
+    with ``sampleBy`` when there is no key."""
+    if key is None:
+        return df.sampleBy(col, fractions, seed)
+    rate = F.lit(0.0)
+    for value, frac in fractions.items():
+        rate = F.when(F.col(col) == F.lit(value), F.lit(frac)).otherwise(rate)
+    return df.where(hash_uniform(seed, key) < rate)
+
+
 def add_folds(df: DataFrame, k: int, seed: int, key: str = "id", output: str = "fold") -> DataFrame:
     """Fold number in [0, k) from a hash-uniform draw of (seed, key)."""
     return df.withColumn(output, F.least(F.floor(hash_uniform(seed, key) * F.lit(k)).cast("int"), F.lit(k - 1)))

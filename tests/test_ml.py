@@ -112,3 +112,16 @@ def test_model_store_trains_once_and_publishes_whole_folders(spark, tmp_path):
 
     assert sorted(os.listdir(tmp_path / "store")) == ["model"]
     assert not [f for f in os.listdir(tmp_path / "store" / "model") if "staging" in f]
+
+
+def test_split_and_sample_with_and_without_key(spark):
+    df = spark.range(4000).withColumn("stroke", (F.col("id") % 5 == 0).cast("int"))
+    train, test = ml.train_test_split(df, 0.8, 5043)
+    assert train.count() + test.count() == 4000 and not train.join(test, "id").count()
+    assert abs(train.count() - 3200) <= 3 * (0.16 * 4000) ** 0.5
+    r_train, r_test = ml.train_test_split(df, 0.8, 5043, key=None)
+    assert r_train.count() + r_test.count() == 4000
+    for key in ("id", None):
+        sample = ml.sample_by_class(df, "stroke", {0: 0.5, 1: 0.5}, 1000, key=key)
+        for cls, size in ((0, 3200), (1, 800)):
+            assert abs(sample.where(f"stroke = {cls}").count() - size / 2) <= 3 * (0.25 * size) ** 0.5

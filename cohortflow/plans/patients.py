@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from cohortflow.functions import bands
 from cohortflow.functions.codebooks import MODEL, encode
 from cohortflow.functions.numeric import hash_uniform, parse_double
+from cohortflow.operators.ml import sample_by_class
 from cohortflow.operators.relational import attach_scalar, join_patient_halves as _join_halves
 
 PATIENT_COLUMNS = [
@@ -213,11 +214,7 @@ def split_patients(raw: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
 
 def stratified_sample(df: DataFrame, col: str, fractions: dict[int, float], seed: int = SAMPLE_SEED, key: str = "id") -> DataFrame:
     """Keep each row with the probability given for its class, by a hash-uniform draw of (seed, key)."""
-    u = hash_uniform(seed, key)
-    rate = None
-    for value, frac in fractions.items():
-        rate = F.when(F.col(col) == F.lit(value), F.lit(frac)) if rate is None else rate.when(F.col(col) == F.lit(value), F.lit(frac))
-    return df.where(u < F.coalesce(rate, F.lit(0.0)))
+    return sample_by_class(df, col, fractions, seed, key)
 
 
 def sample_patients(raw: DataFrame, seed: int = SAMPLE_SEED) -> DataFrame:

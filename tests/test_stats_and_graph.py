@@ -137,3 +137,24 @@ def test_components_on_a_long_path_in_few_rounds(spark):
     e = spark.createDataFrame([(order[i], order[i + 1]) for i in range(n - 1)], "src long, dst long")
     labels = {r["component"] for r in graph.connected_components(vertices, e, max_iter=40).collect()}
     assert labels == {0}
+
+
+def test_approximate_quartiles_are_within_one_percent_in_rank(spark):
+    import bisect
+
+    from cohortflow import jobs
+    from tests.conftest import data_dir
+
+    base = data_dir("sf0.01")
+    approx = {r["column"]: r for r in jobs.describe_patients_approx(spark, base).collect()}
+    exact = {r["column"]: r for r in jobs.describe_patients(spark, base).collect()}
+    complete = jobs.prepare_patients_complete(spark, base)
+    for column, row in approx.items():
+        values = sorted(float(r[0]) for r in complete.select(column).collect())
+        n = len(values)
+        assert (row["n"], row["min"], row["max"]) == (exact[column]["n"], exact[column]["min"], exact[column]["max"])
+        assert row["mean"] == pytest.approx(exact[column]["mean"])
+        for p, q in ((0.25, row["q1"]), (0.5, row["median"]), (0.75, row["q3"])):
+            lo, hi = bisect.bisect_left(values, q), bisect.bisect_right(values, q)
+            assert q in values
+            assert lo - 0.01 * n <= p * n <= hi + 0.01 * n

@@ -1,5 +1,7 @@
 """Card-customer cleaning and truncation, band edges and patient profiles on hand-built rows."""
 
+# Every row these tests build by hand (names, places, patients, feed lines) is made up for these tests.
+
 import pytest
 from pyspark.sql import functions as F
 

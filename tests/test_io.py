@@ -1,5 +1,7 @@
 """Readers and sinks: lossless round trips and sorted keyed text."""
 
+# Every row these tests build by hand (names, places, patients, feed lines) is made up for these tests.
+
 import glob
 import os
 

@@ -1,5 +1,7 @@
 """Model metrics against exact hand computations, repeatable splits, and a planted signal."""
 
+# Every row these tests build by hand (names, places, patients, feed lines) is made up for these tests.
+
 import pytest
 from pyspark.sql import functions as F
 

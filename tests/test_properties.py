@@ -1,6 +1,8 @@
 """Generated purchase tables (ties, padding, nulls, repeated lines) against the result SQL, and
 results that do not depend on how the input is partitioned."""
 
+# Every row these tests build by hand (names, places, patients, feed lines) is made up for these tests.
+
 from datetime import datetime, timedelta
 
 import duckdb

@@ -1,5 +1,7 @@
 """General projection, filter, join, ordering and set operators."""
 
+# Every row these tests build by hand (names, places, patients, feed lines) is made up for these tests.
+
 from pyspark.sql import functions as F
 
 from cohortflow.operators import relational as R

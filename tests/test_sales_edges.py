@@ -1,5 +1,7 @@
 """Sales analyses on small hand-built rows, including ties, repeats, padding and nulls."""
 
+# Every row these tests build by hand (names, places, patients, feed lines) is made up for these tests.
+
 from datetime import datetime
 
 import pytest

@@ -1,5 +1,7 @@
 """Statistics operators and connected components on hand-built inputs."""
 
+# Every row these tests build by hand (names, places, patients, feed lines) is made up for these tests.
+
 import math
 import random
 

@@ -180,22 +180,24 @@ def box_stats(df: DataFrame, col: str, by: str) -> DataFrame:
 
 
 def rank_encode(df: DataFrame, cols: list[str], key: str = "id") -> DataFrame:
-    """Replace each column by the dense rank of its value.
+    """Replace each column by the 0-based dense rank of its value among that column's values.
 
-    The rows are unpivoted once into (key, column, value), joined with the rank table (one row
-    per distinct value of each column, small enough to broadcast for bounded-precision
-    columns) and pivoted back to one row per key, so the input is scanned once whatever the
-    number of columns.
+    The rank table (one row per distinct value of each column, ranked by a window partitioned
+    by column) is small and is materialised once with a reliable checkpoint; each column is
+    then translated by a join with its part of that table, which Spark broadcasts when its
+    known size allows, so the input rows are read once and never shuffled.
     """
-    long = _long(df, cols, [key])
-    distinct = long.select(F.col("column").alias("r_column"), F.col("value").alias("r_value")).distinct()
-    w = Window.partitionBy("r_column").orderBy(F.col("r_value").asc_nulls_first())
-    ranks = distinct.withColumn("rank", (F.dense_rank().over(w) - 1).cast("double"))
-    ranked = long.join(ranks, (F.col("column") == F.col("r_column")) & F.col("value").eqNullSafe(F.col("r_value"))).select(
-        key, "column", "rank"
-    )
-    wide = ranked.groupBy(key).pivot("column", cols).agg(F.first("rank"))
-    return wide.select(key, *cols)
+    from cohortflow.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    values = _long(df, cols, []).select(F.col("column").alias("_column"), F.col("value").alias("_value")).distinct()
+    w = Window.partitionBy("_column").orderBy(F.col("_value").asc_nulls_first())
+    ranks = values.withColumn("_rank", (F.dense_rank().over(w) - 1).cast("double")).checkpoint()
+    out = df.select(key, *[F.col(c).cast("double").alias(c) for c in cols])
+    for c in cols:
+        table = ranks.where(F.col("_column") == F.lit(c)).select(F.col("_value").alias(f"_v_{c}"), F.col("_rank").alias(f"_r_{c}"))
+        out = out.join(table, out[c].eqNullSafe(table[f"_v_{c}"]), "left").drop(f"_v_{c}")
+    return out.select(key, *[F.col(f"_r_{c}").alias(c) for c in cols])
 
 
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions import bands
-from cohortflow.operators.relational import attach_scalar, to_wide
+from cohortflow.operators.relational import to_wide
 from cohortflow.operators.windows import share_within
 from cohortflow.plans.patients import COMPLETE_CTE, JOINED_CTE, MEAN_CTE
 
@@ -38,15 +38,22 @@ def crosstab(df: DataFrame, rows: list[str], col: str, normalize: bool = True) -
     """Zero-filled contingency table in long form: row-normalised ``share``, or with
     ``normalize=False`` the count ``n``.
 
-    One row for every row-key combination present and every value of ``col`` present. The
-    set of values is one bounded array (a codebook's worth) put on each row-key combination.
+    One row for every row-key combination present and every value of ``col`` present. Built
+    from a single grouped count, so the input is scanned once: the set of values comes from a
+    window over the aggregated counts (a codebook's worth of rows), and each row-key
+    combination gathers its own few counts and fills the missing values with 0.
     """
     counts = df.groupBy(*rows, col).agg(F.count("*").alias("n"))
-    domain = df.agg(F.collect_set(col).alias("_values"))
-    grid = attach_scalar(counts.select(*rows).distinct(), domain).select(*rows, F.explode("_values").alias(col))
-    filled = grid.join(counts, [*rows, col], "left").fillna(0, subset=["n"])
+    with_domain = counts.withColumn("_values", F.collect_set(F.col(col)).over(Window.partitionBy()))
+    per_row = with_domain.groupBy(*rows).agg(
+        F.collect_list(F.struct(F.col(col).alias("v"), F.col("n").alias("n"))).alias("_counts"),
+        F.first("_values").alias("_values"),
+    )
+    grid = per_row.select(*rows, "_counts", F.explode("_values").alias(col))
+    found = F.filter("_counts", lambda e: e["v"].eqNullSafe(F.col(col)))
+    filled = grid.select(*rows, col, F.aggregate(found, F.lit(0).cast("long"), lambda acc, e: acc + e["n"]).alias("n"))
     if not normalize:
-        return filled.select(*rows, col, "n")
+        return filled
     return share_within(filled, "n", rows, "share", scale=1.0).select(*rows, col, "share")
 
 

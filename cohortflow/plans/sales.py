@@ -16,6 +16,7 @@ from cohortflow.functions.numeric import planar_distance
 from cohortflow.functions.text import clean_text, contains_term
 from cohortflow.operators.windows import between_extremes, latest_per_group, top_per_group
 from cohortflow.plans.sql_text import t
+from cohortflow.session import shared_dir
 
 TEXT_COLUMNS = ["product", "payment_type", "name", "city", "state", "country"]
 SALE_COLUMNS = [
@@ -268,15 +269,18 @@ def farthest_pair_by_country(purchases: DataFrame) -> DataFrame:
     Points are distinct (country, name, city) with the coordinates of their lowest sale_id.
     A is the point farthest from the country's centroid, B the other point farthest from A;
     ties go to the smaller name, then city. Each sweep joins the points with a per-country
-    table (one row per country) and aggregates, so no pairs of points are ever formed.
+    table (one row per country) and aggregates, so no pairs of points are ever formed. The
+    points, an aggregate much smaller than the sales, are checkpointed once to the shared
+    checkpoint folder, so the sales are scanned once although both sweeps read the points.
     """
     rows = trimmed(
         purchases.where(_not_null(["name", "city", "latitude", "longitude"])),
         ["sale_id", "country", "name", "city", "latitude", "longitude"],
     ).dropna()
+    shared_dir(purchases.sparkSession)
     points = rows.groupBy("country", "name", "city").agg(
         F.min_by("latitude", "sale_id").alias("lat"), F.min_by("longitude", "sale_id").alias("lon")
-    )
+    ).checkpoint()
     centroid = points.groupBy("country").agg(F.avg("lat").alias("a_lat"), F.avg("lon").alias("a_lon"))
     a = farthest_from(points, centroid, "a")
     anchor_a = a.select("country", "name_a", "city_a", F.col("lat_a").alias("a_lat"), F.col("lon_a").alias("a_lon"))

@@ -116,15 +116,23 @@ def histogram(df: DataFrame, col: str, bins: int, by: str) -> DataFrame:
     flat = F.col("_hi") == F.col("_lo")
     binned = rows.join(F.broadcast(stats), by).select(
         by,
+        "_lo",
+        "_hi",
+        "_n",
+        "_w",
         F.when(flat, F.lit(1))
         .otherwise(F.least(F.floor((F.col("x") - F.col("_lo")) / F.col("_w")).cast("int") + 1, F.lit(bins)))
         .alias("bin"),
     )
-    counts = binned.groupBy(by, "bin").agg(F.count("*").alias("n"))
-    grid = stats.select(
+    # The group's range travels with its counts, so the grid of bins is built from the counts
+    # and the rows are read only for the range and for the binning.
+    counts = binned.groupBy(by, "_lo", "_hi", "_n", "_w", "bin").agg(F.count("*").alias("n"))
+    per_group = counts.groupBy(by, "_lo", "_hi", "_n", "_w").agg(F.collect_list(F.struct("bin", "n")).alias("_counts"))
+    grid = per_group.select(
         "*", F.explode(F.sequence(F.lit(1), F.when(flat, F.lit(1)).otherwise(F.lit(bins)))).alias("bin")
     )
-    out = grid.join(counts, [by, "bin"], "left").fillna(0, subset=["n"])
+    found = F.filter("_counts", lambda e: e["bin"] == F.col("bin"))
+    out = grid.withColumn("n", F.aggregate(found, F.lit(0).cast("long"), lambda acc, e: acc + e["n"]))
     lo = F.when(flat, F.col("_lo")).otherwise(F.col("_lo") + (F.col("bin") - 1) * F.col("_w"))
     hi = F.when(flat, F.col("_hi")).otherwise(F.col("_lo") + F.col("bin") * F.col("_w"))
     out = out.withColumn("lo", lo).withColumn("hi", hi)

@@ -432,8 +432,7 @@ def component_size_histogram(spark, base_dir, out_dir=None):
 
 
 def hypertensive_cohort_top_in_degree(spark, base_dir, out_dir=None, k: int = 5):
-    model, _, edges = _graph(spark, base_dir)
-    return G.cohort_top_in_degree(model, edges, k)
+    return G.cohort_top_in_degree(P.model_profile(_patients(spark, base_dir)), k)
 
 
 def patient_graph_triplets(spark, base_dir, out_dir=None):

@@ -62,12 +62,16 @@ def component_size_histogram(comps: DataFrame) -> DataFrame:
     return graph.size_histogram(comps)
 
 
-def cohort_top_in_degree(model: DataFrame, edges: DataFrame, k: int = 5, max_age: int = 60) -> DataFrame:
+def cohort_top_in_degree(model: DataFrame, k: int = 5, max_age: int = 60, outcome_col: str = "stroke") -> DataFrame:
     """Top-``k`` in-degree in the subgraph of all outcomes and the patients with hypertension
     younger than ``max_age`` (rounded age); an edge survives when both ends do. Ties go to the
-    smaller vertex id."""
-    cohort = model.where((F.col("hypertension") == 1) & (F.col("age") < max_age)).select(patient_vertex().alias("src"))
-    kept = edges.join(cohort, "src", "left_semi")
+    smaller vertex id.
+
+    Every outcome vertex is kept, so the surviving edges are exactly the edges of cohort
+    patients; they are built from one filtered pass over the records.
+    """
+    cohort = model.where((F.col("hypertension") == 1) & (F.col("age") < max_age))
+    _, kept = bipartite_graph(cohort, outcome_col)
     return graph.in_degrees(kept).orderBy(F.col("in_degree").desc(), F.col("vertex_id").asc()).limit(k)
 
 

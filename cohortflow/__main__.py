@@ -3,7 +3,7 @@
 
 ``--input`` is the folder holding the raw tables as ``<table>.parquet``. With ``--output``,
 the job writes its declared outputs there (reports, profiles, models' reports); the result
-itself is also written as Parquet under ``<output>/<NAME>/result``. Existing outputs are never
+itself is also written as Parquet under ``<output>/results/<NAME>``. Existing outputs are never
 written over: use a new output folder for each run.
 """
 
@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     result = getattr(jobs, args.name)(spark, args.input, args.output)
     if args.output:
-        result.write.parquet(f"{args.output.rstrip('/')}/{args.name}/result")
+        result.write.parquet(f"{args.output.rstrip('/')}/results/{args.name}")
     result.show(args.show, truncate=False)
 
 

@@ -26,6 +26,18 @@ def job_names() -> list[str]:
     )
 
 
+def describe(name: str) -> str:
+    """First docstring line of the job, or of the plan function of the same name."""
+    from cohortflow.plans import cards, cohorts, feed_reports, models, patient_graph, patients, profiling, sales
+
+    candidates = [getattr(jobs, name)] + [getattr(m, name) for m in (sales, cards, patients, cohorts, profiling, patient_graph, models, feed_reports) if hasattr(m, name)]
+    for fn in candidates:
+        doc = inspect.getdoc(fn)
+        if doc:
+            return doc.splitlines()[0]
+    return ""
+
+
 def main(argv: list[str] | None = None) -> None:
     """Parse the command line and run it."""
     parser = argparse.ArgumentParser(prog="cohortflow")
@@ -39,7 +51,9 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--master", default=None, help="Spark master for a local run, such as local[8]")
     args = parser.parse_args(argv)
     if args.command == "list":
-        print("\n".join(job_names()))
+        names = job_names()
+        width = max(len(n) for n in names)
+        print("\n".join(f"{n.ljust(width)}  {describe(n)}" for n in names))
         return
     spark = build_session(args.master)
     result = getattr(jobs, args.name)(spark, args.input, args.output)

@@ -216,6 +216,7 @@ def _joined(spark, base_dir):
 
 
 def prepare_patients_complete(spark, base_dir, out_dir=None):
+    """Complete-case profile: numeric BMI and gender Male or Female; with out_dir also as CSV."""
     df = _complete(spark, base_dir)
     if out_dir:
         write_csv(df, f"{out_dir}/patients_complete")
@@ -246,6 +247,7 @@ def prepare_patients_model(spark, base_dir, out_dir=None):
 
 
 def join_patient_halves(spark, base_dir, out_dir=None):
+    """One row per patient present in both halves of the split export."""
     return _joined(spark, base_dir)
 
 
@@ -417,11 +419,13 @@ def _graph(spark, base_dir):
 
 
 def patient_outcome_components(spark, base_dir, out_dir=None):
+    """Every vertex of the patient-to-outcome graph with its connected component."""
     _, vertices, edges = _graph(spark, base_dir)
     return G.components(vertices, edges)
 
 
 def patient_graph_summary(spark, base_dir, out_dir=None):
+    """Vertex, edge and component counts of the patient-to-outcome graph."""
     _, vertices, edges = _graph(spark, base_dir)
     return G.summary(vertices, edges, G.components(vertices, edges))
 
@@ -432,15 +436,18 @@ def component_size_histogram(spark, base_dir, out_dir=None):
 
 
 def hypertensive_cohort_top_in_degree(spark, base_dir, out_dir=None, k: int = 5):
+    """Top in-degree vertices of the subgraph of hypertensive patients under 60 and all outcomes."""
     return G.cohort_top_in_degree(P.model_profile(_patients(spark, base_dir)), k)
 
 
 def patient_graph_triplets(spark, base_dir, out_dir=None):
+    """Every patient-to-outcome edge with the component labels of both ends."""
     _, vertices, edges = _graph(spark, base_dir)
     return G.triplets(edges, G.components(vertices, edges))
 
 
 def graph_vertex_lookup(spark, base_dir, out_dir=None, ids: tuple[int, ...] = (1, 3)):
+    """Resolve vertex ids of the patient-to-outcome graph (default 1 and 3) to what they stand for."""
     _, vertices, _ = _graph(spark, base_dir)
     return G.vertex_lookup(vertices, list(ids))
 
@@ -474,6 +481,7 @@ def train_stroke_forest(spark, base_dir, out_dir=None):
 
 
 def score_patients_batch(spark, base_dir, out_dir=None):
+    """Every model-profile patient scored by the stored stroke forest."""
     return M.score_batch(stroke_forest(spark, base_dir), _model(spark, base_dir))
 
 
@@ -482,18 +490,22 @@ def _forest_test(spark, base_dir):
 
 
 def stroke_confusion_matrix(spark, base_dir, out_dir=None):
+    """Actual against predicted classes of the forest on its test part, zero-filled."""
     return ml_ops.confusion_matrix(_forest_test(spark, base_dir))
 
 
 def stroke_class_metrics(spark, base_dir, out_dir=None):
+    """Per-class precision, recall, F1, false-positive rate and accuracy of the forest on its test part."""
     return ml_ops.class_metrics(ml_ops.confusion_matrix(_forest_test(spark, base_dir)))
 
 
 def stroke_ranking_metrics(spark, base_dir, out_dir=None):
+    """Exact ROC and precision-recall areas of the forest's probabilities on its test part."""
     return ml_ops.ranking_metrics(_forest_test(spark, base_dir), "probability")
 
 
 def train_stroke_svm(spark, base_dir, out_dir=None):
+    """Linear SVM on the model profile; scored test part, with out_dir also the test report."""
     model_profile = _model(spark, base_dir)
     model = M.stored_model(spark, M.model_path(spark, base_dir, "stroke_svm"), lambda: M.fit_svm(model_profile))
     scored = M.svm_test_scores(model, model_profile)
@@ -502,6 +514,7 @@ def train_stroke_svm(spark, base_dir, out_dir=None):
 
 
 def train_stroke_boosted(spark, base_dir, out_dir=None):
+    """Gradient-boosted trees on formula features; scored test part, with out_dir also balance and metric reports."""
     model_profile = _model(spark, base_dir)
     train, test = M.boosted_parts(model_profile)
     model = M.stored_model(spark, M.model_path(spark, base_dir, "stroke_boosted"), lambda: M.fit_boosted(train))
@@ -516,6 +529,7 @@ def train_stroke_boosted(spark, base_dir, out_dir=None):
 
 
 def train_stroke_tree(spark, base_dir, out_dir=None):
+    """Decision tree on the model profile; scored test part, with out_dir also its rules and metrics."""
     model_profile = _model(spark, base_dir)
     model = M.stored_model(spark, M.model_path(spark, base_dir, "stroke_tree"), lambda: M.fit_tree(model_profile))
     scored = M.tree_test_scores(model, model_profile)
@@ -528,6 +542,7 @@ def train_stroke_tree(spark, base_dir, out_dir=None):
 
 
 def tune_stroke_svm(spark, base_dir, out_dir=None):
+    """3-fold cross-validation of the linear SVM over 12 candidates, ranked by ROC AUC."""
     model_profile = _model(spark, base_dir)
     results, best = M.tune_svm(model_profile)
     if out_dir:
@@ -536,6 +551,7 @@ def tune_stroke_svm(spark, base_dir, out_dir=None):
 
 
 def tune_stroke_forest(spark, base_dir, out_dir=None):
+    """5-fold cross-validation of the forest over depth and tree count, ranked by ROC AUC."""
     model_profile = _model(spark, base_dir)
     results, best = M.tune_forest(model_profile)
     if out_dir:
@@ -545,6 +561,7 @@ def tune_stroke_forest(spark, base_dir, out_dir=None):
 
 
 def tune_stroke_boosted(spark, base_dir, out_dir=None):
+    """Hold-out tuning of boosted trees over 54 candidates, ranked by validation ROC AUC."""
     model_profile = _model(spark, base_dir)
     results, best = M.tune_boosted(model_profile)
     if out_dir:
@@ -601,6 +618,7 @@ def score_patient_feed(spark, base_dir, out_dir=None):
 
 
 def feed_line_quality(spark, base_dir, out_dir=None):
+    """Per feed: all lines, blank lines, lines with an unusable field, and valid lines, from the stream."""
     data, ckpt = _stream_dirs(spark, base_dir, "quality")
     _run(FD.start_quality(_feed_stream(spark, base_dir), data, ckpt))
     return spark.read.parquet(data).select("feed", "n_lines", "n_blank", "n_invalid", "n_valid")

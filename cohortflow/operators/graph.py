@@ -5,9 +5,11 @@ Components in MapReduce and Beyond", SoCC 2014): every round rewires each vertex
 to the smallest id nearby, so components shrink to stars around their smallest vertex in
 O(log^2 n) rounds even on long paths. Each step is a grouped ``min`` (partially aggregated on
 the map side, so a hub vertex holding a third of all edges is no hotter than any other key)
-and a join against one row per vertex (skewed partitions are split by adaptive execution).
-Every round's edge set is checkpointed to the shared checkpoint folder, which cuts the
-lineage and lets a round survive executor loss without recomputing the earlier rounds.
+and a join against one row per vertex. That table is checkpointed first: adaptive execution
+splits the hub's partition only when neither side of the join is an aggregate. Every round's
+edge set is checkpointed to the shared checkpoint folder too, which cuts the lineage and lets a
+round survive executor loss without recomputing the earlier rounds. Spark deletes checkpoints
+that are no longer used when ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every neighbour larger than u to the smallest of u and its neighbours."""
     both = _both_ways(links)
-    smallest = both.groupBy("a").agg(F.min("b").alias("_m"))
+    smallest = both.groupBy("a").agg(F.min("b").alias("_m")).checkpoint()
     joined = both.join(smallest, "a").withColumn("_m", F.least(F.col("a"), F.col("_m")))
     return joined.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("_m").alias("b")).distinct()
 
@@ -41,7 +43,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Link u and its neighbours smaller than u to the smallest of them."""
     smaller = _both_ways(links).where(F.col("b") < F.col("a"))
-    smallest = smaller.groupBy("a").agg(F.min("b").alias("_m"))
+    smallest = smaller.groupBy("a").agg(F.min("b").alias("_m")).checkpoint()
     rewired = smaller.join(smallest, "a").select(F.col("b").alias("a"), F.col("_m").alias("b"))
     centre = smallest.select("a", F.col("_m").alias("b"))
     return rewired.unionByName(centre).where(F.col("a") != F.col("b")).distinct()
@@ -58,11 +60,14 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int =
     links = undirected(edges).select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
     ).distinct().checkpoint()
+    size = links.count()
     for _ in range(max_iter):
         settled = _small_star(_large_star(links)).checkpoint()
-        changed = settled.subtract(links).limit(1).count() + links.subtract(settled).limit(1).count()
+        before, size = size, settled.count()
+        # Both sides hold distinct links, so equal sizes and no new link mean equal sets.
+        changed = size != before or not settled.subtract(links).isEmpty()
         links = settled
-        if changed == 0:
+        if not changed:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_iter} rounds")

@@ -28,6 +28,7 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
 
@@ -80,6 +81,24 @@ def workspace(spark: SparkSession, kind: str, *key_parts: str) -> str:
     return f"{shared_dir(spark)}/cohortflow/{kind}/{digest}"
 
 
+def data_version(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of the files of a table, which changes with its content."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(root, True)
+    found = []
+    while files.hasNext():
+        file = files.next()
+        found.append(f"{file.getPath().toString()}:{file.getLen()}:{file.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode("utf-8")).hexdigest()[:16]
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True for a folder and false for a file; a missing path is an error."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists, checked through Hadoop so that any file system works."""
     jvm = spark.sparkContext._jvm

@@ -2,8 +2,8 @@
 
 These operators are meant to run on *aggregated* rows (one row per group member), where a
 window partitioned by the group key is small. ``latest_per_group`` is the variant for raw
-rows: it is a single hash aggregate with map-side partial aggregation, so a group holding a
-third of all rows costs no more than any other.
+rows: it aggregates them with map-side partial aggregation first, so a group holding a third of
+all rows costs no more than any other.
 """
 
 from __future__ import annotations
@@ -45,16 +45,12 @@ def share_within(df: DataFrame, count_col: str, within: list[str], out: str = "p
 def latest_per_group(df: DataFrame, keys: list[str], ts: str, name: str) -> DataFrame:
     """For each group, the ``name`` with the latest ``ts``; equal times go to the smallest name.
 
-    Two phases, both hash aggregates with map-side partial aggregation: the latest time per
-    group, then the smallest name among the rows at that time. The per-group table of the first
-    phase has one row per group, so the join back is broadcast by adaptive execution whenever
-    it is small, and only the rows at the latest time reach the second phase. Rows with a null
-    time never win, and rows with a null key or name are left out.
+    The rows are read once: a hash aggregate takes the latest time per group and name, and the
+    winner is picked from its result. Rows with a null time never win, and rows with a null key
+    or name are left out.
     """
     present = F.col(ts).isNotNull() & F.col(name).isNotNull()
     for k in keys:
         present = present & F.col(k).isNotNull()
-    rows = df.where(present).select(*keys, ts, name)
-    latest = rows.groupBy(*keys).agg(F.max(ts).alias("_latest"))
-    at_latest = rows.join(latest, keys).where(F.col(ts) == F.col("_latest"))
-    return at_latest.groupBy(*keys).agg(F.min(name).alias(name), F.max(ts).alias(ts))
+    latest = df.where(present).groupBy(*keys, name).agg(F.max(ts).alias(ts))
+    return top_per_group(latest, keys, [F.col(ts).desc(), F.col(name).asc()])

@@ -244,23 +244,13 @@ def farthest_from(points: DataFrame, anchor: DataFrame, prefix: str) -> DataFram
     """Per country, the point farthest from that country's anchor (``a_lat``, ``a_lon``);
     ties go to the smaller name, then city.
 
-    Two hash-aggregate phases: the largest distance per country, then the smallest
-    (name, city) among the points at exactly that distance. Both per-country tables hold one
-    row per country.
+    Each task keeps its farthest point per country before anything is shuffled, so a country
+    that holds a third of the points costs no more than any other.
     """
     d = planar_distance(F.col("lat"), F.col("lon"), F.col("a_lat"), F.col("a_lon"))
     dist = points.join(anchor, "country").withColumn("d", d)
-    far = dist.groupBy("country").agg(F.max("d").alias("_far"))
-    ties = dist.join(far, "country").where(F.col("d") == F.col("_far"))
-    best = ties.groupBy("country").agg(F.min(F.struct("name", "city", "lat", "lon", "d")).alias("p"))
-    return best.select(
-        "country",
-        F.col("p.name").alias(f"name_{prefix}"),
-        F.col("p.city").alias(f"city_{prefix}"),
-        F.col("p.lat").alias(f"lat_{prefix}"),
-        F.col("p.lon").alias(f"lon_{prefix}"),
-        F.col("p.d").alias(f"d_{prefix}"),
-    )
+    best = top_per_group(dist, ["country"], [F.col("d").desc(), F.col("name").asc(), F.col("city").asc()])
+    return best.select("country", *[F.col(c).alias(f"{c}_{prefix}") for c in ("name", "city", "lat", "lon", "d")])
 
 
 def farthest_pair_by_country(purchases: DataFrame) -> DataFrame:
@@ -269,9 +259,9 @@ def farthest_pair_by_country(purchases: DataFrame) -> DataFrame:
     Points are distinct (country, name, city) with the coordinates of their lowest sale_id.
     A is the point farthest from the country's centroid, B the other point farthest from A;
     ties go to the smaller name, then city. Each sweep joins the points with a per-country
-    table (one row per country) and aggregates, so no pairs of points are ever formed. The
-    points, an aggregate much smaller than the sales, are checkpointed once to the shared
-    checkpoint folder, so the sales are scanned once although both sweeps read the points.
+    table (one row per country), so no pairs of points are ever formed. The points, an aggregate
+    much smaller than the sales, and both per-country tables are checkpointed to the shared
+    checkpoint folder: the sales are scanned once, and every step sees the same centroid.
     """
     rows = trimmed(
         purchases.where(_not_null(["name", "city", "latitude", "longitude"])),
@@ -281,8 +271,8 @@ def farthest_pair_by_country(purchases: DataFrame) -> DataFrame:
     points = rows.groupBy("country", "name", "city").agg(
         F.min_by("latitude", "sale_id").alias("lat"), F.min_by("longitude", "sale_id").alias("lon")
     ).checkpoint()
-    centroid = points.groupBy("country").agg(F.avg("lat").alias("a_lat"), F.avg("lon").alias("a_lon"))
-    a = farthest_from(points, centroid, "a")
+    centroid = points.groupBy("country").agg(F.avg("lat").alias("a_lat"), F.avg("lon").alias("a_lon")).checkpoint()
+    a = farthest_from(points, centroid, "a").checkpoint()
     anchor_a = a.select("country", "name_a", "city_a", F.col("lat_a").alias("a_lat"), F.col("lon_a").alias("a_lon"))
     others = points.join(anchor_a.select("country", "name_a", "city_a"), "country").where(
         ~((F.col("name") == F.col("name_a")) & (F.col("city") == F.col("city_a")))

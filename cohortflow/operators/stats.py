@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 QUARTILES = [0.25, 0.5, 0.75]
+# Rows of (column, value, rank) that fit every executor's memory with ease.
+BROADCAST_ROWS = 1_000_000
 
 
 def _long(df: DataFrame, cols: list[str], by: list[str], name: str = "column", value: str = "value") -> DataFrame:
@@ -191,9 +193,10 @@ def rank_encode(df: DataFrame, cols: list[str], key: str = "id") -> DataFrame:
     """Replace each column by the 0-based dense rank of its value among that column's values.
 
     The rank table (one row per distinct value of each column, ranked by a window partitioned
-    by column) is small and is materialised once with a reliable checkpoint; each column is
-    then translated by a join with its part of that table, which Spark broadcasts when its
-    known size allows, so the input rows are read once and never shuffled.
+    by column) is materialised once with a reliable checkpoint; each column is then translated by
+    a join with its part of that table. Spark can't know how small the table is, so its rows are
+    counted: up to ``BROADCAST_ROWS`` it is broadcast and the input rows are never shuffled, beyond
+    that the join is left to Spark.
     """
     from cohortflow.session import shared_dir
 
@@ -201,10 +204,11 @@ def rank_encode(df: DataFrame, cols: list[str], key: str = "id") -> DataFrame:
     values = _long(df, cols, []).select(F.col("column").alias("_column"), F.col("value").alias("_value")).distinct()
     w = Window.partitionBy("_column").orderBy(F.col("_value").asc_nulls_first())
     ranks = values.withColumn("_rank", (F.dense_rank().over(w) - 1).cast("double")).checkpoint()
+    small = ranks.count() <= BROADCAST_ROWS
     out = df.select(key, *[F.col(c).cast("double").alias(c) for c in cols])
     for c in cols:
         table = ranks.where(F.col("_column") == F.lit(c)).select(F.col("_value").alias(f"_v_{c}"), F.col("_rank").alias(f"_r_{c}"))
-        out = out.join(table, out[c].eqNullSafe(table[f"_v_{c}"]), "left").drop(f"_v_{c}")
+        out = out.join(F.broadcast(table) if small else table,out[c].eqNullSafe(table[f"_v_{c}"]), "left").drop(f"_v_{c}")
     return out.select(key, *[F.col(f"_r_{c}").alias(c) for c in cols])
 
 

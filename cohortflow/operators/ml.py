@@ -13,7 +13,7 @@ from itertools import product
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import RFormula, StringIndexer, VectorAssembler
+from pyspark.ml.feature import RFormula, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.numeric import hash_uniform
 
+# Partitions of a training set; raise it so that one holds a few hundred MB at most.
+TRAIN_PARTITIONS = 16
+
 
 def assemble_features(cols: list[str], output: str = "features", handle_invalid: str = "keep") -> VectorAssembler:
     """Pack numeric columns into a vector. ``keep`` turns a missing value into NaN so that no
@@ -28,12 +31,10 @@ def assemble_features(cols: list[str], output: str = "features", handle_invalid:
     return VectorAssembler(inputCols=cols, outputCol=output, handleInvalid=handle_invalid)
 
 
-def index_label(df: DataFrame, col: str, output: str = "label", order: str = "alphabetAsc") -> DataFrame:
-    """Index a label column as doubles. ``alphabetAsc`` keeps class '0' at 0.0 whatever the class
-    frequencies (frequency order would flip the label when positives are the majority)."""
-    indexer = StringIndexer(inputCol=f"_{col}_text", outputCol=output, stringOrderType=order)
-    text = df.withColumn(f"_{col}_text", F.col(col).cast("string"))
-    return indexer.fit(text).transform(text).drop(f"_{col}_text")
+def index_label(df: DataFrame, col: str, output: str = "label") -> DataFrame:
+    """A 0/1 class column as the double that learners expect. Class 0 stays 0.0 whichever classes
+    are present, and nothing is fitted, so the table is not read."""
+    return df.withColumn(output, F.col(col).cast("double"))
 
 
 def formula_features(formula: str, features: str = "features", label: str = "label") -> RFormula:
@@ -68,20 +69,18 @@ def add_folds(df: DataFrame, k: int, seed: int, key: str = "id", output: str = "
     return df.withColumn(output, F.least(F.floor(hash_uniform(seed, key) * F.lit(k)).cast("int"), F.lit(k - 1)))
 
 
-def balanced(df: DataFrame) -> DataFrame:
-    """``df`` spread over at least the default parallelism.
+def balanced(df: DataFrame, partitions: int = TRAIN_PARTITIONS, key: str = "id") -> DataFrame:
+    """``df`` dealt to ``partitions`` partitions by ``key`` and sorted by it within each.
 
-    Tree learners aggregate statistics per partition at every level, so a training set that
-    arrives in a few large files would be processed by a few tasks; a wide input is returned
-    unchanged, without a shuffle.
+    Tree learners draw their samples partition by partition. With the same rows in the same places
+    they fit the same model, however the input was stored and however many cores there are.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    return df.repartition(partitions, key).sortWithinPartitions(key)
 
 
-def fit_pipeline(df: DataFrame, stages: list) -> PipelineModel:
-    """Fit the stages on ``df`` spread over the cluster and cached for the fit's many passes."""
-    train = balanced(df).persist()
+def fit_pipeline(df: DataFrame, stages: list, partitions: int = TRAIN_PARTITIONS) -> PipelineModel:
+    """Fit the stages on ``df``, evenly dealt out and cached for the fit's many passes."""
+    train = balanced(df, partitions).persist()
     try:
         return Pipeline(stages=stages).fit(train)
     finally:

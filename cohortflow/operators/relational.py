@@ -61,8 +61,8 @@ def join_group_totals(df: DataFrame, count_col: str, within: list[str], out: str
 
 
 def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Put the columns of a one-row aggregate on every row (a broadcast of one row)."""
-    return df.crossJoin(F.broadcast(one_row.limit(1)))
+    """Put the columns of a one-row aggregate, such as ``df.agg(...)``, on every row (a broadcast of one row)."""
+    return df.crossJoin(F.broadcast(one_row))
 
 
 def keep_matching(df: DataFrame, keys_df: DataFrame, on: list[str] | str) -> DataFrame:

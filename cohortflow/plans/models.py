@@ -3,13 +3,14 @@
 Every classifier uses the eleven ``FEATURES`` in order and the label ``stroke`` (class 0 is
 no stroke). Train and test parts come from the id-based split of
 ``cohortflow.plans.patients.split_parts``. Fitted pipelines (feature steps included) are
-saved under the shared checkpoint folder, keyed by the input folder, so that batch scoring,
-the metric reports and the stream scorer load the same model.
+saved under the shared checkpoint folder, keyed by the patient table's content and the code, so
+that batch scoring, the metric reports and the stream scorer load the same, current model.
 """
 
 from __future__ import annotations
 
 import os
+import sys
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LinearSVC, RandomForestClassifier
@@ -17,13 +18,19 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.operators import ml
+from cohortflow.functions import bands, codebooks, numeric
+from cohortflow.operators import ml, relational
+from cohortflow.plans import patients
 from cohortflow.plans.patients import FEATURES, MODEL_COLUMNS, SPLIT_SEED, TREE_SPLIT_SEED, split_parts
-from cohortflow.session import code_fingerprint, path_exists, workspace
+from cohortflow.session import code_fingerprint, data_version, path_exists, workspace
+from cohortflow.sources.tables import table_path
 
 FOREST = dict(numTrees=70, maxDepth=10, impurity="gini", minInfoGain=0.001, featureSubsetStrategy="auto", seed=1234567)
 SVM = dict(maxIter=15, regParam=0.01)
-TREE = dict(maxDepth=12, maxBins=40, impurity="gini", seed=651)
+TREE = dict(maxDepth=12, maxBins=40, impurity="gini", seed=651, minInstancesPerNode=50)
+# Weight of a stroke case while the tree grows. Without it neighbouring leaves all predict no
+# stroke and are merged, which erases their different shares of cases.
+CASE_WEIGHT = 20.0
 BOOSTED_ITERATIONS = 20
 MAIN_FORMULA = "stroke ~ . - id"
 INTERACTION_FORMULA = "stroke ~ . - id + work_type:hypertension"
@@ -55,18 +62,18 @@ def svm_stages(max_iter: int = SVM["maxIter"], reg_param: float = SVM["regParam"
 
 def tree_stages() -> list:
     """Assembler and decision tree with the fixed settings."""
-    return [ml.assemble_features(FEATURES), DecisionTreeClassifier(labelCol="label", cacheNodeIds=True, **TREE)]
+    return [ml.assemble_features(FEATURES), DecisionTreeClassifier(labelCol="label", weightCol="weight", cacheNodeIds=True, **TREE)]
 
 
 def model_path(spark: SparkSession, base_dir: str, name: str) -> str:
-    """Where the model trained from the tables in ``base_dir`` by the current code is stored."""
-    import cohortflow.operators.ml as ml_module
-    import cohortflow.plans.models as models_module
-    import cohortflow.plans.patients as patients_module
+    """Where the model trained by the current code from the patients now in ``base_dir`` is stored.
 
+    The path changes when the patient table does, so a changed table gets a new model.
+    """
     source = os.path.abspath(base_dir) if "://" not in base_dir else base_dir
-    version = code_fingerprint(models_module, patients_module, ml_module)
-    return workspace(spark, "models", name, source, version) + "/model"
+    code = code_fingerprint(sys.modules[__name__], patients, ml, relational, bands, codebooks, numeric)
+    data = data_version(spark, table_path(base_dir, "stroke_patients"))
+    return workspace(spark, "models", name, source, code, data) + "/model"
 
 
 def save_model(model: PipelineModel, path: str) -> None:
@@ -209,14 +216,22 @@ def class_balance(model_profile: DataFrame, seed: int = SPLIT_SEED) -> DataFrame
 def fit_tree(model_profile: DataFrame) -> PipelineModel:
     """Fit the decision tree on its own train part (split seed 50111)."""
     train, _ = parts(model_profile, TREE_SPLIT_SEED)
-    return ml.fit_pipeline(train, tree_stages())
+    weight = F.when(F.col("label") == 1, CASE_WEIGHT).otherwise(1.0)
+    return ml.fit_pipeline(train.withColumn("weight", weight), tree_stages())
 
 
 def tree_test_scores(model: PipelineModel, model_profile: DataFrame) -> DataFrame:
-    """id, label, prediction and leaf share of stroke for every test patient."""
+    """id, label, prediction and leaf share of stroke for every test patient.
+
+    The tree reports shares of case-weighted patients; they are turned back into plain shares, and
+    the prediction is the majority of the leaf's patients.
+    """
     _, test = parts(model_profile, TREE_SPLIT_SEED)
     scored = ml.score(model, test, ["id", F.col("label").cast("int").alias("label")])
-    return scored.select("id", "label", "prediction", "probability")
+    weighted = F.col("probability")
+    share = weighted / (weighted + CASE_WEIGHT * (1 - weighted))
+    plain = scored.withColumn("probability", share)
+    return plain.select("id", "label", (F.col("probability") > 0.5).cast("double").alias("prediction"), "probability")
 
 
 def tree_rules(model: PipelineModel) -> str:
@@ -300,7 +315,8 @@ def tune_boosted(model_profile: DataFrame, parallelism: int | None = None):
     Inside the train part, 75% fits and 25% validates (an id-based split); candidates are
     ranked by validation ROC AUC of the raw score. Each (formula, depth, bins) is fitted once
     with the largest iteration count and the smaller counts are scored from its first trees.
-    Returns (results DataFrame, best candidate).
+    The best candidate is refitted on the whole train part and scored on the test part.
+    Returns (results DataFrame, refitted best model, its test scores).
     """
     split = split_parts(model_profile.select(*MODEL_COLUMNS), SPLIT_SEED)
     train = split.where(F.col("part") == "train").drop("part")
@@ -332,4 +348,7 @@ def tune_boosted(model_profile: DataFrame, parallelism: int | None = None):
         out,
         "formula string, max_depth int, max_bins int, max_iter int, validation_auc double, is_best boolean",
     )
-    return frame, best
+    name, depth, bins, rounds, _ = best
+    fit_all, test = boosted_parts(model_profile, MAIN_FORMULA if name == "main" else INTERACTION_FORMULA)
+    model = fit_boosted(fit_all, rounds, depth, bins)
+    return frame, model, boosted_test_scores(model, test)

@@ -64,12 +64,15 @@ WHERE TRY_CAST(trim(bmi) AS DOUBLE) IS NOT NULL AND NOT isnan(TRY_CAST(trim(bmi)
 COMPLETE_CTE = f"complete AS ({PREPARE_PATIENTS_COMPLETE_SQL})"
 
 
-def mean_profile(raw: DataFrame) -> DataFrame:
+def mean_profile(raw: DataFrame, bmi: bool = True) -> DataFrame:
     """Gender 'Other' removed, age truncated to whole years, missing BMI filled with the mean BMI
-    of the kept patients, and every BMI rounded to one decimal (half away from zero)."""
-    kept = raw.where(not_other()).withColumn("bmi", bmi_value("bmi"))
-    mean = kept.agg(F.avg("bmi").alias("_m"))
-    filled = attach_scalar(kept, mean)
+    of the kept patients, and every BMI rounded to one decimal (half away from zero). ``bmi=False``
+    leaves that column out and saves the scan for its mean."""
+    filled = kept = raw.where(not_other()).withColumn("bmi", bmi_value("bmi"))
+    weight = []
+    if bmi:
+        filled = attach_scalar(kept, kept.agg(F.avg("bmi").alias("_m")))
+        weight = [F.round(F.coalesce(F.col("bmi"), F.col("_m")), 1).alias("bmi")]
     return filled.select(
         "id",
         "gender",
@@ -80,7 +83,7 @@ def mean_profile(raw: DataFrame) -> DataFrame:
         "work_type",
         "residence_type",
         "avg_glucose_level",
-        F.round(F.coalesce(F.col("bmi"), F.col("_m")), 1).alias("bmi"),
+        *weight,
         "smoking_status",
         "stroke",
     )
@@ -98,8 +101,8 @@ MEAN_CTE = f"mean_profile AS ({PREPARE_PATIENTS_MEAN_SQL})"
 BMI_FILL_SEED = 42
 
 
-def model_profile(raw: DataFrame, seed: int = BMI_FILL_SEED) -> DataFrame:
-    """Numeric model profile.
+def model_profile(raw: DataFrame, seed: int = BMI_FILL_SEED, bmi: bool = True) -> DataFrame:
+    """Numeric model profile. ``bmi=False`` leaves that column out and saves the scan for its fill.
 
     Gender 'Other' is removed and ages are rounded half up. Every missing BMI gets the same
     value ``m - s + 2 * s * u``, with ``m`` and ``s`` the mean and sample standard deviation
@@ -107,10 +110,12 @@ def model_profile(raw: DataFrame, seed: int = BMI_FILL_SEED) -> DataFrame:
     decimal. The age range comes from the rounded age, and categories take the model codes.
     """
     kept = raw.where(not_other()).withColumn("bmi", bmi_value("bmi")).withColumn("age", bands.round_half_up("age"))
-    stats = kept.agg(F.avg("bmi").alias("_m"), F.stddev_samp("bmi").alias("_s"))
-    u = hash_uniform(seed, F.lit("bmi"))
-    fill = F.col("_m") - F.col("_s") + F.lit(2.0) * F.col("_s") * u
-    filled = attach_scalar(kept, stats)
+    filled, weight = kept, []
+    if bmi:
+        stats = kept.agg(F.avg("bmi").alias("_m"), F.stddev_samp("bmi").alias("_s"))
+        u = hash_uniform(seed, F.lit("bmi"))
+        fill = F.col("_m") - F.col("_s") + F.lit(2.0) * F.col("_s") * u
+        filled, weight = attach_scalar(kept, stats), [F.round(F.coalesce(F.col("bmi"), fill), 1).alias("bmi")]
     coded = filled.select(
         "id",
         encode("gender", MODEL["gender"]).alias("gender"),
@@ -122,7 +127,7 @@ def model_profile(raw: DataFrame, seed: int = BMI_FILL_SEED) -> DataFrame:
         encode("work_type", MODEL["work_type"]).alias("work_type"),
         encode("residence_type", MODEL["residence_type"]).alias("residence_type"),
         "avg_glucose_level",
-        F.round(F.coalesce(F.col("bmi"), fill), 1).alias("bmi"),
+        *weight,
         encode("smoking_status", MODEL["smoking_status"]).alias("smoking_status"),
         "stroke",
     )
@@ -209,7 +214,7 @@ def split_parts(df: DataFrame, seed: int = SPLIT_SEED, train_fraction: float = 0
 
 def split_patients(raw: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     """Model-profile patients with their train or test part."""
-    return split_parts(model_profile(raw), seed).select("id", "part")
+    return split_parts(model_profile(raw, bmi=False), seed).select("id", "part")
 
 
 def stratified_sample(df: DataFrame, col: str, fractions: dict[int, float], seed: int = SAMPLE_SEED, key: str = "id") -> DataFrame:
@@ -219,4 +224,4 @@ def stratified_sample(df: DataFrame, col: str, fractions: dict[int, float], seed
 
 def sample_patients(raw: DataFrame, seed: int = SAMPLE_SEED) -> DataFrame:
     """Model-profile patients sampled at one half per stroke class."""
-    return stratified_sample(model_profile(raw), "stroke", {0: 0.5, 1: 0.5}, seed).select("id", "stroke")
+    return stratified_sample(model_profile(raw, bmi=False), "stroke", {0: 0.5, 1: 0.5}, seed).select("id", "stroke")

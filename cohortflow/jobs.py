@@ -9,6 +9,8 @@ classifiers) and returns the same result.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ from cohortflow.sources.files import write_csv, write_json, write_keyed_text
 from cohortflow.sources.tables import read_table, table_path
 from cohortflow.streaming import feed as FD
 
+LOG = logging.getLogger(__name__)
+
 
 def _keyed(df: DataFrame, out_dir: str | None, name: str, keys: list[str]) -> DataFrame:
     if out_dir:
@@ -283,7 +287,7 @@ def mean_age_by_outcome_work(spark, base_dir, out_dir=None, residence: str = "Ur
 
 
 def cases_by_life_stage(spark, base_dir, out_dir=None):
-    return K.cases_by_life_stage(_mean(spark, base_dir))
+    return K.cases_by_life_stage(P.mean_profile(_patients(spark, base_dir), bmi=False))
 
 
 def bmi_class_share(spark, base_dir, out_dir=None):
@@ -291,7 +295,7 @@ def bmi_class_share(spark, base_dir, out_dir=None):
 
 
 def gender_share_by_outcome(spark, base_dir, out_dir=None):
-    return K.gender_share_by_outcome(_mean(spark, base_dir))
+    return K.gender_share_by_outcome(P.mean_profile(_patients(spark, base_dir), bmi=False))
 
 
 def stroke_by_residence(spark, base_dir, out_dir=None):
@@ -413,7 +417,7 @@ def correlation_matrix(spark, base_dir, out_dir=None):
 
 
 def _graph(spark, base_dir):
-    model = P.model_profile(_patients(spark, base_dir))
+    model = P.model_profile(_patients(spark, base_dir), bmi=False)
     vertices, edges = G.bipartite_graph(model)
     return model, vertices, edges
 
@@ -437,7 +441,7 @@ def component_size_histogram(spark, base_dir, out_dir=None):
 
 def hypertensive_cohort_top_in_degree(spark, base_dir, out_dir=None, k: int = 5):
     """Top in-degree vertices of the subgraph of hypertensive patients under 60 and all outcomes."""
-    return G.cohort_top_in_degree(P.model_profile(_patients(spark, base_dir)), k)
+    return G.cohort_top_in_degree(P.model_profile(_patients(spark, base_dir), bmi=False), k)
 
 
 def patient_graph_triplets(spark, base_dir, out_dir=None):
@@ -562,13 +566,10 @@ def tune_stroke_forest(spark, base_dir, out_dir=None):
 
 def tune_stroke_boosted(spark, base_dir, out_dir=None):
     """Hold-out tuning of boosted trees over 54 candidates, ranked by validation ROC AUC."""
-    model_profile = _model(spark, base_dir)
-    results, best = M.tune_boosted(model_profile)
-    if out_dir:
-        formula = M.MAIN_FORMULA if best[0] == "main" else M.INTERACTION_FORMULA
-        train, test = M.boosted_parts(model_profile, formula)
-        model = M.fit_boosted(train, best[3], best[1], best[2])
-        _write_report(M.test_report(M.boosted_test_scores(model, test), "probability"), out_dir, "tuned_boosted_report")
+    results, _, scored = M.tune_boosted(_model(spark, base_dir))
+    report = M.test_report(scored, "probability")
+    LOG.info("tuned boosted trees on the test part: %s", report.first().asDict())
+    _write_report(report, out_dir, "tuned_boosted_report")
     return results
 
 
@@ -592,7 +593,7 @@ def _stream_dirs(spark: SparkSession, base_dir: str, name: str) -> tuple[str, st
 
 
 def _feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return FD.line_stream(spark, base_dir, "patient_feed.parquet")
+    return FD.table_stream(spark, table_path(base_dir, "patient_feed"))
 
 
 def _run(query) -> None:
@@ -625,10 +626,11 @@ def feed_line_quality(spark, base_dir, out_dir=None):
 
 
 def feed_arrivals_per_minute(spark, base_dir, out_dir=None):
-    """Lines per feed and minute of arrival time, from a watermarked event-time stream."""
+    """Lines per feed and minute of arrival time, from a watermarked event-time stream, with the
+    number of the feed's lines that came too late for the watermark."""
     data, ckpt = _stream_dirs(spark, base_dir, "arrivals")
     _run(FD.start_arrivals(_feed_stream(spark, base_dir), data, ckpt))
-    return FD.read_arrivals(spark, data)
+    return FD.with_late_lines(FD.read_arrivals(spark, data), read_table(spark, base_dir, "patient_feed"))
 
 
 def feed_batch_graph_report(spark, base_dir, out_dir=None):
@@ -637,7 +639,7 @@ def feed_batch_graph_report(spark, base_dir, out_dir=None):
     data, ckpt = _stream_dirs(spark, base_dir, "batch_graph")
     _run(FD.start_batch_graph_report(_feed_stream(spark, base_dir), model, data, ckpt))
     if not path_exists(spark, data):
-        return spark.createDataFrame([], "batch_id int, n_vertices bigint, n_edges bigint, n_components bigint")
+        return spark.createDataFrame([], FD.GRAPH_REPORT_SCHEMA)
     return spark.read.parquet(data)
 
 

@@ -41,9 +41,9 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Repeat or skip documents so that sources reach their target weights."""
+    """Repeat or skip documents so that sources reach their target weights; documents without words go."""
     shared_dir(spark)
-    copies = sample_mixture(docs).where("copies > 0").select("doc_id", "copies")
+    copies = sample_mixture(docs).where("copies > 0 and size > 0").select("doc_id", "copies")
     repeated = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
     return docs.join(copies, "doc_id").withColumn("_copy", repeated).select(docs.columns)
 

@@ -6,7 +6,7 @@ import tempfile
 import corpus_pipeline
 from cohortflow.llm.mixture import sample_mixture
 
-from tests.llm.samples import SCHEMA, corpus, mixed_texts, prose
+from tests.llm.samples import ODD_TEXTS, SCHEMA, corpus, mixed_texts, prose
 
 
 def reshared(sizes, weights, share, most):
@@ -53,7 +53,7 @@ def test_mixture_without_words_or_rows(spark):
 def test_pipeline_runs_from_documents_to_ids(spark):
     rng = random.Random(30)
     base = tempfile.mkdtemp(prefix="cohortflow-run-")
-    texts = mixed_texts() + [prose(rng, 100) for _ in range(60)]
+    texts = [t for t in mixed_texts() if t not in ODD_TEXTS] + [None, "", "one"] + [prose(rng, 100) for _ in range(60)]
     corpus(spark, texts).write.parquet(f"{base}/documents.parquet")
     encoded = corpus_pipeline.run(spark, base)
     assert encoded.columns == ["doc_id", "ids"]

@@ -24,6 +24,7 @@ from cohortflow.plans import patient_graph as G
 from cohortflow.plans import patients as P
 from cohortflow.plans import profiling as R
 from cohortflow.plans import sales as S
+from cohortflow.plans import sales_export as SX
 from cohortflow.session import code_fingerprint, path_exists, workspace
 from cohortflow.sources.files import write_csv, write_json, write_keyed_text
 from cohortflow.sources.tables import read_table, table_path
@@ -64,6 +65,30 @@ def quarantined_purchases(spark, base_dir, out_dir=None):
     return S.quarantined_sales(S.ingest_purchases(_purchases(spark, base_dir)))
 
 
+def load_sales_export(spark, base_dir, out_dir=None):
+    """Typed sales from the raw text export; with ``out_dir`` writes them as ``sales.parquet`` and the
+    lines set aside, with a reason, as ``sales_damaged.parquet``."""
+    parsed = SX.parse_export(read_table(spark, base_dir, "sales_export"))
+    if out_dir:
+        SX.readable_sales(parsed).write.parquet(f"{out_dir}/sales.parquet")
+        SX.damaged_lines(parsed).write.parquet(f"{out_dir}/sales_damaged.parquet")
+    return SX.readable_sales(parsed)
+
+
+def buyer_retention(spark, base_dir, out_dir=None):
+    df = S.buyer_retention(_purchases(spark, base_dir))
+    return _keyed(df, out_dir, "buyer_retention", ["cohort", "months_after"])
+
+
+def screen_sale_prices(spark, base_dir, out_dir=None, factor: float = 10.0):
+    """Sales priced far from their product's median; with ``out_dir`` also each product's revenue
+    with and without them."""
+    priced = S.priced_sales(_purchases(spark, base_dir))
+    if out_dir:
+        _keyed(S.revenue_without_outliers(priced, factor), out_dir, "revenue_without_outliers", ["product"])
+    return S.price_outliers(priced, factor)
+
+
 def sales_count_by_payment_place(spark, base_dir, out_dir=None):
     df = S.sales_count_by_payment_place(_purchases(spark, base_dir))
     return _keyed(df, out_dir, "sales_count_by_payment_place", ["payment_type", "state", "country"])

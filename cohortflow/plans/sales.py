@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.numeric import planar_distance
 from cohortflow.functions.text import clean_text, contains_term
+from cohortflow.operators.relational import attach_scalar
 from cohortflow.operators.windows import between_extremes, latest_per_group, top_per_group
 from cohortflow.plans.sql_text import t
 from cohortflow.session import shared_dir
@@ -385,6 +386,80 @@ SELECT hour(transaction_ts)::INT AS hour, count(*) AS n FROM s GROUP BY ALL
 """
 
 
+def buyer_retention(purchases: DataFrame) -> DataFrame:
+    """Per month in which buyers were won and per month after it, how many of them bought again.
+
+    A buyer is a (name, country, account creation). Every cohort has a row for each month up to the
+    latest sale of all, with 0 where nobody came back. Buyers are reduced to their active months
+    first; what follows works on one row per cohort and month.
+    """
+    rows = trimmed(purchases.where(_not_null(["transaction_ts", "account_created"])), ["name", "country", "account_created", "transaction_ts"])
+    month = F.year("transaction_ts") * 12 + F.month("transaction_ts") - 1
+    active = rows.groupBy("name", "country", "account_created").agg(F.collect_set(month).alias("months"))
+    won = active.select(F.array_min("months").alias("won"), F.explode("months").alias("month"))
+    counts = won.groupBy("won", "month").agg(F.count("*").alias("n_active"))
+    last = counts.agg(F.max("month").alias("last"))
+    sizes = counts.where("won = month").select("won", F.col("n_active").alias("cohort_size"))
+    grid = attach_scalar(sizes, last).withColumn("month", F.explode(F.sequence("won", "last")))
+    filled = grid.join(counts, ["won", "month"], "left").withColumn("n_active", F.coalesce("n_active", F.lit(0)))
+    return filled.select(
+        F.make_date(F.floor(F.col("won") / 12).cast("int"), F.col("won") % 12 + 1, F.lit(1)).alias("cohort"),
+        (F.col("month") - F.col("won")).alias("months_after"),
+        "cohort_size",
+        "n_active",
+        (100.0 * F.col("n_active") / F.col("cohort_size")).alias("pct"),
+    )
+
+
+BUYER_RETENTION_SQL = f"""
+WITH s AS (SELECT DISTINCT {t('name')} AS name, {t('country')} AS country, account_created, date_trunc('month', transaction_ts)::DATE AS m
+           FROM purchases WHERE transaction_ts IS NOT NULL AND account_created IS NOT NULL),
+b AS (SELECT m, min(m) OVER (PARTITION BY name, country, account_created) AS cohort FROM s),
+g AS (SELECT cohort, count(*) FILTER (WHERE m = cohort) AS cohort_size FROM b GROUP BY cohort),
+k AS (SELECT cohort, cohort_size, unnest(range(0, datediff('month', cohort, (SELECT max(m) FROM s)) + 1)) AS months_after FROM g)
+SELECT k.cohort, months_after::INT AS months_after, any_value(cohort_size) AS cohort_size, count(b.m) AS n_active,
+       100.0 * count(b.m) / any_value(cohort_size) AS pct
+FROM k LEFT JOIN b ON b.cohort = k.cohort AND datediff('month', b.cohort, b.m) = months_after
+GROUP BY k.cohort, months_after
+"""
+
+
+def priced_sales(purchases: DataFrame) -> DataFrame:
+    """Sales with a price, beside the exact median price of their product (``usual_price``).
+
+    The median is taken over counts of distinct prices, so a product that holds a third of all
+    sales needs no more memory than it has prices.
+    """
+    priced = sales(purchases, ["product", "price"], ["price"])
+    usual = priced.groupBy("product").agg(F.percentile("price", 0.5).alias("usual_price"))
+    return priced.join(usual, "product").select("sale_id", "product", "price", "usual_price")
+
+
+def _far_off(factor: float):
+    usual = F.col("usual_price")
+    return (usual > 0) & ((F.col("price") > factor * usual) | (F.col("price") < usual / factor))
+
+
+def price_outliers(priced: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Sales above ``factor`` times their product's usual price or below its ``factor``-th part."""
+    return priced.where(_far_off(factor))
+
+
+def revenue_without_outliers(priced: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Per product, the revenue of all sales and of those at a usual price."""
+    return priced.groupBy("product").agg(
+        F.sum("price").alias("total"), F.coalesce(F.sum(F.when(~_far_off(factor), F.col("price"))), F.lit(0)).alias("usual_total")
+    )
+
+
+SCREEN_SALE_PRICES_SQL = f"""
+WITH s AS (SELECT DISTINCT sale_id, {t('product')} AS product, price FROM purchases WHERE price IS NOT NULL),
+u AS (SELECT product, median(price)::DOUBLE AS usual_price FROM s GROUP BY product)
+SELECT sale_id, product, price, usual_price FROM s JOIN u USING (product)
+WHERE usual_price > 0 AND (price > 10 * usual_price OR price < usual_price / 10)
+"""
+
+
 def revenue_by_country_search(purchases: DataFrame, term: str = "ul") -> DataFrame:
     """Revenue of countries whose trimmed, lower-cased name contains the trimmed, lower-cased term."""
     df = sales(purchases, ["country", "price"], ["country", "price"]).where(contains_term("country", term))

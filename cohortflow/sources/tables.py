@@ -1,4 +1,4 @@
-"""The six raw domain tables, read from Parquet with their declared schemas.
+"""The seven raw domain tables, read from Parquet with their declared schemas.
 
 Reading with an explicit schema keeps every job on the same types whatever the writer
 inferred, and lets Catalyst prune columns and push filters into the Parquet scan.
@@ -99,6 +99,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
             T.StructField("line", T.StringType()),
         ]
     ),
+    "sales_export": T.StructType([T.StructField("line_id", T.LongType()), T.StructField("line", T.StringType())]),
 }
 
 

@@ -14,7 +14,7 @@ CASES = {
         "newest_account_by_country", "top_city_by_country", "repeat_buyers", "multi_country_buyers",
         "country_with_most_cities", "latest_login_by_country", "farthest_pair_by_country", "revenue_by_country_payment",
         "top_country_by_day", "mean_price_by_state_payment", "evening_revenue", "cheapest_payment_by_country",
-        "sales_by_hour", "revenue_by_country_search",
+        "sales_by_hour", "revenue_by_country_search", "buyer_retention", "screen_sale_prices",
     ],
     cards: [
         "prepare_card_customers", "top_card_by_gender", "top_income_by_education", "top_churn_age",

@@ -41,11 +41,15 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Repeat or skip documents so that sources reach their target weights; documents without words go."""
+    """Repeat or skip documents so that sources reach their target weights; documents without words go.
+
+    Rows that share an id, or have none, are taken equally often.
+    """
     shared_dir(spark)
-    copies = sample_mixture(docs).where("copies > 0 and size > 0").select("doc_id", "copies")
-    repeated = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-    return docs.join(copies, "doc_id").withColumn("_copy", repeated).select(docs.columns)
+    sampled = sample_mixture(docs).where("size > 0").groupBy(F.col("doc_id").alias("_id"))
+    copies = sampled.agg(F.max("copies").cast("int").alias("_copies")).where("_copies > 0")
+    repeated = F.explode(F.array_repeat(F.lit(0), F.col("_copies")))
+    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("_copy", repeated).select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

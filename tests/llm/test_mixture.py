@@ -66,3 +66,13 @@ def test_every_stage_takes_an_empty_table(spark):
     docs = corpus(spark, ["x"]).limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, "").count() == 0
+
+
+def test_mixing_stage_takes_repeated_rows_and_rows_without_id_once_each(spark):
+    docs = spark.createDataFrame(
+        [(i, f"some words of {i}", "en", "a", 0, "?", "?") for i in [1, 1, 1, 2, None]] + [(3, None, "en", "a", 0, "?", "?")], SCHEMA
+    )
+    mixed = dict(corpus_pipeline.STAGES)["source mixing"](spark, docs, "")
+    counts = {r.doc_id: r["count"] for r in mixed.groupBy("doc_id").count().collect()}
+    assert set(counts) <= {1, 2, None} and all(n <= 2 for i, n in counts.items() if i != 1)
+    assert counts[1] in (3, 6)

@@ -58,7 +58,9 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     result = getattr(jobs, args.name)(spark, args.input, args.output)
     if args.output:
-        result.write.parquet(f"{args.output.rstrip('/')}/results/{args.name}")
+        written = f"{args.output.rstrip('/')}/results/{args.name}"
+        result.write.parquet(written)
+        result = spark.read.parquet(written)
     result.show(args.show, truncate=False)
 
 

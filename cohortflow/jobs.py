@@ -80,6 +80,10 @@ def buyer_retention(spark, base_dir, out_dir=None):
     return _keyed(df, out_dir, "buyer_retention", ["cohort", "months_after"])
 
 
+def segment_buyers(spark, base_dir, out_dir=None):
+    return S.segment_buyers(_purchases(spark, base_dir))
+
+
 def screen_sale_prices(spark, base_dir, out_dir=None, factor: float = 10.0):
     """Sales priced far from their product's median; with ``out_dir`` also each product's revenue
     with and without them."""
@@ -351,6 +355,10 @@ def stroke_rate_by_gender(spark, base_dir, out_dir=None):
     return K.stroke_rate_by_gender(_complete(spark, base_dir))
 
 
+def stroke_risk_factors(spark, base_dir, out_dir=None):
+    return K.stroke_risk_factors(_complete(spark, base_dir))
+
+
 def minor_cases(spark, base_dir, out_dir=None):
     return K.minor_cases(_complete(spark, base_dir))
 

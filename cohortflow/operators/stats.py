@@ -255,3 +255,31 @@ def standardize(df: DataFrame, cols: list[str]) -> DataFrame:
         for c in cols
     }
     return joined.withColumns(scaled).drop(*[f"_m_{c}" for c in cols], *[f"_s_{c}" for c in cols])
+
+
+def rank_bounds(df: DataFrame, cols: list[str], parts: int) -> DataFrame:
+    """One row with an array ``<col>_bounds`` per column: the smallest values that at least 1, 2, ...
+    ``parts - 1`` ``parts``-ths of the rows don't exceed. Nulls don't count.
+
+    Rows shrink to counts per distinct value first. Those are added up within narrow ranges of
+    values, after the totals of the ranges below, so no task has to hold all distinct values.
+    """
+    values = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("v")) for c in cols])).alias("m"))
+    counts = values.select("m.*").where("v is not null").groupBy("measure", "v").agg(F.count("*").alias("n"))
+    counts = counts.withColumn("_range", F.signum("v") * F.floor(F.log1p(F.abs("v")) * 50))
+    by_range = counts.groupBy("measure", "_range").agg(F.sum("n").alias("_n"))
+    below = Window.partitionBy("measure").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = by_range.select(
+        "measure",
+        "_range",
+        F.coalesce(F.sum("_n").over(below), F.lit(0)).alias("_below"),
+        F.sum("_n").over(Window.partitionBy("measure")).alias("_all"),
+    )
+    inside = Window.partitionBy("measure", "_range").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    reached = counts.withColumn("_upto", F.sum("n").over(inside)).join(totals, ["measure", "_range"])
+    reached = reached.withColumn("_upto", F.col("_upto") + F.col("_below"))
+
+    def bound(col, k):
+        return F.min(F.when((F.col("measure") == col) & (parts * F.col("_upto") >= k * F.col("_all")), F.col("v")))
+
+    return reached.agg(*[F.array(*[bound(c, k) for k in range(1, parts)]).alias(f"{c}_bounds") for c in cols])

@@ -292,6 +292,57 @@ FROM complete GROUP BY gender
 """
 
 
+def stroke_risk_factors(complete: DataFrame) -> DataFrame:
+    """Odds ratio of stroke per risk factor, crude and adjusted for gender and age (Mantel-Haenszel).
+
+    One scan counts exposed and unexposed cases and others of all factors per gender and year of age;
+    the ratios work on those few groups. A ratio with denominator 0 is null.
+    """
+    smokes = F.col("smoking_status")
+    exposures = {
+        "hypertension": F.col("hypertension") == 1,
+        "heart_disease": F.col("heart_disease") == 1,
+        "high_glucose": F.col("avg_glucose_level") > 140,
+        "overweight": F.col("bmi") > 25,
+        "married": F.col("ever_married") == "Yes",
+        "smoker": smokes == "smokes",
+    }
+
+    def counted(factor, exposed):
+        exposed = F.coalesce(exposed, F.lit(False))
+        other = ~exposed & smokes.eqNullSafe("never smoked") if factor == "smoker" else ~exposed
+        cells = {"a": exposed & is_case(), "b": exposed & ~is_case(), "c": other & is_case(), "d": other & ~is_case()}
+        return F.struct(F.lit(factor).alias("factor"), *[F.count_if(cell).cast("double").alias(name) for name, cell in cells.items()])
+
+    groups = complete.groupBy("gender", F.floor("age")).agg(F.array(*[counted(*e) for e in exposures.items()]).alias("factors"))
+    a, b, c, d = (F.col(name) for name in "abcd")
+    size = a + b + c + d
+    return groups.select(F.inline("factors")).groupBy("factor").agg(
+        F.sum(a + b).cast("long").alias("n_exposed"),
+        F.sum(c + d).cast("long").alias("n_unexposed"),
+        F.try_divide(F.sum(a) * F.sum(d), F.sum(b) * F.sum(c)).alias("crude_odds_ratio"),
+        F.try_divide(F.sum(F.try_divide(a * d, size)), F.sum(F.try_divide(b * c, size))).alias("adjusted_odds_ratio"),
+    )
+
+
+STROKE_RISK_FACTORS_SQL = f"""
+WITH {COMPLETE_CTE},
+f AS (SELECT unnest(['hypertension', 'heart_disease', 'high_glucose', 'overweight', 'married', 'smoker']) AS factor,
+             unnest([hypertension = 1, heart_disease = 1, avg_glucose_level > 140, bmi > 25, ever_married = 'Yes',
+                     CASE smoking_status WHEN 'smokes' THEN true WHEN 'never smoked' THEN false END]) AS exposed,
+             gender, trunc(age) AS years, stroke
+      FROM complete),
+g AS (SELECT factor, gender, years, count(*)::DOUBLE AS n,
+             (count(*) FILTER (WHERE exposed AND stroke = 1))::DOUBLE AS a, (count(*) FILTER (WHERE exposed AND stroke = 0))::DOUBLE AS b,
+             (count(*) FILTER (WHERE NOT exposed AND stroke = 1))::DOUBLE AS c, (count(*) FILTER (WHERE NOT exposed AND stroke = 0))::DOUBLE AS d
+      FROM f WHERE exposed IS NOT NULL GROUP BY ALL)
+SELECT factor, sum(a + b)::BIGINT AS n_exposed, sum(c + d)::BIGINT AS n_unexposed,
+       sum(a) * sum(d) / nullif(sum(b) * sum(c), 0) AS crude_odds_ratio,
+       sum(a * d / n) / nullif(sum(b * c / n), 0) AS adjusted_odds_ratio
+FROM g GROUP BY factor
+"""
+
+
 def minor_cases(complete: DataFrame) -> DataFrame:
     """Stroke cases younger than 18, all profile columns."""
     return complete.where(is_case() & (F.col("age") < 18))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cohortflow.functions.numeric import planar_distance
 from cohortflow.functions.text import clean_text, contains_term
 from cohortflow.operators.relational import attach_scalar
+from cohortflow.operators.stats import rank_bounds
 from cohortflow.operators.windows import between_extremes, latest_per_group, top_per_group
 from cohortflow.plans.sql_text import t
 from cohortflow.session import shared_dir
@@ -424,6 +425,43 @@ GROUP BY k.cohort, months_after
 """
 
 
+def segment_buyers(purchases: DataFrame, levels: int = 5) -> DataFrame:
+    """Per buyer, a score from 1 to ``levels`` for recency, frequency and value.
+
+    A score says how many ``levels``-ths of all buyers are strictly worse, so equal buyers score
+    equally. It takes only ``levels - 1`` bounds per measure, which ``rank_bounds`` finds without
+    sorting the buyers; they reach the buyers as one broadcast row.
+    """
+    shared_dir(purchases.sparkSession)
+    keys = ["name", "country", "account_created"]
+    sold = sales(purchases, [*keys, "transaction_ts", "price"], ["transaction_ts", "price", "account_created"])
+    day = F.unix_date(F.max("transaction_ts").cast("date")).cast("long")
+    buyers = sold.groupBy(*keys).agg(day.alias("recency"), F.count("*").alias("frequency"), F.sum("price").alias("value")).checkpoint()
+    measures = ["recency", "frequency", "value"]
+    scored = attach_scalar(buyers, rank_bounds(buyers, measures, levels)).crossJoin(
+        F.broadcast(buyers.agg(F.max("recency").alias("_latest")))
+    )
+
+    def score(measure):
+        passed = F.filter(f"{measure}_bounds", lambda bound: bound < F.col(measure))
+        return (F.size(passed) + 1).alias(f"{measure}_score")
+
+    days_since = (F.col("_latest") - F.col("recency")).cast("int")
+    return scored.select(*keys, days_since.alias("days_since"), F.col("frequency").alias("n"), F.col("value").alias("total"), *map(score, measures))
+
+
+SEGMENT_BUYERS_SQL = f"""
+WITH s AS (SELECT DISTINCT sale_id, {t('name')} AS name, {t('country')} AS country, account_created, transaction_ts, price FROM purchases
+           WHERE transaction_ts IS NOT NULL AND price IS NOT NULL AND account_created IS NOT NULL),
+b AS (SELECT name, country, account_created, max(transaction_ts)::DATE AS last, count(*) AS n, sum(price)::BIGINT AS total FROM s GROUP BY ALL)
+SELECT name, country, account_created, datediff('day', last, max(last) OVER ())::INT AS days_since, n, total,
+       (1 + 5 * (rank() OVER (ORDER BY last) - 1) // count(*) OVER ())::INT AS recency_score,
+       (1 + 5 * (rank() OVER (ORDER BY n) - 1) // count(*) OVER ())::INT AS frequency_score,
+       (1 + 5 * (rank() OVER (ORDER BY total) - 1) // count(*) OVER ())::INT AS value_score
+FROM b
+"""
+
+
 def priced_sales(purchases: DataFrame) -> DataFrame:
     """Sales with a price, beside the exact median price of their product (``usual_price``).
 

@@ -14,7 +14,7 @@ CASES = {
         "newest_account_by_country", "top_city_by_country", "repeat_buyers", "multi_country_buyers",
         "country_with_most_cities", "latest_login_by_country", "farthest_pair_by_country", "revenue_by_country_payment",
         "top_country_by_day", "mean_price_by_state_payment", "evening_revenue", "cheapest_payment_by_country",
-        "sales_by_hour", "revenue_by_country_search", "buyer_retention", "screen_sale_prices",
+        "sales_by_hour", "revenue_by_country_search", "buyer_retention", "screen_sale_prices", "segment_buyers",
     ],
     cards: [
         "prepare_card_customers", "top_card_by_gender", "top_income_by_education", "top_churn_age",
@@ -27,7 +27,7 @@ CASES = {
         "diabetic_women_outcomes", "stroke_rate_given", "case_modal_bmi", "stroke_rate_by_weight", "stroke_rate_by_gender",
         "minor_cases", "gender_work_crosstab", "gender_smoking_crosstab", "gender_heart_crosstab", "gender_stage_crosstab",
         "stroke_prevalence", "cases_by_work", "marriage_share_by_outcome", "cases_by_age", "case_smoking_share",
-        "overweight_smoker_share",
+        "overweight_smoker_share", "stroke_risk_factors",
     ],
     profiling: [
         "describe_patients", "describe_case_age_by_marriage", "null_profile", "distinct_values", "category_counts",

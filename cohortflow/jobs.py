@@ -643,6 +643,13 @@ def archive_patient_feed(spark, base_dir, out_dir=None):
     return FD.read_archive(spark, data)
 
 
+def merge_patient_feed(spark, base_dir, out_dir=None):
+    """Stream the feed into the table of current patients, one row per id, and return that table."""
+    data, ckpt = _stream_dirs(spark, base_dir, "patients")
+    _run(FD.start_merge(_feed_stream(spark, base_dir), data, ckpt))
+    return FD.read_patients(spark, data)
+
+
 def score_patient_feed(spark, base_dir, out_dir=None):
     """Stream the feed through the stored stroke forest into the prediction CSV and return it."""
     model = stroke_forest(spark, base_dir)

@@ -37,7 +37,7 @@ CASES = {
         "patient_outcome_components", "patient_graph_summary", "component_size_histogram",
         "hypertensive_cohort_top_in_degree", "patient_graph_triplets", "graph_vertex_lookup",
     ],
-    feed: ["archive_patient_feed", "feed_line_quality", "feed_arrivals_per_minute"],
+    feed: ["archive_patient_feed", "merge_patient_feed", "feed_line_quality", "feed_arrivals_per_minute"],
     feed_reports: ["feed_late_lines", "feed_resent_records"],
 }
 PARAMS = [(module, name) for module, names in CASES.items() for name in names]

@@ -48,6 +48,8 @@ def encode(c: Column | str, mapping: dict[str, int]) -> Column:
     return F.try_element_at(table, col).cast("int")
 
 
-def encode_columns(df, codebook: dict[str, dict[str, int]], suffix: str = ""):
-    """Replace (or, with a suffix, add) the coded version of every codebook column."""
-    return df.withColumns({f"{name}{suffix}": encode(name, mapping) for name, mapping in codebook.items() if name in df.columns})
+def decode(c: Column | str, mapping: dict[str, int]) -> Column:
+    """The category that ``c`` codes under ``mapping``; null for a code without one."""
+    col = F.col(c) if isinstance(c, str) else c
+    table = F.create_map(*[F.lit(x) for label, code in mapping.items() for x in (code, label)])
+    return F.try_element_at(table, col)

@@ -1,4 +1,4 @@
-"""Numeric helpers: repeatable randomness, truncation, distances and robust parsing."""
+"""Numeric helpers: repeatable randomness, distances and robust parsing."""
 
 from __future__ import annotations
 
@@ -21,11 +21,6 @@ def hash_uniform(seed: int, key: Column | str) -> Column:
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("double") / F.lit(4294967296.0)
 
 
-def truncate_long(c: Column | str) -> Column:
-    """Whole part of a number, toward zero, as a 64-bit integer."""
-    return _c(c).cast("long")
-
-
 def planar_distance(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """Euclidean distance in degrees, treating latitude and longitude as plane coordinates."""
     dlat = lat1 - lat2

@@ -21,6 +21,7 @@ from cohortflow.plans import cohorts as K
 from cohortflow.plans import feed_reports as FR
 from cohortflow.plans import models as M
 from cohortflow.plans import patient_graph as G
+from cohortflow.plans import patient_sources as PS
 from cohortflow.plans import patients as P
 from cohortflow.plans import profiling as R
 from cohortflow.plans import sales as S
@@ -650,6 +651,16 @@ def merge_patient_feed(spark, base_dir, out_dir=None):
     return FD.read_patients(spark, data)
 
 
+def combine_patient_sources(spark, base_dir, out_dir=None):
+    """Patients of all three sources with one set of labels; with ``out_dir`` also written there as
+    ``patients_combined.parquet``."""
+    halves = [read_table(spark, base_dir, name) for name in ("patient_demographics", "patient_health")]
+    combined = PS.combine_patient_sources(_patients(spark, base_dir), *halves, merge_patient_feed(spark, base_dir))
+    if out_dir:
+        combined.write.partitionBy("source").parquet(f"{out_dir}/patients_combined.parquet")
+    return combined
+
+
 def score_patient_feed(spark, base_dir, out_dir=None):
     """Stream the feed through the stored stroke forest into the prediction CSV and return it."""
     model = stroke_forest(spark, base_dir)

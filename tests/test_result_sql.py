@@ -3,7 +3,7 @@
 import pytest
 
 from cohortflow import jobs
-from cohortflow.plans import cards, cohorts, feed_reports, patient_graph, patients, profiling, sales
+from cohortflow.plans import cards, cohorts, feed_reports, patient_graph, patient_sources, patients, profiling, sales
 from cohortflow.streaming import feed
 
 from tests.conftest import canonical, data_dir, duck
@@ -38,6 +38,7 @@ CASES = {
         "hypertensive_cohort_top_in_degree", "patient_graph_triplets", "graph_vertex_lookup",
     ],
     feed: ["archive_patient_feed", "merge_patient_feed", "feed_line_quality", "feed_arrivals_per_minute"],
+    patient_sources: ["combine_patient_sources"],
     feed_reports: ["feed_late_lines", "feed_resent_records"],
 }
 PARAMS = [(module, name) for module, names in CASES.items() for name in names]

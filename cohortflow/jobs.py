@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from cohortflow.operators import graph as graph_ops
 from cohortflow.operators import ml as ml_ops
 from cohortflow.plans import cards as C
+from cohortflow.plans import case_control as CC
+from cohortflow.plans import churn as CH
 from cohortflow.plans import cohorts as K
 from cohortflow.plans import feed_reports as FR
 from cohortflow.plans import models as M
@@ -579,6 +581,30 @@ def train_stroke_tree(spark, base_dir, out_dir=None):
     return scored
 
 
+def predict_card_churn(spark, base_dir, out_dir=None):
+    """Probability of leaving for every card customer, from the stored churn forest, which is trained
+    on first use. Logs its ROC AUC and confusion matrix on the test part; with ``out_dir`` writes them."""
+    raw = read_table(spark, base_dir, "card_customers")
+    path = M.model_path(spark, base_dir, "card_churn", "card_customers", (CH, C))
+    scored = CH.churn_scores(M.stored_model(spark, path, lambda: CH.fit_churn(raw)), raw)
+    test = scored.where("part = 'test'")
+    confusion, ranks = ml_ops.confusion_matrix(test), ml_ops.ranking_metrics(test, "probability")
+    LOG.info("card churn on the test part: %s, %s", ranks.first().asDict(), [r.asDict() for r in confusion.collect()])
+    _write_report(confusion, out_dir, "card_churn_confusion")
+    _write_report(ranks, out_dir, "card_churn_auc")
+    return scored
+
+
+def match_stroke_controls(spark, base_dir, out_dir=None, ratio: int = 4):
+    """Up to ``ratio`` controls of the same gender and age for every stroke case. Logs how many cases
+    get fewer; with ``out_dir`` also writes that count."""
+    raw = _patients(spark, base_dir)
+    short = CC.short_cases(raw, ratio)
+    LOG.info("stroke cases with fewer than %d controls: %s", ratio, short.first().asDict())
+    _write_report(short, out_dir, "stroke_controls_short")
+    return CC.match_controls(raw, ratio)
+
+
 def tune_stroke_svm(spark, base_dir, out_dir=None):
     """3-fold cross-validation of the linear SVM over 12 candidates, ranked by ROC AUC."""
     model_profile = _model(spark, base_dir)
@@ -620,7 +646,7 @@ def _stream_dirs(spark: SparkSession, base_dir: str, name: str) -> tuple[str, st
     (and, for scoring jobs, the current model)."""
     source = table_path(base_dir, "patient_feed")
     version = code_fingerprint(FD)
-    if name in ("predictions", "batch_graph"):
+    if name in ("predictions", "batch_graph", "monitor"):
         version += ":" + M.model_path(spark, base_dir, "stroke_forest")
     root = workspace(spark, "streams", name, source, version)
     return f"{root}/data", f"{root}/checkpoint"
@@ -669,6 +695,14 @@ def score_patient_feed(spark, base_dir, out_dir=None):
     return FD.read_predictions(spark, data)
 
 
+def monitor_feed_predictions(spark, base_dir, out_dir=None):
+    """Per hour of the feed, how well the stored stroke forest predicts the outcomes that lines carry."""
+    model = stroke_forest(spark, base_dir)
+    data, ckpt = _stream_dirs(spark, base_dir, "monitor")
+    _run(FD.start_monitor(_feed_stream(spark, base_dir), model, data, ckpt))
+    return FD.hourly_quality(FD.read_monitor(spark, data))
+
+
 def feed_line_quality(spark, base_dir, out_dir=None):
     """Per feed: all lines, blank lines, lines with an unusable field, and valid lines, from the stream."""
     data, ckpt = _stream_dirs(spark, base_dir, "quality")

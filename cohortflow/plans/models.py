@@ -65,15 +65,16 @@ def tree_stages() -> list:
     return [ml.assemble_features(FEATURES), DecisionTreeClassifier(labelCol="label", weightCol="weight", cacheNodeIds=True, **TREE)]
 
 
-def model_path(spark: SparkSession, base_dir: str, name: str) -> str:
-    """Where the model trained by the current code from the patients now in ``base_dir`` is stored.
+def model_path(spark: SparkSession, base_dir: str, name: str, table: str = "stroke_patients", code: tuple = ()) -> str:
+    """Where the model trained by the current code from ``table`` as it now is in ``base_dir`` is stored.
 
-    The path changes when the patient table does, so a changed table gets a new model.
+    The path changes when the table does, so a changed table gets a new model. ``code`` names further
+    modules that the training depends on.
     """
     source = os.path.abspath(base_dir) if "://" not in base_dir else base_dir
-    code = code_fingerprint(sys.modules[__name__], patients, ml, relational, bands, codebooks, numeric)
-    data = data_version(spark, table_path(base_dir, "stroke_patients"))
-    return workspace(spark, "models", name, source, code, data) + "/model"
+    version = code_fingerprint(sys.modules[__name__], patients, ml, relational, bands, codebooks, numeric, *code)
+    data = data_version(spark, table_path(base_dir, table))
+    return workspace(spark, "models", name, source, version, data) + "/model"
 
 
 def save_model(model: PipelineModel, path: str) -> None:

@@ -488,8 +488,7 @@ def patient_graph_triplets(spark, base_dir, out_dir=None):
 
 def graph_vertex_lookup(spark, base_dir, out_dir=None, ids: tuple[int, ...] = (1, 3)):
     """Resolve vertex ids of the patient-to-outcome graph (default 1 and 3) to what they stand for."""
-    _, vertices, _ = _graph(spark, base_dir)
-    return G.vertex_lookup(vertices, list(ids))
+    return G.vertex_lookup(P.model_profile(_patients(spark, base_dir), bmi=False), list(ids))
 
 
 # ---------------------------------------------------------------- stroke classifiers

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import sys
+from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LinearSVC, RandomForestClassifier
@@ -254,14 +255,19 @@ def tuning_parallelism(spark: SparkSession, candidates: int) -> int:
     return max(1, min(candidates, spark.sparkContext.defaultParallelism))
 
 
-def tune_svm(model_profile: DataFrame, parallelism: int | None = None):
+def tune_svm(
+    model_profile: DataFrame,
+    parallelism: int | None = None,
+    max_iters: Sequence[int] = (5, 10, 12, 15, 17, 20),
+    reg_params: Sequence[float] = (0.1, 0.01),
+):
     """3-fold cross-validation of the linear SVM over max_iter x reg_param, by ROC AUC of the
     raw score. Returns (results DataFrame, refitted best model)."""
     train, _ = parts(model_profile)
     train = ml.balanced(ml.add_folds(train, 3, FOLD_SEED)).persist()
     stages = svm_stages()
     svc = stages[-1]
-    grid = ml.param_grid([(svc.maxIter, [5, 10, 12, 15, 17, 20]), (svc.regParam, [0.1, 0.01])])
+    grid = ml.param_grid([(svc.maxIter, list(max_iters)), (svc.regParam, list(reg_params))])
     parallelism = parallelism or tuning_parallelism(model_profile.sparkSession, len(grid))
     cv = ml.cross_validate(train, Pipeline(stages=stages), grid, 3, "rawPrediction", parallelism)
     rows = [(int(g[svc.maxIter]), float(g[svc.regParam]), float(m)) for g, m in zip(grid, cv.avgMetrics)]
@@ -271,14 +277,19 @@ def tune_svm(model_profile: DataFrame, parallelism: int | None = None):
     return ml.metrics_frame(model_profile.sparkSession, out, "max_iter int, reg_param double, mean_auc double, is_best boolean"), cv.bestModel
 
 
-def tune_forest(model_profile: DataFrame, parallelism: int | None = None):
+def tune_forest(
+    model_profile: DataFrame,
+    parallelism: int | None = None,
+    depths: Sequence[int] = (10, 20, 25, 30),
+    tree_counts: Sequence[int] = (50, 60, 70, 80),
+):
     """5-fold cross-validation of the forest over max_depth x num_trees, by ROC AUC of the
     probability of stroke. Returns (results DataFrame, refitted best model)."""
     train, _ = parts(model_profile)
     train = ml.balanced(ml.add_folds(train, 5, FOLD_SEED)).persist()
     stages = forest_stages()
     rf = stages[-1]
-    grid = ml.param_grid([(rf.maxDepth, [10, 20, 25, 30]), (rf.numTrees, [50, 60, 70, 80])])
+    grid = ml.param_grid([(rf.maxDepth, list(depths)), (rf.numTrees, list(tree_counts))])
     parallelism = parallelism or tuning_parallelism(model_profile.sparkSession, len(grid))
     cv = ml.cross_validate(train, Pipeline(stages=stages), grid, 5, "probability", parallelism)
     rows = [(int(g[rf.maxDepth]), int(g[rf.numTrees]), float(m)) for g, m in zip(grid, cv.avgMetrics)]
@@ -288,7 +299,7 @@ def tune_forest(model_profile: DataFrame, parallelism: int | None = None):
     return ml.metrics_frame(model_profile.sparkSession, out, "max_depth int, num_trees int, mean_auc double, is_best boolean"), cv.bestModel
 
 
-def staged_margins(model, df: DataFrame, stages: list[int]) -> DataFrame:
+def staged_margins(model, df: DataFrame, stages: Sequence[int]) -> DataFrame:
     """``df`` with ``margin_<k>`` for each k in ``stages``: the raw score of the ensemble made of
     the first k trees of a fitted gradient-boosted model.
 
@@ -310,7 +321,13 @@ def staged_margins(model, df: DataFrame, stages: list[int]) -> DataFrame:
     return out.withColumns(margins).drop(*[f"_tree_{i}" for i in range(max(stages))])
 
 
-def tune_boosted(model_profile: DataFrame, parallelism: int | None = None):
+def tune_boosted(
+    model_profile: DataFrame,
+    parallelism: int | None = None,
+    depths: Sequence[int] = (2, 5, 10),
+    bins: Sequence[int] = (10, 20, 40),
+    iterations: Sequence[int] = (5, 10, 20),
+):
     """Hold-out tuning of boosted trees over two formulas x depth x bins x iterations.
 
     Inside the train part, 75% fits and 25% validates (an id-based split); candidates are
@@ -324,12 +341,11 @@ def tune_boosted(model_profile: DataFrame, parallelism: int | None = None):
     inner = split_parts(train, VALIDATION_SEED, 0.75)
     fit_part = inner.where(F.col("part") == "train").drop("part")
     valid_part = inner.where(F.col("part") == "test").drop("part")
-    iterations = [5, 10, 20]
     results = []
     for name, formula in (("main", MAIN_FORMULA), ("interaction", INTERACTION_FORMULA)):
         fit_f = ml.balanced(formula_frame(fit_part, formula)).persist()
         valid_f = formula_frame(valid_part, formula, fitted_on=fit_part).persist()
-        candidates = ml.grid_product(max_depth=[2, 5, 10], max_bins=[10, 20, 40])
+        candidates = ml.grid_product(max_depth=depths, max_bins=bins)
 
         def run(c, tr, va):
             model = fit_boosted(tr, max(iterations), c["max_depth"], c["max_bins"])

@@ -86,9 +86,20 @@ def triplets(edges: DataFrame, comps: DataFrame) -> DataFrame:
     return edges.join(src, "src").join(F.broadcast(dst), "dst").select("src", "src_component", "weight", "dst", "dst_component")
 
 
-def vertex_lookup(vertices: DataFrame, ids: list[int]) -> DataFrame:
-    """The vertices among ``ids`` (repeats count once), with what they stand for."""
-    return vertices.where(F.col("vertex_id").isin([int(i) for i in set(ids)])).select("vertex_id", "kind", "entity_key")
+def vertex_lookup(records: DataFrame, ids: list[int], outcome_col: str = "stroke") -> DataFrame:
+    """The vertices among ``ids`` (repeats count once), with what they stand for.
+
+    Ids name the patients and outcomes that can match, so one filtered pass over the records finds them.
+    """
+    wanted = sorted({int(i) for i in ids})
+    keys = [[i // 2 for i in wanted if i % 2 == odd] for odd in (0, 1)]
+    patient = F.struct(patient_vertex().alias("vertex_id"), F.lit("patient").alias("kind"), F.col("id").cast("long").alias("entity_key"))
+    outcome = F.struct(
+        outcome_vertex(outcome_col).alias("vertex_id"), F.lit("outcome").alias("kind"), F.col(outcome_col).cast("long").alias("entity_key")
+    )
+    linked = F.when(F.col("smoking_status") != F.lit(UNKNOWN_SMOKING), outcome)
+    near = records.where(F.col("id").isin(keys[0]) | F.col(outcome_col).isin(keys[1]))
+    return near.select(F.inline(F.array(patient, linked))).where(F.col("vertex_id").isin(wanted)).distinct()
 
 
 _GRAPH_CTE = """

@@ -160,3 +160,45 @@ def test_approximate_quartiles_are_within_one_percent_in_rank(spark):
             lo, hi = bisect.bisect_left(values, q), bisect.bisect_right(values, q)
             assert q in values
             assert lo - 0.01 * n <= p * n <= hi + 0.01 * n
+
+
+def test_hub_vertex_is_split_among_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from cohortflow.operators import graph
+    from cohortflow.session import shared_dir
+
+    shared_dir(spark)
+    low = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        # Partitions are split by the tasks that wrote them, so this small input must keep several.
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(k, None) for k in low}
+    try:
+        for k, v in low.items():
+            spark.conf.set(k, v)
+        links = spark.range(1, 60001).select(F.col("id").alias("a"), F.lit(0).cast("long").alias("b")).repartition(8).checkpoint()
+        stars = graph._large_star(links)
+        assert len(stars.collect()) == 60000
+        assert "skew=true" in stars._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_vertex_lookup_reads_the_patients_once(spark):
+    from cohortflow import jobs
+
+    from tests.conftest import data_dir
+
+    base = data_dir("sf0.01")
+    _, vertices, _ = jobs._graph(spark, base)
+    patient = vertices.where("kind = 'patient'").first()
+    found = jobs.graph_vertex_lookup(spark, base, ids=(1, 3, 3, 5, patient["vertex_id"]))
+    assert sorted(found.collect()) == sorted(vertices.where(vertices["vertex_id"].isin(1, 3, 5, patient["vertex_id"])).collect())
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 1

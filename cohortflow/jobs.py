@@ -581,8 +581,10 @@ def train_stroke_tree(spark, base_dir, out_dir=None):
 
 
 def predict_card_churn(spark, base_dir, out_dir=None):
-    """Probability of leaving for every card customer, from the stored churn forest, which is trained
-    on first use. Logs its ROC AUC and confusion matrix on the test part; with ``out_dir`` writes them."""
+    """Probability of leaving for every card customer, from the stored churn forest.
+
+    The forest is trained on first use. Its ROC AUC and confusion matrix on the test part are logged, and
+    with ``out_dir`` written."""
     raw = read_table(spark, base_dir, "card_customers")
     path = M.model_path(spark, base_dir, "card_churn", "card_customers", (CH, C))
     scored = CH.churn_scores(M.stored_model(spark, path, lambda: CH.fit_churn(raw)), raw)
@@ -595,8 +597,9 @@ def predict_card_churn(spark, base_dir, out_dir=None):
 
 
 def match_stroke_controls(spark, base_dir, out_dir=None, ratio: int = 4):
-    """Up to ``ratio`` controls of the same gender and age for every stroke case. Logs how many cases
-    get fewer; with ``out_dir`` also writes that count."""
+    """Up to ``ratio`` controls of the same gender and age for every stroke case.
+
+    How many cases get fewer is logged, and with ``out_dir`` written."""
     raw = _patients(spark, base_dir)
     short = CC.short_cases(raw, ratio)
     LOG.info("stroke cases with fewer than %d controls: %s", ratio, short.first().asDict())

@@ -75,13 +75,17 @@ class ForcedBoundaryEncoder:
         return np.array(ids, dtype="<u4").tobytes()
 
     def _learn(self, chunks: list[str]) -> None:
-        """Encode chunks of text that hold no space."""
-        normal = self._rules.normalizer.normalize_str(" ".join(chunks)).split(" ")
-        if len(normal) != len(chunks):  # some hold other white space
-            normal = map(self._rules.normalizer.normalize_str, chunks)
+        """Encode chunks of text that hold no space.
+
+        They are normalised as one text to save calls. The normalizer turns other white space into
+        spaces too, which would shift the parts, so chunks that hold any are normalised one by one.
+        """
+        normalise = self._rules.normalizer.normalize_str
+        solid = [chunk for chunk in chunks if chunk.split() == [chunk]]
+        normal = dict(zip(solid, normalise(" ".join(solid)).split(), strict=True))
         words = self._words
-        for chunk, text in zip(chunks, normal):
-            found = self._pattern.findall(text)
+        for chunk in chunks:
+            found = self._pattern.findall(normal[chunk] if chunk in normal else normalise(chunk))
             for word in found:
                 if word not in words:
                     words[word] = self._encode_word(word)

@@ -1,18 +1,21 @@
 """Quality rules: how far a document's characters and common words stray from its language.
 
-Each language's reference is measured over all its documents: the mix of character classes, and the
-share of each common word. A document is compared with both by Jensen-Shannon distance. Prose stays
+Each language's reference is measured over all its texts, each counted once however many copies it
+has: the mix of character classes, and the share of each common word. So a page copied a thousand
+times can't become the measure of its language. A document is compared with both by Jensen-Shannon distance. Prose stays
 near its reference; tables, shouting, markup and word salad don't. Short documents say too little
 and are exempt. Plain rules on length and on repeated passages apply besides.
 
-A word is common if it makes up at least one in 200 of a language's words. Candidates are found from
-counts that each task cuts off at a tenth of that, which can hide no common word, and are then
-counted exactly; so the references don't depend on how the table is stored, and at most a few
-hundred words a language ever reach Spark's driver.
+A word is common if it makes up at least one in 200 of the words of a language's distinct texts.
+Copies only add to a word's count, so candidates are the words that reach this number in all texts,
+copies included. They are found from counts that each task cuts off at a tenth of it, which can hide
+no common word, and are then counted exactly, per distinct text; so the references don't depend on
+how the table is stored, and only candidates ever reach Spark's driver.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -65,36 +68,65 @@ def _character_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.stack([_per_row(classes == c, offsets) for c in range(CHARACTER_CLASSES)], axis=1)
 
 
-def _by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+def _digests(texts: pa.Array) -> pa.Array:
+    return pa.array([hashlib.blake2b((t or "").encode(), digest_size=16).digest() for t in texts.to_pylist()], pa.binary())
+
+
+def _sizes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         data, offsets = text_bytes(batch.column("text"))
-        words, characters = find_words(data, offsets, lower=False), _character_counts(data, offsets)
-        languages = np.array(batch.column("lang").to_pylist(), dtype=object)
-        for code in np.unique(languages):
-            rows = languages == code
-            yield code, words.hashes[rows[words.rows]], characters[rows].sum(axis=0)
+        begins = ~BLANK[data]
+        after = np.concatenate(([True], BLANK[data[:-1]])) if len(data) else begins
+        after[offsets[:-1][offsets[:-1] < len(data)]] = True
+        n = pa.array(_per_row(begins & after, offsets), pa.int64())
+        yield pa.record_batch([batch.column("lang"), _digests(batch.column("text")), n], names=["lang", "digest", "n"])
 
 
-def _frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for code, hashes, _ in _by_language(batches):
-        words, counts = np.unique(hashes, return_counts=True)
-        often = counts >= COMMON_SHARE / 10 * len(hashes)
-        yield _counted(code, np.append(words[often].view(np.int64), 0), np.append(counts[often], len(hashes)), [*["word"] * often.sum(), "all"])
+def _frequent(least: dict[str, float]) -> Callable:
+    """Counts of the words that make up at least a share ``least`` of a language's words in a run of rows."""
 
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            words = find_words(*text_bytes(batch.column("text")), lower=False)
+            languages = np.array(batch.column("lang").to_pylist(), dtype=object)
+            for code in np.unique(languages):
+                hashes = words.hashes[(languages == code)[words.rows]]
+                keys, counts = np.unique(hashes, return_counts=True)
+                often = counts >= least[code] * len(hashes)
+                yield pa.record_batch(
+                    {"lang": pa.array([code] * often.sum(), pa.string()), "key": pa.array(keys[often].view(np.int64)), "n": pa.array(counts[often], pa.int64())}
+                )
 
-def _counted(code: str, keys: np.ndarray, counts: np.ndarray, kind: list[str]) -> pa.RecordBatch:
-    return pa.record_batch(
-        {"lang": pa.array([code] * len(keys)), "kind": pa.array(kind, pa.string()), "key": pa.array(keys, pa.int64()), "n": pa.array(counts, pa.int64())}
-    )
+    return count
 
 
-def _exact_counts(candidates: dict[str, np.ndarray]) -> Callable:
+def _text_counts(candidates: dict[str, np.ndarray]) -> Callable:
+    """Per text, the counts of its candidates by their places, then of all its words and of its character classes."""
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for code, hashes, characters in _by_language(batches):
-            words = candidates.get(code, np.zeros(0, dtype=np.uint64))
-            n = np.bincount(_word_bins(hashes, words), minlength=len(words) + 1)
-            keys = np.concatenate((words.view(np.int64), [0], np.arange(CHARACTER_CLASSES)))
-            yield _counted(code, keys, np.concatenate((n, characters)), [*["word"] * len(words), "rest", *["character"] * CHARACTER_CLASSES])
+        for batch in text_slices(batches):
+            data, offsets = text_bytes(batch.column("text"))
+            words, characters = find_words(data, offsets, lower=False), _character_counts(data, offsets)
+            totals = np.column_stack((words.counts, characters))
+            languages, digests = np.array(batch.column("lang").to_pylist(), dtype=object), _digests(batch.column("text"))
+            for code in np.unique(languages):
+                known, rows = candidates.get(code, np.zeros(0, dtype=np.uint64)), np.flatnonzero(languages == code)
+                mine = (languages == code)[words.rows]
+                bins, width = _word_bins(words.hashes[mine], known), len(known) + totals.shape[1]
+                at = np.searchsorted(rows, words.rows[mine]) * width + bins
+                at, n = np.unique(at[bins < len(known)], return_counts=True)
+                fixed = np.arange(len(rows))[:, None] * width + np.arange(len(known), width)
+                at, n = np.concatenate((at, fixed.ravel())), np.concatenate((n, totals[rows].ravel()))
+                order = np.argsort(at)
+                begin = pa.array(np.searchsorted(at[order], np.arange(len(rows) + 1) * width), pa.int32())
+                yield pa.record_batch(
+                    {
+                        "lang": pa.array([code] * len(rows), pa.string()),
+                        "digest": digests.take(pa.array(rows)),
+                        "places": pa.ListArray.from_arrays(begin, pa.array(at[order] % width, pa.int32())),
+                        "counts": pa.ListArray.from_arrays(begin, pa.array(n[order], pa.int64())),
+                    }
+                )
 
     return count
 
@@ -107,28 +139,33 @@ def _word_bins(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.where(words[place] == hashes, place, len(words))
 
 
+def _candidates(docs: DataFrame) -> dict[str, np.ndarray]:
+    """Per language, hashes in order of all words that may be common in its distinct texts."""
+    sizes = docs.mapInArrow(_sizes, "lang string, digest binary, n long").groupBy("lang", "digest")
+    sizes = sizes.agg(F.max("n").alias("once"), F.sum("n").alias("all")).groupBy("lang").agg(F.sum("once").alias("once"), F.sum("all").alias("all"))
+    sizes = sizes.toPandas().set_index("lang")
+    least = (COMMON_SHARE / 10 * sizes["once"] / sizes["all"].clip(lower=1)).to_dict()
+    needed = [(code, float(COMMON_SHARE * 0.9 * n)) for code, n in sizes["once"].items()]
+    needed = docs.sparkSession.createDataFrame(needed, "lang string, needed double")
+    counts = docs.mapInArrow(_frequent(least), "lang string, key long, n long").groupBy("lang", "key").agg(F.sum("n").alias("n"))
+    rows = counts.join(F.broadcast(needed), "lang").where("n >= needed").select("lang", "key").toPandas()
+    return {code: np.sort(keys.to_numpy(dtype=np.int64).view(np.uint64)) for code, keys in rows.groupby("lang")["key"]}
+
+
 def language_references(docs: DataFrame) -> dict[str, Reference]:
-    """References of all languages of ``docs(text, lang)``, measured over every document."""
-    schema = "lang string, kind string, key long, n long"
-    counts = docs.mapInArrow(_frequent, schema).groupBy("lang", "kind", "key").agg(F.sum("n").alias("n"))
-    totals = F.max(F.when(F.col("kind") == "all", F.col("n")))
-    totals = counts.groupBy("lang").agg(totals.alias("total"))
-    often = counts.where("kind = 'word'").join(totals, "lang").where(F.col("n") >= F.col("total") * COMMON_SHARE * 0.9)
-    candidates = {}
-    for code, rows in often.select("lang", "key").toPandas().groupby("lang"):
-        candidates[code] = np.sort(rows["key"].to_numpy(dtype=np.int64).view(np.uint64))
-    exact = docs.mapInArrow(_exact_counts(candidates), schema).groupBy("lang", "kind", "key").agg(F.sum("n").alias("n")).toPandas()
+    """References of all languages of ``docs(text, lang)``, measured over every distinct text."""
+    candidates = _candidates(docs)
+    texts = docs.mapInArrow(_text_counts(candidates), "lang string, digest binary, places array<int>, counts array<long>")
+    texts = texts.groupBy("lang", "digest").agg(F.first(F.arrays_zip("places", "counts")).alias("counted"))
+    exact = texts.select("lang", F.inline("counted")).groupBy("lang", "places").agg(F.sum("counts").alias("n")).toPandas()
     references = {}
     for code, rows in exact.groupby("lang"):
-        characters = rows[rows["kind"] == "character"].sort_values("key")["n"].to_numpy()
-        words = rows[rows["kind"] == "word"]
-        rest = int(rows.loc[rows["kind"] == "rest", "n"].sum())
-        total = rest + int(words["n"].sum())
-        common = words[words["n"] >= COMMON_SHARE * total]
-        keys = common["key"].to_numpy(dtype=np.int64).view(np.uint64)
-        order = np.argsort(keys)
-        shares = np.append(common["n"].to_numpy()[order], total - int(common["n"].sum()))
-        references[code] = Reference(characters, keys[order], shares)
+        known = candidates.get(code, np.zeros(0, dtype=np.uint64))
+        n = np.zeros(len(known) + 1 + CHARACTER_CLASSES, dtype=np.int64)
+        n[rows["places"].to_numpy()] = rows["n"].to_numpy()
+        words, total, characters = n[: len(known)], n[len(known)], n[len(known) + 1 :]
+        common = words >= COMMON_SHARE * total
+        references[code] = Reference(characters, known[common], np.append(words[common], total - words[common].sum()))
     return references
 
 

@@ -131,6 +131,17 @@ def test_passages_with_small_edits_and_empty_table(spark):
     assert repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_every_copy_of_a_passage_in_a_document_is_listed(spark):
+    rng = random.Random(17)
+    notice = prose(rng, 60)
+    later = " ".join(f"{prose(rng, 70)} {notice}" for _ in range(3))
+    rows = {r.doc_id: r for r in repeated_passages(corpus(spark, [f"{prose(rng, 40)} {notice}", later])).collect()}
+    assert rows[1].removed == []
+    for begin in (70, 200, 330):
+        inside = [s for s in rows[2].removed if begin <= s.start and s.end <= begin + 60]
+        assert sum(s.end - s.start for s in inside) >= 20
+
+
 def test_digest_is_sha256(spark):
     row = corpus(spark, ["é"]).select(F.lower(F.hex(sha256(F.col("text")))).alias("d")).first()
     assert row.d == hashlib.sha256("é".encode()).hexdigest()

@@ -611,8 +611,9 @@ def tune_stroke_svm(spark, base_dir, out_dir=None):
     """3-fold cross-validation of the linear SVM over 12 candidates, ranked by ROC AUC."""
     model_profile = _model(spark, base_dir)
     results, best = M.tune_svm(model_profile)
-    if out_dir:
-        _write_report(M.test_report(M.svm_test_scores(best, model_profile), "raw_score"), out_dir, "tuned_svm_report")
+    report = M.test_report(M.svm_test_scores(best, model_profile), "raw_score")
+    LOG.info("tuned svm on the test part: %s", report.first().asDict())
+    _write_report(report, out_dir, "tuned_svm_report")
     return results
 
 
@@ -620,9 +621,10 @@ def tune_stroke_forest(spark, base_dir, out_dir=None):
     """5-fold cross-validation of the forest over depth and tree count, ranked by ROC AUC."""
     model_profile = _model(spark, base_dir)
     results, best = M.tune_forest(model_profile)
-    if out_dir:
-        _write_report(M.test_report(M.forest_test_scores(best, model_profile), "probability"), out_dir, "tuned_forest_report")
-        _write_report(results.where("is_best"), out_dir, "tuned_forest_winner")
+    report = M.test_report(M.forest_test_scores(best, model_profile), "probability")
+    LOG.info("tuned forest on the test part: %s", report.first().asDict())
+    _write_report(report, out_dir, "tuned_forest_report")
+    _write_report(results.where("is_best"), out_dir, "tuned_forest_winner")
     return results
 
 

@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.functions.numeric import hash_uniform
+from cohortflow.session import shared_dir
 
-# Partitions of a training set; raise it so that one holds a few hundred MB at most.
-TRAIN_PARTITIONS = 16
+#: Rows per partition of a training set. Fewer make a fit's many short stages slow, more make few tasks.
+TRAIN_ROWS = 10_000
 
 
 def assemble_features(cols: list[str], output: str = "features", handle_invalid: str = "keep") -> VectorAssembler:
@@ -69,18 +70,22 @@ def add_folds(df: DataFrame, k: int, seed: int, key: str = "id", output: str = "
     return df.withColumn(output, F.least(F.floor(hash_uniform(seed, key) * F.lit(k)).cast("int"), F.lit(k - 1)))
 
 
-def balanced(df: DataFrame, partitions: int = TRAIN_PARTITIONS, key: str = "id") -> DataFrame:
-    """``df`` dealt to ``partitions`` partitions by ``key`` and sorted by it within each.
+def balanced(df: DataFrame, key: str = "id") -> DataFrame:
+    """``df`` dealt by ``key`` to partitions of about ``TRAIN_ROWS`` rows and sorted by it within each.
 
     Tree learners draw their samples partition by partition. With the same rows in the same places
-    they fit the same model, however the input was stored and however many cores there are.
+    they fit the same model, however the input was stored and however many cores there are. The result
+    is checkpointed: a fit runs hundreds of short stages, and each of their tasks would otherwise carry
+    and unpack the whole plan that prepared the rows.
     """
-    return df.repartition(partitions, key).sortWithinPartitions(key)
+    shared_dir(df.sparkSession)
+    rows = df.checkpoint()
+    return rows.repartition(rows.count() // TRAIN_ROWS + 1, key).sortWithinPartitions(key).checkpoint()
 
 
-def fit_pipeline(df: DataFrame, stages: list, partitions: int = TRAIN_PARTITIONS) -> PipelineModel:
+def fit_pipeline(df: DataFrame, stages: list) -> PipelineModel:
     """Fit the stages on ``df``, evenly dealt out and cached for the fit's many passes."""
-    train = balanced(df, partitions).persist()
+    train = balanced(df).persist()
     try:
         return Pipeline(stages=stages).fit(train)
     finally:

@@ -284,19 +284,59 @@ def tune_forest(
     tree_counts: Sequence[int] = (50, 60, 70, 80),
 ):
     """5-fold cross-validation of the forest over max_depth x num_trees, by ROC AUC of the
-    probability of stroke. Returns (results DataFrame, refitted best model)."""
+    probability of stroke. Each depth is fitted once per fold with the largest number of trees.
+    Returns (results DataFrame, refitted best model)."""
+    spark = model_profile.sparkSession
     train, _ = parts(model_profile)
     train = ml.balanced(ml.add_folds(train, 5, FOLD_SEED)).persist()
-    stages = forest_stages()
-    rf = stages[-1]
-    grid = ml.param_grid([(rf.maxDepth, list(depths)), (rf.numTrees, list(tree_counts))])
-    parallelism = parallelism or tuning_parallelism(model_profile.sparkSession, len(grid))
-    cv = ml.cross_validate(train, Pipeline(stages=stages), grid, 5, "probability", parallelism)
-    rows = [(int(g[rf.maxDepth]), int(g[rf.numTrees]), float(m)) for g, m in zip(grid, cv.avgMetrics)]
+    fits = ml.grid_product(max_depth=depths, fold=range(5))
+
+    def run(c, rows, _):
+        forest = Pipeline(stages=forest_stages(max(tree_counts), c["max_depth"])).fit(rows.where(F.col("fold") != c["fold"]))
+        staged = staged_shares(forest, rows.where(F.col("fold") == c["fold"]), tree_counts).persist()
+        try:
+            return [ml.area_under(staged, f"share_{k}") for k in tree_counts]
+        finally:
+            staged.unpersist()
+
+    aucs = ml.holdout_tune(train, train, fits, run, parallelism or tuning_parallelism(spark, len(fits)))
+    rows = []
+    for depth in depths:
+        folds = [auc for c, auc in zip(fits, aucs) if c["max_depth"] == depth]
+        for count, per_fold in zip(tree_counts, zip(*folds)):
+            known = [auc for auc in per_fold if auc is not None]
+            rows.append((depth, count, sum(known) / len(known) if known else None))
     flags = _best_flags(rows, 2, lambda r: (r[0], r[1]))
-    out = [(*r, f) for r, f in zip(rows, flags)]
+    depth, count, _ = next(r for r, f in zip(rows, flags) if f)
+    best = Pipeline(stages=forest_stages(count, depth)).fit(train)
     train.unpersist()
-    return ml.metrics_frame(model_profile.sparkSession, out, "max_depth int, num_trees int, mean_auc double, is_best boolean"), cv.bestModel
+    out = [(*r, f) for r, f in zip(rows, flags)]
+    return ml.metrics_frame(spark, out, "max_depth int, num_trees int, mean_auc double, is_best boolean"), best
+
+
+def staged_shares(model: PipelineModel, df: DataFrame, counts: Sequence[int]) -> DataFrame:
+    """``label`` and ``share_<k>`` for each k in ``counts``: the probability of stroke by the first k trees.
+
+    The trees of a forest are grown independently, so the first k trees of a larger forest are a
+    forest of k trees, and one fit scores every tree count of a grid. The whole forest is applied at
+    once, and only the votes of trees beyond the smallest k are looked up one by one and taken off.
+    """
+    *prepare, forest = model.stages
+    for stage in prepare:
+        df = stage.transform(df)
+    features, least = forest.getFeaturesCol(), min(counts)
+    out = forest.copy().setProbabilityCol("").setPredictionCol("").transform(df.select("label", features))
+    votes = []
+    for i, tree in enumerate(forest.trees[least:]):
+        tree = tree.copy().setFeaturesCol(features).setRawPredictionCol("").setPredictionCol("")
+        out = tree.setProbabilityCol(f"_tree_{i}").transform(out)
+        votes.append(ml.class_one(f"_tree_{i}"))
+    out = out.select("label", ml.class_one("rawPrediction").alias("_all"), F.array(F.lit(0.0), *votes).alias("_votes"))
+    shares = []
+    for k in counts:
+        beyond = F.aggregate(F.slice("_votes", k - least + 2, len(votes) + 1), F.lit(0.0), lambda a, b: a + b)
+        shares.append(F.round((F.col("_all") - beyond) / k, 12).alias(f"share_{k}"))
+    return out.select("label", *shares)
 
 
 def staged_margins(model, df: DataFrame, stages: Sequence[int]) -> DataFrame:

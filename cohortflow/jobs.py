@@ -10,12 +10,14 @@ classifiers) and returns the same result.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.operators import graph as graph_ops
 from cohortflow.operators import ml as ml_ops
+from cohortflow.plans import buyer_span as BS
 from cohortflow.plans import cards as C
 from cohortflow.plans import case_control as CC
 from cohortflow.plans import churn as CH
@@ -28,10 +30,12 @@ from cohortflow.plans import patients as P
 from cohortflow.plans import profiling as R
 from cohortflow.plans import sales as S
 from cohortflow.plans import sales_export as SX
+from cohortflow.plans import sales_summaries as SS
 from cohortflow.session import code_fingerprint, path_exists, workspace
 from cohortflow.sources.files import write_csv, write_json, write_keyed_text
 from cohortflow.sources.tables import read_table, table_path
 from cohortflow.streaming import feed as FD
+from cohortflow.streaming import feed_history as FH
 
 LOG = logging.getLogger(__name__)
 
@@ -146,6 +150,43 @@ def farthest_pair_by_country(spark, base_dir, out_dir=None):
     return _keyed(df, out_dir, "farthest_pair_by_country", ["country"])
 
 
+def widest_span_by_country(spark, base_dir, out_dir=None):
+    df = BS.widest_span_by_country(_purchases(spark, base_dir))
+    return _keyed(df, out_dir, "widest_span_by_country", ["country"])
+
+
+def revenue_cube(spark, base_dir, out_dir=None):
+    """Revenue at all 16 levels of country, product, payment type and month; with ``out_dir`` also
+    written there as ``revenue_cube.parquet``, a folder per level."""
+    cube = SS.revenue_cube(_purchases(spark, base_dir))
+    if out_dir:
+        cube.write.partitionBy("level").parquet(f"{out_dir}/revenue_cube.parquet")
+    return cube
+
+
+def active_buyers_by_day(spark, base_dir, out_dir=None, days: int = 30):
+    """Active buyers per day and over the last ``days`` days, from one stored sketch per day.
+
+    The sketches are written to ``daily_buyers.parquet`` in ``out_dir``, else to a new folder in the
+    shared one; ``sales_summaries.count_buyers`` answers for any range of days from them."""
+    folder = f"{out_dir or workspace(spark, 'daily_buyers', base_dir, uuid.uuid4().hex)}/daily_buyers.parquet"
+    SS.daily_buyers(_purchases(spark, base_dir)).write.parquet(folder)
+    return SS.active_buyers_by_day(spark.read.parquet(folder), days)
+
+
+def combine_sales_sources(spark, base_dir, out_dir=None):
+    """Sales of the purchase table and of the text export in one table; with ``out_dir`` also written
+    there as ``sales_combined.parquet``. What each source lost is logged, and with ``out_dir`` written."""
+    purchases, export = _purchases(spark, base_dir), read_table(spark, base_dir, "sales_export")
+    combined = SS.combine_sales_sources(purchases, export)
+    losses = SS.source_losses(purchases, export, combined)
+    LOG.info("rows set aside or repeated: %s", [r.asDict() for r in losses.collect()])
+    _write_report(losses, out_dir, "sales_combined_losses")
+    if out_dir:
+        combined.write.partitionBy("source").parquet(f"{out_dir}/sales_combined.parquet")
+    return combined
+
+
 def revenue_by_country_payment(spark, base_dir, out_dir=None):
     df = S.revenue_by_country_payment(_purchases(spark, base_dir))
     return _keyed(df, out_dir, "revenue_by_country_payment", ["country", "payment_type"])
@@ -220,6 +261,12 @@ def top_churn_age_by_tenure(spark, base_dir, out_dir=None):
     return _keyed(C.top_churn_age_by_tenure(_cards(spark, base_dir)), out_dir, "top_churn_age_by_tenure", ["attrition_flag"])
 
 
+def card_tenure_survival(spark, base_dir, out_dir=None):
+    """Share of customers of each card category who stay longer than each month."""
+    df = C.tenure_survival(_cards(spark, base_dir))
+    return _keyed(df, out_dir, "card_tenure_survival", ["card_category", "month"])
+
+
 def top_profile_by_attrition(spark, base_dir, out_dir=None):
     return _keyed(C.top_profile_by_attrition(_cards(spark, base_dir)), out_dir, "top_profile_by_attrition", ["attrition_flag"])
 
@@ -649,7 +696,7 @@ def _stream_dirs(spark: SparkSession, base_dir: str, name: str) -> tuple[str, st
     """Output and checkpoint folders of one stream job over one feed, for the current code
     (and, for scoring jobs, the current model)."""
     source = table_path(base_dir, "patient_feed")
-    version = code_fingerprint(FD)
+    version = code_fingerprint(FD, FH)
     if name in ("predictions", "batch_graph", "monitor"):
         version += ":" + M.model_path(spark, base_dir, "stroke_forest")
     root = workspace(spark, "streams", name, source, version)
@@ -742,6 +789,27 @@ def feed_predicted_graph_summary(spark, base_dir, out_dir=None):
     return graph_ops.graph_totals(vertices, edges, comps)
 
 
+def feed_outages(spark, base_dir, out_dir=None):
+    """Times in which a feed was silent for over a second, with the lines before and after."""
+    data, ckpt = _stream_dirs(spark, base_dir, "spells")
+    _run(FH.start_spells(_feed_stream(spark, base_dir), data, ckpt))
+    return FH.outages(FH.read_stored(spark, data))
+
+
+def pair_resent_records(spark, base_dir, out_dir=None):
+    """Equal records of both feeds within ten minutes, and how far one feed lagged."""
+    data, ckpt = _stream_dirs(spark, base_dir, "pairs")
+    _run(FH.start_pairs(_feed_stream(spark, base_dir), data, ckpt))
+    return FH.read_stored(spark, data)
+
+
+def feed_record_changes(spark, base_dir, out_dir=None):
+    """What each feed line changed in its patient's record."""
+    data, ckpt = _stream_dirs(spark, base_dir, "history")
+    _run(FH.start_history(_feed_stream(spark, base_dir), data, ckpt))
+    return FH.record_changes(FH.read_stored(spark, data))
+
+
 def feed_late_lines(spark, base_dir, out_dir=None):
     """Per feed, lines stamped earlier than a line read before them, and by how much."""
     return FR.late_lines(read_table(spark, base_dir, "patient_feed"))

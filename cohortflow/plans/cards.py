@@ -8,7 +8,7 @@ as the original reports print them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.codebooks import CARDS, encode
@@ -202,3 +202,32 @@ b AS (SELECT (floor(trunc(avg_utilization_ratio * 100.0) / 10) * 10)::INT AS lo,
       WHERE avg_utilization_ratio IS NOT NULL AND customer_age IS NOT NULL)
 SELECT lo, lo + 10 AS hi, (sum(customer_age) // count(*))::BIGINT AS mean_age FROM b GROUP BY lo
 """
+
+
+def tenure_survival(raw: DataFrame) -> DataFrame:
+    """Share of customers per card category who stay longer than each month, by Kaplan and Meier.
+
+    Customers who are still with the bank count as at risk up to their present month and not after
+    it, so they neither pass for leavers nor for customers who stay for ever. Customers without a
+    known tenure are left out. The windows run over one row per category and month.
+    """
+    known = clean_cards(raw, ["card_category", "months_on_book", "attrition_flag"]).where("months_on_book is not null")
+    months = known.groupBy("card_category", F.col("months_on_book").cast("int").alias("month")).agg(
+        F.count("*").alias("_n"), F.count_if(F.col("attrition_flag") == "Attrited Customer").alias("n_left")
+    )
+    line = Window.partitionBy("card_category").orderBy("month")
+    at_risk = F.sum("_n").over(line.rowsBetween(0, Window.unboundedFollowing))
+    stays = F.product(1 - F.col("n_left") / F.col("at_risk")).over(line.rowsBetween(Window.unboundedPreceding, 0))
+    return months.withColumn("at_risk", at_risk).select("card_category", "month", "at_risk", "n_left", stays.alias("survival"))
+
+
+CARD_TENURE_SURVIVAL_SQL = f"""
+WITH {_CLEAN_SQL},
+m AS (SELECT card_category, months_on_book AS month, count(*) AS n,
+                  count(*) FILTER (WHERE attrition_flag = 'Attrited Customer') AS n_left
+           FROM cleaned WHERE months_on_book IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, sum(n) OVER (PARTITION BY card_category ORDER BY month DESC)::BIGINT AS at_risk FROM m)
+SELECT card_category, month, at_risk, n_left,
+       product(1 - n_left / at_risk) OVER (PARTITION BY card_category ORDER BY month) AS survival
+FROM r
+"""

@@ -255,24 +255,28 @@ def farthest_from(points: DataFrame, anchor: DataFrame, prefix: str) -> DataFram
     return best.select("country", *[F.col(c).alias(f"{c}_{prefix}") for c in ("name", "city", "lat", "lon", "d")])
 
 
+def buyer_points(purchases: DataFrame) -> DataFrame:
+    """Distinct (country, name, city) with the coordinates (lat, lon) of their lowest sale_id."""
+    rows = trimmed(
+        purchases.where(_not_null(["name", "city", "latitude", "longitude"])),
+        ["sale_id", "country", "name", "city", "latitude", "longitude"],
+    ).dropna()
+    return rows.groupBy("country", "name", "city").agg(
+        F.min_by("latitude", "sale_id").alias("lat"), F.min_by("longitude", "sale_id").alias("lon")
+    )
+
+
 def farthest_pair_by_country(purchases: DataFrame) -> DataFrame:
     """Per country, a far-apart pair of buyer locations by two farthest-point sweeps.
 
-    Points are distinct (country, name, city) with the coordinates of their lowest sale_id.
     A is the point farthest from the country's centroid, B the other point farthest from A;
     ties go to the smaller name, then city. Each sweep joins the points with a per-country
     table (one row per country), so no pairs of points are ever formed. The points, an aggregate
     much smaller than the sales, and both per-country tables are checkpointed to the shared
     checkpoint folder: the sales are scanned once, and every step sees the same centroid.
     """
-    rows = trimmed(
-        purchases.where(_not_null(["name", "city", "latitude", "longitude"])),
-        ["sale_id", "country", "name", "city", "latitude", "longitude"],
-    ).dropna()
     shared_dir(purchases.sparkSession)
-    points = rows.groupBy("country", "name", "city").agg(
-        F.min_by("latitude", "sale_id").alias("lat"), F.min_by("longitude", "sale_id").alias("lon")
-    ).checkpoint()
+    points = buyer_points(purchases).checkpoint()
     centroid = points.groupBy("country").agg(F.avg("lat").alias("a_lat"), F.avg("lon").alias("a_lon")).checkpoint()
     a = farthest_from(points, centroid, "a").checkpoint()
     anchor_a = a.select("country", "name_a", "city_a", F.col("lat_a").alias("a_lat"), F.col("lon_a").alias("a_lon"))

@@ -20,6 +20,9 @@ TIMES = ("transaction_ts", "account_created", "last_login")
 HEADER_FIELD = "Transaction_date"
 # Two-digit years below this belong to the 2000s, the others to the 1900s.
 CENTURY_PIVOT = 50
+# A 64-bit number, its sign and its thousands commas are shorter.
+PRICE_CHARS = 32
+_FIELD_END = "\x1f"
 _TIME = r"^(\d{1,2})/(\d{1,2})/(\d{2})\s+(\d{1,2}):(\d{2})$"
 
 
@@ -32,7 +35,8 @@ def short_time(text: Column) -> Column:
 
 def whole_price(text: Column) -> Column:
     """A whole number, with or without thousands commas; null for other text."""
-    return F.when(text.rlike(r"^-?(\d+|\d{1,3}(,\d{3})+)$"), F.replace(text, F.lit(","), F.lit("")).try_cast("bigint"))
+    fits = (F.length(text) <= PRICE_CHARS) & text.rlike(r"^-?(\d+|\d{1,3}(,\d{3})+)$")
+    return F.when(fits, F.replace(text, F.lit(","), F.lit("")).try_cast("bigint"))
 
 
 def degrees(text: Column) -> Column:
@@ -45,13 +49,19 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.rlike('(?s)^".*"$'), inner).otherwise(field)
 
 
+def _fields(line: Column) -> Column:
+    """The line cut at every comma that an even number of quotes follows, in one pass over the line."""
+    backward = F.reverse(F.split(line, '"', -1))
+    outside = F.transform(backward, lambda part, i: F.when(i % 2 == 0, F.translate(part, ",", _FIELD_END)).otherwise(part))
+    return F.split(F.array_join(F.reverse(outside), '"'), _FIELD_END, -1)
+
+
 def parse_export(lines: DataFrame) -> DataFrame:
     """``lines(line_id, line)`` with the typed fields and a ``reason`` that is null for readable sales.
 
     Blank lines and header lines are dropped. Equal lines each give a row.
     """
-    # A comma separates fields when an even number of quotes follows it.
-    fields = F.transform(F.split("line", ',(?=(?:[^"]*"[^"]*")*[^"]*$)', -1), lambda f: clean_text(_unquoted(clean_text(f))))
+    fields = F.transform(_fields(F.col("line")), lambda f: clean_text(_unquoted(clean_text(f))))
     split = lines.where(clean_text("line").isNotNull()).select("line_id", "line", fields.alias("_f"))
     split = split.where(~F.get("_f", 0).eqNullSafe(HEADER_FIELD))
     typed = {}

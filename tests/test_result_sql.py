@@ -3,8 +3,8 @@
 import pytest
 
 from cohortflow import jobs
-from cohortflow.plans import cards, cohorts, feed_reports, patient_graph, patient_sources, patients, profiling, sales
-from cohortflow.streaming import feed
+from cohortflow.plans import buyer_span, cards, cohorts, feed_reports, patient_graph, patient_sources, patients, profiling, sales, sales_summaries
+from cohortflow.streaming import feed, feed_history
 
 from tests.conftest import canonical, data_dir, duck
 
@@ -18,8 +18,11 @@ CASES = {
     ],
     cards: [
         "prepare_card_customers", "top_card_by_gender", "top_income_by_education", "top_churn_age",
-        "top_churn_age_by_tenure", "top_profile_by_attrition", "credit_limit_by_age_band", "age_by_utilization_band",
+        "top_churn_age_by_tenure", "top_profile_by_attrition", "credit_limit_by_age_band", "age_by_utilization_band", "card_tenure_survival",
     ],
+    buyer_span: ["widest_span_by_country"],
+    sales_summaries: ["revenue_cube"],
+    feed_history: ["feed_outages", "pair_resent_records", "feed_record_changes"],
     patients: ["prepare_patients_complete", "prepare_patients_mean", "join_patient_halves", "patient_bands"],
     cohorts: [
         "stroke_by_marriage", "cases_by_life_stage", "stroke_by_residence", "case_mean_age_by_work", "bmi_class_share",

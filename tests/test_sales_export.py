@@ -37,3 +37,20 @@ def test_export_lines(spark):
         8: "wrong number of fields",
         9: "no readable price",
     }
+
+
+def test_very_long_damaged_lines(spark):
+    tail = ",V,N,C,S,K,1/1/20 0:00,1/1/20 0:00,1,2"
+    lines = [
+        '"' * 1_000_000,
+        "1/1/21 1:00," + '""' * 500_000 + ",12" + tail,
+        '1/1/21 1:00,P,"1' + ",000" * 200_000 + '"' + tail,
+        "," * 1_000_000,
+        "x" * 1_000_000,
+        '1/1/21 1:00,P "12" a,12' + tail,
+    ]
+    parsed = parse_export(spark.createDataFrame(list(enumerate(lines)), "line_id long, line string"))
+    assert {r.line_id: len(r.product) for r in readable_sales(parsed).collect()} == {1: 499_999, 5: 8}
+    assert {r.line_id: r.reason for r in damaged_lines(parsed).collect()} == {
+        0: "wrong number of fields", 2: "no readable price", 3: "wrong number of fields", 4: "wrong number of fields"
+    }

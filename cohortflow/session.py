@@ -99,6 +99,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory())
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in this run, on any file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists, checked through Hadoop so that any file system works."""
     jvm = spark.sparkContext._jvm

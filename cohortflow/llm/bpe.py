@@ -12,6 +12,7 @@ import hashlib
 import json
 import os
 import re
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
@@ -24,7 +25,8 @@ from tokenizers.models import BPE
 
 from cohortflow.llm.text import read_documents, text_slices
 
-REMEMBERED = 600_000
+#: Bytes of the words that a task keeps with their ids.
+REMEMBERED = 200_000_000
 _STRETCH = 500_000
 
 
@@ -62,6 +64,7 @@ class ForcedBoundaryEncoder:
         self._joined = {a + b for t in bare for a, b in zip(t, t[1:])}
         self._chunks: dict[str, bytes] = {"": b""}
         self._words: dict[str, bytes] = {}
+        self._held = 0
 
     def fragments(self, word: str) -> list[str]:
         """``word`` split between all neighbours that no token holds side by side."""
@@ -89,12 +92,14 @@ class ForcedBoundaryEncoder:
             for word in found:
                 if word not in words:
                     words[word] = self._encode_word(word)
-            self._chunks[chunk] = b"".join([words[word] for word in found])
+            self._chunks[chunk] = ids = b"".join([words[word] for word in found])
+            # A word is often a chunk of its own, hence twice; 200 bytes are what Python needs besides.
+            self._held += 2 * (sys.getsizeof(chunk) + len(ids) + 200)
 
     def _encode_plain(self, text: str) -> bytes:
         """Ids of text without special tokens."""
-        if len(self._chunks) + len(self._words) > REMEMBERED:
-            self._chunks = {"": b""}
+        if self._held > REMEMBERED:
+            self._chunks, self._held = {"": b""}, 0
             self._words.clear()
         chunks = text.replace("\n", " ").split(" ")
         if unknown := set(chunks).difference(self._chunks):
@@ -154,6 +159,19 @@ def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
     return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(encode, "doc_id long, ids array<int>")
 
 
+def encode_and_decode(docs: DataFrame, definition: str) -> DataFrame:
+    """(doc_id, ids, decoded) for every row of ``docs(doc_id, text)``: its ids and the text that they stand for."""
+    schema = pa.schema([("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
+
+    def there_and_back(encoder: ForcedBoundaryEncoder, text: str) -> tuple[np.ndarray, str]:
+        ids = encoder.encode(text)
+        return ids.view("<i4"), encoder.decode(ids)
+
+    return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(
+        _over_texts(definition, there_and_back, schema), "doc_id long, ids array<int>, decoded string"
+    )
+
+
 def _round_trip(encoder: ForcedBoundaryEncoder, text: str) -> tuple[int, str, str]:
     ids = encoder.encode(text)
     decoded = encoder.decode(ids)

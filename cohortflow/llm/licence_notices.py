@@ -1,4 +1,6 @@
-"""Wording of common licence notices, as their publishers prescribe it."""
+"""Wording of common licences and licence notices, as their publishers prescribe it."""
+
+from importlib.resources import files
 
 #: Label and notice. A label may have several notices.
 NOTICES = (
@@ -49,5 +51,14 @@ NOTICES = (
     ("cc-by-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
 )
 
+
+
+def licence_texts() -> tuple[tuple[str, str], ...]:
+    """Label and full text of every licence in the ``licences`` folder beside this module."""
+    folder = files(__package__).joinpath("licences")
+    texts = (f for f in folder.iterdir() if f.name.endswith(".txt"))
+    return tuple((f.name.removesuffix(".txt"), f.read_text(encoding="utf-8")) for f in sorted(texts, key=lambda f: f.name))
+
+
 #: Phrases that mark a document by themselves, and their labels.
 PHRASES = (("cc by", "cc-by"), ("general public license", "gpl"), ("all rights reserved", "reserved"))

@@ -1,4 +1,4 @@
-"""Licence notices in documents, found by matching statistics against all notices at once.
+"""Licences and licence notices in documents, found by matching statistics against all notices at once.
 
 One generalised suffix automaton holds every run of words of every notice. A document streams
 through it and gets, at each word, the longest run ending there that some notice contains. Long runs
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortflow.llm.licence_notices import NOTICES, PHRASES
+from cohortflow.llm.licence_notices import NOTICES, PHRASES, licence_texts
 from cohortflow.llm.text import Words, find_words, hash_words, read_documents, text_bytes, text_slices
 
 MIN_MATCH = 4
@@ -91,9 +91,10 @@ class SuffixAutomaton:
 
 
 class NoticeFinder:
-    """Scores word sequences against licence notices."""
+    """Scores word sequences against licence notices and full licence texts."""
 
-    def __init__(self, notices: Sequence[tuple[str, str]] = NOTICES) -> None:
+    def __init__(self, notices: Sequence[tuple[str, str]] | None = None) -> None:
+        notices = NOTICES + licence_texts() if notices is None else notices
         hashed = [find_words(*text_bytes(pa.array([text])), separators=SEPARATORS).hashes for _, text in notices]
         self.labels = [label for label, _ in notices]
         self.sizes = [len(h) for h in hashed]
@@ -105,25 +106,30 @@ class NoticeFinder:
         place = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
         return np.where(self.known[place] == hashes, place, -1)
 
-    def scores(self, runs: Iterable[tuple[int, list[int]]]) -> dict[str, float]:
-        """Covered share of the best chain per label, from (start, words) stretches in text order."""
+    def covered(self, runs: Iterable[tuple[int, list[int]]]) -> dict[str, tuple[float, int, int]]:
+        """Per label, the covered share of a notice by its best chain, and the words from which and up to which it runs.
+
+        ``runs`` are (start, words) stretches in text order.
+        """
         matches = defaultdict(list)
         for start, words in runs:
             for end, length, state in self._automaton.longest_matches(words):
                 if length >= MIN_MATCH:
                     for notice, last in self._automaton.ends[state]:
                         matches[notice].append((start + end - length, start + end, last + 1 - length, last + 1))
-        best: dict[str, float] = {}
+        best: dict[str, tuple[float, int, int]] = {}
         for notice, found in matches.items():
-            covered = top = text_end = notice_end = 0
+            label = self.labels[notice]
+            covered = chain_begin = text_end = notice_end = 0
             for begin, end, notice_begin, notice_stop in found:
                 if not covered or begin > text_end + MAX_GAP or notice_stop <= notice_end:
                     covered = notice_end = 0
+                    chain_begin = begin
                 covered += notice_stop - max(notice_begin, notice_end)
                 text_end, notice_end = end, notice_stop
-                top = max(top, covered)
-            label = self.labels[notice]
-            best[label] = max(best.get(label, 0.0), top / self.sizes[notice])
+                share = covered / self.sizes[notice]
+                if label not in best or share > best[label][0]:
+                    best[label] = share, chain_begin, end
         return best
 
 
@@ -150,6 +156,9 @@ def _phrase_places(words: Words, phrase: np.ndarray) -> np.ndarray:
     return np.flatnonzero(fits)
 
 
+_SPANS = pa.list_(pa.struct([("label", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("share", pa.float64())]))
+
+
 def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     finder = NoticeFinder()
     phrases = [(hash_words(phrase.split()), label) for phrase, label in PHRASES]
@@ -162,9 +171,17 @@ def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 row = int(words.rows[at])
                 places[row].append(at - int(begin[row]))
                 base[row].add(label)
-        scores = {row: finder.scores(runs) for row, runs in _stretches(finder.codes(words.hashes), words).items()}
+        chains = {row: finder.covered(runs) for row, runs in _stretches(finder.codes(words.hashes), words).items()}
         rows = range(batch.num_rows)
-        noticed = [{label for label, s in scores.get(row, {}).items() if s >= MIN_COVERED} for row in rows]
+        noticed = [{label for label, (share, *_) in chains.get(row, {}).items() if share >= MIN_COVERED} for row in rows]
+        spans = [
+            [
+                {"label": label, "start": int(a - begin[row]), "end": int(b - begin[row]), "share": share}
+                for label, (share, a, b) in sorted(chains.get(row, {}).items())
+                if label in noticed[row]
+            ]
+            for row in rows
+        ]
         yield pa.record_batch(
             {
                 "doc_id": batch.column("doc_id"),
@@ -174,7 +191,8 @@ def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "last_word": pa.array([max(places[row]) if row in places else None for row in rows], pa.int64()),
                 "base_labels": pa.array([",".join(sorted(base.get(row, ()))) for row in rows], pa.string()),
                 "labels": pa.array([",".join(sorted(noticed[row] | base.get(row, set()))) for row in rows], pa.string()),
-                "score": pa.array([max(scores.get(row, {}).values(), default=0.0) for row in rows], pa.float64()),
+                "score": pa.array([max((c[0] for c in chains.get(row, {}).values()), default=0.0) for row in rows], pa.float64()),
+                "spans": pa.array(spans, _SPANS),
             }
         )
 
@@ -184,12 +202,14 @@ def scan_licences(docs: DataFrame) -> DataFrame:
 
     ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` tell where fixed phrases stand;
     ``labels`` adds the notices of which at least three quarters are covered, and ``score`` is the
-    largest covered share of any notice. Null and empty texts have no words, no labels and score 0.
+    largest covered share of any notice. ``spans`` tells for each of these notices from which word, counted
+    from 0, up to which word (exclusive) its covered part runs. Null and empty texts have no words, no labels and score 0.
     Other columns are ignored; repeated rows get equal results.
     """
     return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(
         _scan,
-        "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double",
+        "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double, "
+        "spans array<struct<label: string, start: long, end: long, share: double>>",
     )
 
 

@@ -1,15 +1,16 @@
 """Quality rules: how far a document's characters and common words stray from its language.
 
 Each language's reference is measured over all its texts, each counted once however many copies it
-has: the mix of character classes, and the share of each common word. So a page copied a thousand
-times can't become the measure of its language. A document is compared with both by Jensen-Shannon distance. Prose stays
+has: the mix of character classes, and the share of each common word. Texts whose smallest shingle hash
+is equal count as copies, which they are in proportion to the wording they share. So a page that stands
+in the table a thousand times, each time with another date, can't become the measure of its language. A document is compared with both by Jensen-Shannon distance. Prose stays
 near its reference; tables, shouting, markup and word salad don't. Short documents say too little
 and are exempt. Plain rules on length and on repeated passages apply besides.
 
-A word is common if it makes up at least one in 200 of the words of a language's distinct texts.
+A word is common if it makes up at least one in 200 of the words of a language's different texts.
 Copies only add to a word's count, so candidates are the words that reach this number in all texts,
 copies included. They are found from counts that each task cuts off at a tenth of it, which can hide
-no common word, and are then counted exactly, per distinct text; so the references don't depend on
+no common word, and are then counted exactly, in one text of each set of copies; so the references don't depend on
 how the table is stored, and only candidates ever reach Spark's driver.
 """
 
@@ -72,14 +73,22 @@ def _digests(texts: pa.Array) -> pa.Array:
     return pa.array([hashlib.blake2b((t or "").encode(), digest_size=16).digest() for t in texts.to_pylist()], pa.binary())
 
 
+def _wordings(words: Words) -> np.ndarray:
+    """The smallest shingle hash of each row, which near copies mostly share; 0 without words."""
+    values, number = shingles(words)
+    smallest = np.zeros(len(number), dtype=np.uint64)
+    filled = number > 0
+    if filled.any():
+        smallest[filled] = np.minimum.reduceat(values, (np.cumsum(number) - number)[filled])
+    return smallest.view(np.int64)
+
+
 def _sizes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        data, offsets = text_bytes(batch.column("text"))
-        begins = ~BLANK[data]
-        after = np.concatenate(([True], BLANK[data[:-1]])) if len(data) else begins
-        after[offsets[:-1][offsets[:-1] < len(data)]] = True
-        n = pa.array(_per_row(begins & after, offsets), pa.int64())
-        yield pa.record_batch([batch.column("lang"), _digests(batch.column("text")), n], names=["lang", "digest", "n"])
+        words = find_words(*text_bytes(batch.column("text")), lower=False)
+        yield pa.record_batch(
+            {"lang": batch.column("lang"), "wording": pa.array(_wordings(words)), "n": pa.array(words.counts, pa.int64())}
+        )
 
 
 def _frequent(least: dict[str, float]) -> Callable:
@@ -107,7 +116,7 @@ def _text_counts(candidates: dict[str, np.ndarray]) -> Callable:
         for batch in text_slices(batches):
             data, offsets = text_bytes(batch.column("text"))
             words, characters = find_words(data, offsets, lower=False), _character_counts(data, offsets)
-            totals = np.column_stack((words.counts, characters))
+            totals, wordings = np.column_stack((words.counts, characters)), pa.array(_wordings(words))
             languages, digests = np.array(batch.column("lang").to_pylist(), dtype=object), _digests(batch.column("text"))
             for code in np.unique(languages):
                 known, rows = candidates.get(code, np.zeros(0, dtype=np.uint64)), np.flatnonzero(languages == code)
@@ -122,6 +131,7 @@ def _text_counts(candidates: dict[str, np.ndarray]) -> Callable:
                 yield pa.record_batch(
                     {
                         "lang": pa.array([code] * len(rows), pa.string()),
+                        "wording": wordings.take(pa.array(rows)),
                         "digest": digests.take(pa.array(rows)),
                         "places": pa.ListArray.from_arrays(begin, pa.array(at[order] % width, pa.int32())),
                         "counts": pa.ListArray.from_arrays(begin, pa.array(n[order], pa.int64())),
@@ -141,8 +151,8 @@ def _word_bins(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 def _candidates(docs: DataFrame) -> dict[str, np.ndarray]:
     """Per language, hashes in order of all words that may be common in its distinct texts."""
-    sizes = docs.mapInArrow(_sizes, "lang string, digest binary, n long").groupBy("lang", "digest")
-    sizes = sizes.agg(F.max("n").alias("once"), F.sum("n").alias("all")).groupBy("lang").agg(F.sum("once").alias("once"), F.sum("all").alias("all"))
+    sizes = docs.mapInArrow(_sizes, "lang string, wording long, n long").groupBy("lang", "wording")
+    sizes = sizes.agg(F.min("n").alias("once"), F.sum("n").alias("all")).groupBy("lang").agg(F.sum("once").alias("once"), F.sum("all").alias("all"))
     sizes = sizes.toPandas().set_index("lang")
     least = (COMMON_SHARE / 10 * sizes["once"] / sizes["all"].clip(lower=1)).to_dict()
     needed = [(code, float(COMMON_SHARE * 0.9 * n)) for code, n in sizes["once"].items()]
@@ -153,10 +163,10 @@ def _candidates(docs: DataFrame) -> dict[str, np.ndarray]:
 
 
 def language_references(docs: DataFrame) -> dict[str, Reference]:
-    """References of all languages of ``docs(text, lang)``, measured over every distinct text."""
+    """References of all languages of ``docs(text, lang)``, measured over one text of each set of copies."""
     candidates = _candidates(docs)
-    texts = docs.mapInArrow(_text_counts(candidates), "lang string, digest binary, places array<int>, counts array<long>")
-    texts = texts.groupBy("lang", "digest").agg(F.first(F.arrays_zip("places", "counts")).alias("counted"))
+    texts = docs.mapInArrow(_text_counts(candidates), "lang string, wording long, digest binary, places array<int>, counts array<long>")
+    texts = texts.groupBy("lang", "wording").agg(F.min_by(F.arrays_zip("places", "counts"), "digest").alias("counted"))
     exact = texts.select("lang", F.inline("counted")).groupBy("lang", "places").agg(F.sum("counts").alias("n")).toPandas()
     references = {}
     for code, rows in exact.groupby("lang"):

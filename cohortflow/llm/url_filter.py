@@ -1,6 +1,8 @@
 """URL filtering by explicit rules and by the reputation of hosts.
 
-Pages whose URL no rule decides are judged by their host. Its share of unwanted pages is estimated
+Pages whose URL no rule decides are judged by their host. Every page is first looked at by itself: it is
+unwanted if its URL or a good part of its text consists of unwanted terms, or if its text has as many symbols
+as words, as generated junk does. The host's share of unwanted pages is estimated
 with a beta prior centred on the registered domain's estimate, which in turn is shrunk towards the
 public suffix and that towards all pages. How strongly a level pulls is fitted to how much the units
 below it differ (method of moments), so a host with two pages is judged by its surroundings and a
@@ -25,10 +27,11 @@ RULES = (
     ("block", "net/es/"),
     ("block", "net/fr/"),
 )
-#: Parts of host names that mark a page as unwanted.
+#: Words that mark a page as unwanted, in its URL or when its text is full of them.
 UNWANTED = ("ads", "adult", "bet", "bets", "casino", "pills", "poker", "porn", "sex", "spam", "viagra", "xxx")
 #: Public suffixes of two labels; any other suffix is the last label.
 LONG_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au", "com.br", "com.cn", "com.mx", "com.tr", "org.uk")
+MAX_TERM_SHARE, MAX_SYMBOLS_PER_WORD = 0.02, 1.0
 MAX_SHARE = 0.5
 BOUND_SDS = 1.645
 MIN_STRENGTH, MAX_STRENGTH = 1.0, 200.0
@@ -56,9 +59,20 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]] =
     return chosen
 
 
-def unwanted_host(host: Column, terms: Sequence[str] = UNWANTED) -> Column:
-    """Whether a part of the host name, between dots or hyphens, is an unwanted term; null without a host."""
-    return F.when(host != "", F.arrays_overlap(F.split(host, "[.-]"), F.array(*[F.lit(t) for t in terms])))
+def visible_text(html: Column) -> Column:
+    """The text of a page without scripts, styles and tags."""
+    return F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<[^>]*>", " ")
+
+
+def unwanted_page(url: Column, html: Column, terms: Sequence[str] = UNWANTED) -> Column:
+    """Whether a page is unwanted, by its whole URL and its whole text; null if it has neither."""
+    text = visible_text(html)
+    words = F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))
+    symbols = F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))
+    named = F.regexp_count(text, F.lit(rf"(?i)\b({'|'.join(terms)})\b"))
+    junk = (words > 0) & ((symbols >= MAX_SYMBOLS_PER_WORD * words) | (named >= MAX_TERM_SHARE * words))
+    by_url = F.arrays_overlap(F.split(F.lower(url), "[^a-z0-9]+"), F.array(*[F.lit(t) for t in terms]))
+    return F.when(url.isNotNull() | html.isNotNull(), F.coalesce(by_url, F.lit(False)) | F.coalesce(junk, F.lit(False)))
 
 
 def _shrunk(units: DataFrame, key: str, parents: DataFrame, parent: str) -> DataFrame:
@@ -105,14 +119,17 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, max_share: float = MAX_SHARE) -> DataFrame:
-    """(page_id, host, path, rule, verdict, unwanted_share) for every row of ``pages(page_id, url)``.
+    """(page_id, host, path, rule, verdict, unwanted_share) for every row of ``pages(page_id, url, html)``.
 
-    The longest fitting rule decides; without one the host's reputation does. A null URL or one
+    The longest fitting rule decides; without one the host's reputation does. Pages without ``html``, or a
+    table without that column, are known by their URLs alone. A null URL or one
     without ``://`` has an empty host and path and is allowed. Repeated rows get equal verdicts.
     """
     url = F.col("url").cast("string")
     parsed = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"))
-    reputation = host_reputation(parsed.select("host", unwanted_host(F.col("host")).alias("bad"))).checkpoint()
+    html = F.col("html").cast("string") if "html" in pages.columns else F.lit(None).cast("string")
+    outcomes = pages.select(url_host(url).alias("host"), unwanted_page(url, html).alias("bad")).where("host <> ''")
+    reputation = host_reputation(outcomes).checkpoint()
     judged = parsed.withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules)).join(reputation, "host", "left")
     by_host = F.when((F.col("host") != "") & (F.col("lower") > max_share), "block").otherwise("allow")
     return judged.select(

@@ -4,6 +4,9 @@ import random
 import tempfile
 
 import corpus_pipeline
+from tokenizers import Tokenizer
+
+from cohortflow.llm.bpe import read_definition
 from cohortflow.llm.mixture import sample_mixture
 
 from tests.llm.samples import ODD_TEXTS, SCHEMA, corpus, mixed_texts, prose
@@ -56,10 +59,12 @@ def test_pipeline_runs_from_documents_to_ids(spark):
     texts = [t for t in mixed_texts() if t not in ODD_TEXTS] + [None, "", "one"] + [prose(rng, 100) for _ in range(60)]
     corpus(spark, texts).write.parquet(f"{base}/documents.parquet")
     encoded = corpus_pipeline.run(spark, base)
-    assert encoded.columns == ["doc_id", "ids"]
+    assert encoded.columns == ["doc_id", "ids", "decoded"]
     rows = encoded.collect()
     assert {r.doc_id for r in rows} <= set(range(1, len(texts) + 1)) and len({r.doc_id for r in rows}) > 60
     assert all(r.ids for r in rows)
+    library = Tokenizer.from_str(read_definition())
+    assert all(r.decoded == library.decode(r.ids, skip_special_tokens=False) for r in rows)
 
 
 def test_every_stage_takes_an_empty_table(spark):

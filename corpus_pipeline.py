@@ -1,7 +1,7 @@
 """From raw documents to a tokenized training mix, in five stages.
 
 Every stage takes what the one before it kept. ``run`` writes each stage's rows to the shared folder
-and reads them back, so a lost executor costs at most one stage.
+and reads them back, so a lost executor costs at most one stage. Rows that no later stage needs are deleted.
 """
 
 from __future__ import annotations
@@ -11,13 +11,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.llm.bpe import encode_documents, read_definition
+from cohortflow.llm.bpe import encode_and_decode, read_definition
 from cohortflow.llm.line_dedup import without_repeated_lines
 from cohortflow.llm.mixture import sample_mixture
 from cohortflow.llm.near_duplicates import near_duplicates
 from cohortflow.llm.quality import good_documents
 from cohortflow.llm.text import read_documents
-from cohortflow.session import shared_dir
+from cohortflow.session import delete_folder, shared_dir
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -30,7 +30,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     shared_dir(spark)
     columns = docs.columns
     cut = without_repeated_lines(docs)
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(columns)
+    if "n_chars" in columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.select(columns)
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -53,8 +55,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Token ids of every document of the mix."""
-    return encode_documents(docs, read_definition())
+    """Token ids of every document of the mix, and the text decoded from them, for checks of what a model will see."""
+    return encode_and_decode(docs, read_definition())
 
 
 STAGES = [
@@ -73,4 +75,6 @@ def run(spark: SparkSession, base_dir: str) -> DataFrame:
     for place, (_, stage) in enumerate(STAGES):
         stage(spark, docs, base_dir).write.parquet(f"{folder}/{place}")
         docs = spark.read.parquet(f"{folder}/{place}")
+        if place:
+            delete_folder(spark, f"{folder}/{place - 1}")
     return docs

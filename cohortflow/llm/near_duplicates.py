@@ -8,9 +8,10 @@ that agree in a band share a bucket; 28 bands miss a pair at a similarity of 0.7
 Buckets only propose. Documents with equal shingle sets are first folded into one class. Each class
 then joins the neighbourhood of the smallest class of each of its buckets, so every pair that shares
 a bucket meets in a neighbourhood, while rows grow with the number of bucket entries and not with its
-square. A neighbourhood compares full shingle sets: first everything with the centre, then only what
-the centre did not link. It emits a spanning forest of the links it finds. Large neighbourhoods are
-cut into blocks that meet pairwise, so a task holds two blocks at most.
+square. Full shingle sets are compared in two steps: first every member with the centre, which takes one
+comparison each and settles large groups of copies, then each member that the centre did not link with
+the whole neighbourhood. Large neighbourhoods are cut into blocks, so a task holds two blocks at most: one
+of members and one of those that are compared with them.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.llm.text import find_words, mix, read_documents, shingles, text_bytes, text_slices
@@ -83,8 +84,11 @@ def _shingle_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def verified_links(group: pd.DataFrame) -> pd.DataFrame:
-    """A spanning forest of the pairs of ``group`` whose shingle sets are similar enough."""
-    group = group.drop_duplicates("doc_id").reset_index(drop=True)
+    """Links between each ``probe`` of ``group`` and the other members with similar enough shingle sets.
+
+    Links that only join what others have joined already are left out.
+    """
+    group = group.sort_values(["probe", "doc_id"], ascending=[False, True]).drop_duplicates("doc_id")
     ids = group["doc_id"].to_numpy()
     sets = [np.frombuffer(s, dtype=np.uint64) for s in group["shingles"]]
     size = np.array([len(s) for s in sets])
@@ -92,20 +96,15 @@ def verified_links(group: pd.DataFrame) -> pd.DataFrame:
     codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
     marked = np.zeros(codes.max() + 1, dtype=bool)
     label = np.arange(len(ids))
-    centre = int(np.flatnonzero(ids == group["centre"].iloc[0])[0])
     links = []
-    for i in [centre, *range(len(ids))]:
-        if i != centre and label[i] == label[centre]:
-            continue
+    for i in range(int(group["probe"].sum())):
         own = codes[begin[i] : begin[i] + size[i]]
         marked[own] = True
         common = np.add.reduceat(marked[codes], begin, dtype=np.int64)
         marked[own] = False
         near = np.flatnonzero(100 * common >= SIMILAR_PERCENT * (size + size[i] - common))
         found, first = np.unique(label[near], return_index=True)
-        for other, j in zip(found, near[first]):
-            if other != label[i]:
-                links.append((ids[i], ids[j]))
+        links.extend((ids[i], ids[j]) for other, j in zip(found, near[first]) if other != label[i])
         label[np.isin(label, found)] = label[i]
     return pd.DataFrame(links, columns=["src", "dst"], dtype="int64")
 
@@ -123,21 +122,49 @@ def _neighbourhoods(classes: DataFrame) -> DataFrame:
     return entries.join(centres, "bucket").select("centre", "doc_id", "n_shingles").distinct().checkpoint()
 
 
+def _blocks(shingles: Column, classes: Column) -> Column:
+    return F.ceil(F.greatest(shingles / BLOCK_SHINGLES, classes / BLOCK_CLASSES, F.lit(1))).cast("int")
+
+
 def _in_blocks(near: DataFrame) -> DataFrame:
-    """(centre, left, right, doc_id): members dealt to the pairs of blocks in which they meet."""
+    """(centre, members, probes, doc_id, probe): every member beside every probe of its neighbourhood.
+
+    ``members`` and ``probes`` number the blocks of both kinds. A member is dealt once per block of
+    probes and a probe once per block of members besides.
+    """
+    asked = F.when(F.col("probe"), F.col("n_shingles"))
     blocks = near.groupBy("centre").agg(
-        F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_CLASSES)).cast("int").alias("_n")
-    )
-    own = F.pmod(F.xxhash64("doc_id"), F.col("_n")).cast("int")
-    every = F.sequence(F.lit(0), F.col("_n") - 1)
-    meets = F.transform(every, lambda k: F.struct(F.least(k, own).alias("left"), F.greatest(k, own).alias("right")))
-    pairs = F.flatten(
-        F.transform(every, lambda i: F.transform(F.sequence(i, F.col("_n") - 1), lambda j: F.struct(i.alias("left"), j.alias("right"))))
-    )
-    dealt = F.when(F.col("doc_id") == F.col("centre"), pairs).otherwise(meets)
+        _blocks(F.sum("n_shingles"), F.count("*")).alias("_members"),
+        _blocks(F.coalesce(F.sum(asked), F.lit(0)), F.count(asked)).alias("_probes"),
+    ).checkpoint()
+
+    def places(count: str) -> tuple[Column, Column]:
+        return F.pmod(F.xxhash64("doc_id"), F.col(count)).cast("int"), F.sequence(F.lit(0), F.col(count) - 1)
+
+    (member, members), (probe, probes) = places("_members"), places("_probes")
+    as_member = F.transform(probes, lambda k: F.struct(member.alias("members"), k.alias("probes"), F.lit(False).alias("probe")))
+    as_probe = F.transform(members, lambda k: F.struct(k.alias("members"), probe.alias("probes"), F.lit(True).alias("probe")))
+    dealt = F.when(F.col("probe"), F.concat(as_probe, as_member)).otherwise(as_member)
     return near.join(blocks, "centre").select("centre", "doc_id", F.inline(dealt))
 
 
+def _links(near: DataFrame, docs: DataFrame) -> DataFrame:
+    """Verified links between the probes and the other members of each neighbourhood."""
+    sets = docs.join(near.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id long, shingles binary")
+    groups = _in_blocks(near).join(sets, "doc_id").groupBy("centre", "members", "probes")
+    return groups.applyInPandas(verified_links, "src long, dst long").checkpoint()
+
+
+def _all_links(near: DataFrame, docs: DataFrame) -> DataFrame:
+    to_centre = _links(near.withColumn("probe", F.col("doc_id") == F.col("centre")), docs)
+    settled = to_centre.select(F.col("src").alias("centre"), F.col("dst").alias("doc_id"))
+    others = near.where("doc_id <> centre").join(settled, ["centre", "doc_id"], "left_anti").select("centre", "doc_id").checkpoint()
+    open_groups = near.join(others.select("centre").distinct(), "centre", "left_semi")
+    probes = others.withColumn("probe", F.lit(True))
+    rest = open_groups.join(probes, ["centre", "doc_id"], "left").withColumn("probe", F.coalesce("probe", F.lit(False)))
+    return to_centre.unionByName(_links(rest.checkpoint(), docs))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs(doc_id, text)``.
 
@@ -156,17 +183,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")
     )
     near = _neighbourhoods(classes)
-    wanted = near.select("doc_id").distinct()
-    sets = docs.join(wanted, "doc_id", "left_semi").mapInArrow(
-        _shingle_sets, "doc_id long, shingles binary"
-    )
-    links = (
-        _in_blocks(near)
-        .join(sets, "doc_id")
-        .groupBy("centre", "left", "right")
-        .applyInPandas(verified_links, "src long, dst long")
-        .checkpoint()
-    )
+    links = _all_links(near, docs)
     groups = connected_components(links.select(F.explode(F.array("src", "dst")).alias("id")), links)
     labels = (
         classes.select("set_key", "doc_id")

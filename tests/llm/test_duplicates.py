@@ -47,6 +47,13 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_members_of_a_large_group_are_dealt_a_fixed_number_of_times(spark, monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK_CLASSES", 10)
+    rows = [(1, i, 50, i == 1) for i in range(1, 1001)]
+    dealt = nd._in_blocks(spark.createDataFrame(rows, "centre long, doc_id long, n_shingles long, probe boolean")).collect()
+    assert sum(r.doc_id != 1 for r in dealt) == 999 and sum(r.doc_id == 1 for r in dealt) == 101
+
+
 def test_near_duplicates_without_ids_or_rows(spark):
     docs = spark.createDataFrame([(None, "a b c d e f", *[None] * 5), (7, "a b c d e f", *[None] * 5), (7, "a b c d e f", *[None] * 5)], SCHEMA)
     rows = sorted(tuple(r) for r in nd.near_duplicates(docs).fillna(-1).collect())

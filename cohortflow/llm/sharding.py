@@ -60,7 +60,8 @@ def _boundaries(measured: DataFrame, step: float, seed: int) -> list[float]:
 def _outsized(ranged: DataFrame, step: float) -> DataFrame:
     """Texts of overfull ranges that fill a range by themselves, with the bytes of all their copies."""
     overfull = ranged.groupBy("range").agg(F.sum("size").alias("_bytes")).where(F.col("_bytes") > 2 * step).select("range")
-    bytes_of_text = ranged.join(overfull, "range", "left_semi").groupBy("key").agg(F.sum("size").alias("bytes"))
+    # Fewer than half of all ranges can be overfull, so their list is small enough to broadcast.
+    bytes_of_text = ranged.join(F.broadcast(overfull), "range", "left_semi").groupBy("key").agg(F.sum("size").alias("bytes"))
     return bytes_of_text.where(F.col("bytes") > step)
 
 

@@ -64,15 +64,14 @@ def visible_text(html: Column) -> Column:
     return F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<[^>]*>", " ")
 
 
-def unwanted_page(url: Column, html: Column, terms: Sequence[str] = UNWANTED) -> Column:
+def unwanted_page(url: Column, text: Column, terms: Sequence[str] = UNWANTED) -> Column:
     """Whether a page is unwanted, by its whole URL and its whole text; null if it has neither."""
-    text = visible_text(html)
     words = F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))
     symbols = F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))
     named = F.regexp_count(text, F.lit(rf"(?i)\b({'|'.join(terms)})\b"))
     junk = (words > 0) & ((symbols >= MAX_SYMBOLS_PER_WORD * words) | (named >= MAX_TERM_SHARE * words))
     by_url = F.arrays_overlap(F.split(F.lower(url), "[^a-z0-9]+"), F.array(*[F.lit(t) for t in terms]))
-    return F.when(url.isNotNull() | html.isNotNull(), F.coalesce(by_url, F.lit(False)) | F.coalesce(junk, F.lit(False)))
+    return F.when(url.isNotNull() | text.isNotNull(), F.coalesce(by_url, F.lit(False)) | F.coalesce(junk, F.lit(False)))
 
 
 def _shrunk(units: DataFrame, key: str, parents: DataFrame, parent: str) -> DataFrame:
@@ -128,7 +127,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, max_
     url = F.col("url").cast("string")
     parsed = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"))
     html = F.col("html").cast("string") if "html" in pages.columns else F.lit(None).cast("string")
-    outcomes = pages.select(url_host(url).alias("host"), unwanted_page(url, html).alias("bad")).where("host <> ''")
+    texts = pages.select(url.alias("url"), visible_text(html).alias("text"))
+    outcomes = texts.select(url_host(F.col("url")).alias("host"), unwanted_page(F.col("url"), F.col("text")).alias("bad")).where("host <> ''")
     reputation = host_reputation(outcomes).checkpoint()
     judged = parsed.withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules)).join(reputation, "host", "left")
     by_host = F.when((F.col("host") != "") & (F.col("lower") > max_share), "block").otherwise("allow")

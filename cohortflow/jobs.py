@@ -18,16 +18,19 @@ from pyspark.sql import functions as F
 from cohortflow.operators import graph as graph_ops
 from cohortflow.operators import ml as ml_ops
 from cohortflow.plans import buyer_span as BS
+from cohortflow.plans import calibration as CB
 from cohortflow.plans import cards as C
 from cohortflow.plans import case_control as CC
 from cohortflow.plans import churn as CH
 from cohortflow.plans import cohorts as K
+from cohortflow.plans import drift as D
 from cohortflow.plans import feed_reports as FR
 from cohortflow.plans import models as M
 from cohortflow.plans import patient_graph as G
 from cohortflow.plans import patient_sources as PS
 from cohortflow.plans import patients as P
 from cohortflow.plans import profiling as R
+from cohortflow.plans import release as RL
 from cohortflow.plans import sales as S
 from cohortflow.plans import sales_export as SX
 from cohortflow.plans import sales_summaries as SS
@@ -643,6 +646,38 @@ def predict_card_churn(spark, base_dir, out_dir=None):
     return scored
 
 
+def calibrate_stroke_probabilities(spark, base_dir, out_dir=None):
+    """The test patients' probabilities of stroke by the stored forest, before and after calibration.
+
+    The forest is saved together with its calibration. The mean squared errors and the predicted and
+    actual rates of ten groups of patients are logged, and with ``out_dir`` written."""
+    model_profile = _model(spark, base_dir)
+    path = M.model_path(spark, base_dir, "calibrated_stroke_forest", code=(CB,))
+    model = M.stored_model(spark, path, lambda: CB.fit_calibrated(model_profile, stroke_forest(spark, base_dir)))
+    scored = CB.calibrated_test_scores(model, model_profile)
+    errors, rates = CB.squared_errors(scored), CB.reliability(scored)
+    LOG.info("stroke calibration on the test part: %s, %s", errors.first().asDict(), [r.asDict() for r in rates.collect()])
+    _write_report(errors, out_dir, "stroke_calibration_errors")
+    _write_report(rates, out_dir, "stroke_calibration_rates")
+    return scored
+
+
+def release_anonymous_patients(spark, base_dir, out_dir=None, k: int = RL.GROUP_SIZE):
+    """Patients for outside research, each alike in age band, gender and circumstances to ``k`` - 1 others.
+
+    How many are released with each width of age band, and how many are withheld, is logged. With
+    ``out_dir`` that report and the release table are written."""
+    raw = _patients(spark, base_dir)
+    groups = RL.release_widths(raw, k)
+    report = groups.groupBy("width").agg(F.sum("patients").alias("patients")).orderBy(F.col("width").asc_nulls_last())
+    LOG.info("patients released per width of age band: %s", [r.asDict() for r in report.collect()])
+    released = RL.release_anonymous(raw, groups)
+    _write_report(report, out_dir, "released_patients_report")
+    if out_dir:
+        released.write.parquet(f"{out_dir}/released_patients.parquet")
+    return released
+
+
 def match_stroke_controls(spark, base_dir, out_dir=None, ratio: int = 4):
     """Up to ``ratio`` controls of the same gender and age for every stroke case.
 
@@ -738,6 +773,12 @@ def combine_patient_sources(spark, base_dir, out_dir=None):
     return combined
 
 
+def measure_feed_drift(spark, base_dir, out_dir=None):
+    """Per feature of the stroke models, how far the feed's current patients are from the known ones."""
+    known = P.model_profile(_patients(spark, base_dir), fill_bmi=False)
+    return D.largest_gaps(known, merge_patient_feed(spark, base_dir), P.FEATURES)
+
+
 def score_patient_feed(spark, base_dir, out_dir=None):
     """Stream the feed through the stored stroke forest into the prediction CSV and return it."""
     model = stroke_forest(spark, base_dir)

@@ -101,8 +101,9 @@ MEAN_CTE = f"mean_profile AS ({PREPARE_PATIENTS_MEAN_SQL})"
 BMI_FILL_SEED = 42
 
 
-def model_profile(raw: DataFrame, seed: int = BMI_FILL_SEED, bmi: bool = True) -> DataFrame:
-    """Numeric model profile. ``bmi=False`` leaves that column out and saves the scan for its fill.
+def model_profile(raw: DataFrame, seed: int = BMI_FILL_SEED, bmi: bool = True, fill_bmi: bool = True) -> DataFrame:
+    """Numeric model profile. ``bmi=False`` leaves that column out and saves the scan for its fill;
+    ``fill_bmi=False`` keeps it and leaves missing values null.
 
     Gender 'Other' is removed and ages are rounded half up. Every missing BMI gets the same
     value ``m - s + 2 * s * u``, with ``m`` and ``s`` the mean and sample standard deviation
@@ -110,8 +111,8 @@ def model_profile(raw: DataFrame, seed: int = BMI_FILL_SEED, bmi: bool = True) -
     decimal. The age range comes from the rounded age, and categories take the model codes.
     """
     kept = raw.where(not_other()).withColumn("bmi", bmi_value("bmi")).withColumn("age", bands.round_half_up("age"))
-    filled, weight = kept, []
-    if bmi:
+    filled, weight = kept, [F.round("bmi", 1).alias("bmi")] if bmi else []
+    if bmi and fill_bmi:
         stats = kept.agg(F.avg("bmi").alias("_m"), F.stddev_samp("bmi").alias("_s"))
         u = hash_uniform(seed, F.lit("bmi"))
         fill = F.col("_m") - F.col("_s") + F.lit(2.0) * F.col("_s") * u

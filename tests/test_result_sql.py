@@ -3,7 +3,8 @@
 import pytest
 
 from cohortflow import jobs
-from cohortflow.plans import buyer_span, cards, cohorts, feed_reports, patient_graph, patient_sources, patients, profiling, sales, sales_summaries
+from cohortflow.plans import buyer_span, cards, cohorts, drift, feed_reports, patient_graph, patient_sources, patients, profiling, release
+from cohortflow.plans import sales, sales_summaries
 from cohortflow.streaming import feed, feed_history
 
 from tests.conftest import canonical, data_dir, duck
@@ -41,6 +42,8 @@ CASES = {
         "hypertensive_cohort_top_in_degree", "patient_graph_triplets", "graph_vertex_lookup",
     ],
     feed: ["archive_patient_feed", "merge_patient_feed", "feed_line_quality", "feed_arrivals_per_minute"],
+    drift: ["measure_feed_drift"],
+    release: ["release_anonymous_patients"],
     patient_sources: ["combine_patient_sources"],
     feed_reports: ["feed_late_lines", "feed_resent_records"],
 }

@@ -120,12 +120,34 @@ def test_passages_found_wherever_they_stand(spark):
     assert {r.first_doc_id for r in rows} == {11}
     by_id = {r.doc_id: r for r in rows}
     assert by_id[11].removed == []
-    for i, text in enumerate(inside, 11):
-        begin = text.split().index(passage.split()[0]) if i == 11 else None
-        words = text.lower().split()
-        for span in by_id[i].removed:
-            assert " ".join(words[span.start : span.end]) in passage.lower()
-        assert begin is not None or by_id[i].removed_words >= 20
+    for i, text in enumerate(inside[1:], 12):
+        begin = len(text[: text.index(passage)].split())
+        (span,) = by_id[i].removed
+        # A neighbouring word may be equal by chance.
+        assert begin - 2 <= span.start <= begin and begin + 55 <= span.end <= begin + 57
+
+
+def edited(rng, text, changes):
+    words = text.split(" ")
+    for i in rng.sample(range(len(words)), changes):
+        words[i] = f"changed{i}"
+    return " ".join(words)
+
+
+def test_most_passages_at_the_limit_of_similarity_are_found_whole(spark):
+    rng = random.Random(8)
+    texts, planted = [], {}
+    for n_words, changes in [(60, 1), (100, 2)] * 100:
+        passage = prose(rng, n_words)
+        copy = edited(rng, passage, changes)
+        a, b = shingle_set(passage), shingle_set(copy)
+        texts += [f"{prose(rng, 40)} {passage} {prose(rng, 40)}", f"{prose(rng, 70)} {copy} {prose(rng, 30)}"]
+        if 100 * len(a & b) >= 75 * len(a | b):
+            planted[len(texts)] = n_words
+    rows = {r.doc_id: r for r in repeated_passages(corpus(spark, texts)).collect()}
+    found = [i for i in planted if i in rows and rows[i].first_doc_id == i - 1]
+    assert len(planted) > 150 and len(found) >= 0.9 * len(planted)
+    assert sum(rows[i].removed_words for i in found) >= 0.9 * sum(planted[i] for i in found)
 
 
 def test_passages_with_small_edits_and_empty_table(spark):
@@ -145,8 +167,7 @@ def test_every_copy_of_a_passage_in_a_document_is_listed(spark):
     rows = {r.doc_id: r for r in repeated_passages(corpus(spark, [f"{prose(rng, 40)} {notice}", later])).collect()}
     assert rows[1].removed == []
     for begin in (70, 200, 330):
-        inside = [s for s in rows[2].removed if begin <= s.start and s.end <= begin + 60]
-        assert sum(s.end - s.start for s in inside) >= 20
+        assert any(begin - 2 <= s.start <= begin and begin + 60 <= s.end <= begin + 62 for s in rows[2].removed)
 
 
 def test_digest_is_sha256(spark):

@@ -19,6 +19,7 @@ from cohortflow.operators import graph as graph_ops
 from cohortflow.operators import ml as ml_ops
 from cohortflow.plans import buyer_span as BS
 from cohortflow.plans import calibration as CB
+from cohortflow.plans import card_segments as CS
 from cohortflow.plans import cards as C
 from cohortflow.plans import case_control as CC
 from cohortflow.plans import churn as CH
@@ -33,6 +34,7 @@ from cohortflow.plans import profiling as R
 from cohortflow.plans import release as RL
 from cohortflow.plans import sales as S
 from cohortflow.plans import sales_export as SX
+from cohortflow.plans import sales_forecast as SF
 from cohortflow.plans import sales_summaries as SS
 from cohortflow.session import code_fingerprint, path_exists, workspace
 from cohortflow.sources.files import write_csv, write_json, write_keyed_text
@@ -94,6 +96,18 @@ def segment_buyers(spark, base_dir, out_dir=None):
     return S.segment_buyers(_purchases(spark, base_dir))
 
 
+def forecast_sales(spark, base_dir, out_dir=None):
+    """Each country's daily number of sales, forecast for the last four weeks and the next four.
+
+    The error of the last four weeks is logged per country, and with ``out_dir`` written."""
+    forecast = SF.forecast_sales(_purchases(spark, base_dir)).checkpoint()
+    errors = SF.forecast_errors(forecast)
+    for row in errors.orderBy(F.desc("n_sales"), "country").toLocalIterator():
+        LOG.info("sales forecast of the last four weeks: %s", row.asDict())
+    _write_report(errors, out_dir, "sales_forecast_errors")
+    return _keyed(forecast, out_dir, "sales_forecast", ["country", "day"])
+
+
 def screen_sale_prices(spark, base_dir, out_dir=None, factor: float = 10.0):
     """Sales priced far from their product's median; with ``out_dir`` also each product's revenue
     with and without them."""
@@ -646,6 +660,22 @@ def predict_card_churn(spark, base_dir, out_dir=None):
     return scored
 
 
+def segment_card_customers(spark, base_dir, out_dir=None):
+    """The segment of every card customer and the distance to its centre.
+
+    The centres are saved on first use, so that ``card_segments.assign_segments`` can place new customers.
+    Each segment's size, means and share of customers who left are logged, and with ``out_dir`` written."""
+    customers = CS.card_use(read_table(spark, base_dir, "card_customers"))
+    if customers.isEmpty():
+        return customers.select("clientnum", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
+    path = M.model_path(spark, base_dir, "card_segments", "card_customers", (CS, C))
+    assigned = CS.assign_segments(M.stored_model(spark, path, lambda: CS.fit_segments(customers)), customers)
+    profiles = CS.segment_profiles(assigned)
+    LOG.info("card segments: %s", [r.asDict() for r in profiles.collect()])
+    _write_report(profiles, out_dir, "card_segments")
+    return assigned.select("clientnum", "segment", "distance")
+
+
 def calibrate_stroke_probabilities(spark, base_dir, out_dir=None):
     """The test patients' probabilities of stroke by the stored forest, before and after calibration.
 

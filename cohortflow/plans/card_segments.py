@@ -8,7 +8,7 @@ customers into the same segments.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import SQLTransformer, StandardScaler
 from pyspark.ml.functions import vector_to_array
@@ -32,14 +32,12 @@ def card_use(raw: DataFrame) -> DataFrame:
 def fit_segments(customers: DataFrame, k: int = SEGMENTS) -> PipelineModel:
     """Fit the scale and up to ``k`` centres, with segments numbered from the largest to the smallest."""
     rows = ml.balanced(customers, "clientnum")
-    scale = ml.fit_pipeline(
-        rows.withColumnRenamed("clientnum", "id"),
-        [ml.assemble_features(USE_COLUMNS, "measures"), StandardScaler(inputCol="measures", outputCol="features", withMean=True)],
-    )
+    scaler = StandardScaler(inputCol="measures", outputCol="features", withMean=True)
+    scale = Pipeline(stages=[ml.assemble_features(USE_COLUMNS, "measures"), scaler]).fit(rows)
     scaled = scale.transform(rows).select("features").persist()
     try:
         # The row solver also takes tables with fewer different customers than segments.
-        means = KMeans(k=k, maxIter=200, tol=1e-5, predictionCol="cluster", solver="row")
+        means = KMeans(k=k, maxIter=200, tol=1e-4, predictionCol="cluster", solver="row")
         tried = [means.copy({means.seed: seed}).fit(scaled) for seed in STARTS]
         best = min(tried, key=lambda model: model.summary.trainingCost)
         sizes = {r["cluster"]: r["count"] for r in best.transform(scaled).groupBy("cluster").count().collect()}

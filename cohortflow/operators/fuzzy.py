@@ -17,15 +17,18 @@ KEY_CHARS = 20
 
 def deletion_keys(text: Column) -> Column:
     """Hashes of the first ``KEY_CHARS`` characters with none, one or two of them deleted."""
-    start = F.substring(text, 1, KEY_CHARS)
-    n = F.length(start)
 
-    def without(i: Column, j: Column) -> Column:
-        kept = [F.substring(start, F.lit(1), i - 1), F.substring(start, i + 1, j - i - 1), F.substring(start, j + 1, n)]
-        return F.xxhash64(F.concat(*kept))
+    def keys(start: Column) -> Column:
+        n = F.length(start)
 
-    pairs = F.transform(F.sequence(F.lit(0), n), lambda i: F.transform(F.sequence(i, n), lambda j: without(i, j)))
-    return F.array_distinct(F.flatten(pairs))
+        def without(i: Column, j: Column) -> Column:
+            kept = [F.substring(start, F.lit(1), i - 1), F.substring(start, i + 1, j - i - 1), F.substring(start, j + 1, n)]
+            return F.xxhash64(F.concat(*kept))
+
+        return F.flatten(F.transform(F.sequence(F.lit(0), n), lambda i: F.transform(F.sequence(i, n), lambda j: without(i, j))))
+
+    # Passed on as an array's only element, the beginning is made once and not again for every key.
+    return F.array_distinct(F.flatten(F.transform(F.array(F.substring(text, 1, KEY_CHARS)), keys)))
 
 
 def match_names(entries: DataFrame, known: DataFrame, group: str, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -38,11 +41,17 @@ def match_names(entries: DataFrame, known: DataFrame, group: str, max_distance:
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be between 0 and {MAX_DISTANCE}")
 
+    # A name has up to 211 keys. Sizes are estimated without them, so a list of names can look small enough for one task
+    # or for a broadcast when its keys are not. So names are dealt to a fixed number of tasks, and a merge join keeps
+    # both sides on the executors. The key comes first, since it sorts faster than the group.
+    tasks = int(known.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def keyed(df: DataFrame, col: str) -> DataFrame:
-        rows = df.select(group, col).dropna().distinct()
+        rows = df.select(group, col).dropna().repartition(tasks, group, col).distinct()
         return rows.select(group, col, F.explode(deletion_keys(F.lower(col))).alias("_key"))
 
-    pairs = keyed(entries, "entry").join(keyed(known, "name"), [group, "_key"]).select(group, "entry", "name").distinct()
+    met = keyed(entries, "entry").hint("merge").join(keyed(known, "name"), ["_key", group])
+    pairs = met.select(group, "entry", "name").distinct()
     distance = F.levenshtein(F.lower("entry"), F.lower("name"), max_distance)
     return pairs.withColumn("distance", distance.cast("int")).where("distance >= 0")
 

@@ -75,6 +75,13 @@ def test_fuzzy_names_equal_brute_force(spark):
         assert sorted(map(tuple, found)) == sorted(e for e in expected if e[3] <= limit)
 
 
+def test_keys_of_few_names_are_not_broadcast(spark, capsys):
+    names = spark.createDataFrame([("X", "abcd")], "country string, name string")
+    fuzzy.match_names(names.withColumnRenamed("name", "entry"), names, "country").explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_match_quality(spark):
     matches = spark.createDataFrame([("X", "ab", "ba", 2), ("X", "cd", "cd", 0), ("X", "cd", "dc", 2), ("X", "e", "f", 1)], "country string, entry string, name string, distance int")
     truth = spark.createDataFrame([("X", "ab", "ba"), ("X", "cd", "dc"), ("X", "e", "g"), ("X", "h", "h")], "country string, entry string, name string")

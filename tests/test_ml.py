@@ -127,3 +127,7 @@ def test_split_and_sample_with_and_without_key(spark):
         sample = ml.sample_by_class(df, "stroke", {0: 0.5, 1: 0.5}, 1000, key=key)
         for cls, size in ((0, 3200), (1, 800)):
             assert abs(sample.where(f"stroke = {cls}").count() - size / 2) <= 3 * (0.25 * size) ** 0.5
+
+
+def test_partitions_grow_slower_than_the_training_rows():
+    assert [ml.train_partitions(n) for n in (0, 9_999, 48_000, 160_000, 600_000, 5_000_000, 30_000_000)] == [1, 1, 5, 16, 16, 21, 121]

@@ -131,3 +131,7 @@ def test_split_and_sample_with_and_without_key(spark):
 
 def test_partitions_grow_slower_than_the_training_rows():
     assert [ml.train_partitions(n) for n in (0, 9_999, 48_000, 160_000, 600_000, 5_000_000, 30_000_000)] == [1, 1, 5, 16, 16, 21, 121]
+
+
+def test_forest_writes_no_checkpoints(spark):
+    assert M.forest_stages()[-1].getCheckpointInterval() == -1

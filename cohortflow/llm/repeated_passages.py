@@ -1,9 +1,9 @@
 """Passages that repeat across documents, found by near-equal paragraphs and followed to their ends.
 
 Running text has no reliable paragraph marks, and a copied passage may start mid-sentence. So
-paragraphs of 16 words start at anchors that the words themselves choose: of any 30 consecutive
+paragraphs of 16 words start at anchors that the words themselves choose: of any 25 consecutive
 starting places, the one whose first shingle has the smallest hash. Equal passages get equal anchors
-wherever they stand, and one of 45 words or more holds at least one whole paragraph.
+wherever they stand, and one of 40 words or more holds at least one whole paragraph.
 
 Min-max hashing gives each paragraph a band of two slots, the smallest and the largest hash of its five-word
 shingles. Paragraphs meet the smallest document of their band. Neighbouring meetings with the same
@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from cohortflow.llm.text import find_words, mix, read_documents, shingles, text_bytes, text_slices
 from cohortflow.operators.graph import connected_components
 
-PARAGRAPH_WORDS, ANCHOR_SPREAD, SHINGLE_WORDS = 16, 30, 5
-PASSAGE_WORDS = 40
-#: Words compared at each end of a run, its outermost paragraph included. Equal words beyond the rest would
+PARAGRAPH_WORDS, SHINGLE_WORDS, PASSAGE_WORDS = 16, 5, 40
+#: Starting places of the paragraphs that lie wholly in the shortest passage that counts: one of them is an anchor.
+ANCHOR_SPREAD = PASSAGE_WORDS - PARAGRAPH_WORDS + 1
+#: Words compared at each end of a run, its outermost shingle included. Equal words beyond the rest would
 #: hold another anchor, so an exact passage never ends further out.
 EDGE_WORDS = 64
 CHANGED_WORD_COST = 4
@@ -53,7 +54,7 @@ def _anchors(first: np.ndarray, number: np.ndarray) -> np.ndarray:
 
 
 def _bands(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Band, document and first word of every paragraph; ``lead`` marks the first of a band in its document."""
+    """Band, document and first word of the smallest shingle of every paragraph; ``lead`` marks a band's first in its document."""
     inner = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
     for batch in text_slices(batches):
         words = find_words(*text_bytes(batch.column("text")))
@@ -67,10 +68,15 @@ def _bands(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chosen = _anchors(hashes[at], number)
         permuted = mix(hashes[at[chosen][:, None] + np.arange(inner)])
         band = mix(permuted.min(axis=1) ^ mix(permuted.max(axis=1)))
-        order = np.lexsort((place[chosen], band, rows[chosen]))
-        rows, place, band = rows[chosen][order], place[chosen][order], band[order]
+        # Overlapping paragraphs can share a band. Their smallest shingle is the same place in the text, their start isn't.
+        place = place[chosen] + permuted.argmin(axis=1)
+        order = np.lexsort((place, band, rows[chosen]))
+        rows, place, band = rows[chosen][order], place[order], band[order]
         lead = np.ones(len(order), dtype=bool)
         lead[1:] = (rows[1:] != rows[:-1]) | (band[1:] != band[:-1])
+        new = lead.copy()
+        new[1:] |= place[1:] != place[:-1]
+        rows, place, band, lead = rows[new], place[new], band[new], lead[new]
         ids = batch.column("doc_id").take(pa.array(rows))
         yield pa.record_batch(
             [pa.array(band.view(np.int64)), ids, pa.array(place.astype(np.int32)), pa.array(lead)], names=["band", "doc_id", "place", "lead"]
@@ -100,8 +106,8 @@ def _run_ends(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         new = np.ones(len(order), dtype=bool)
         new[1:] = (rows[1:] != rows[:-1]) | (first[1:] != first[:-1]) | (shift[1:] != shift[:-1]) | (np.diff(place) > EDGE_WORDS)
         begin = np.flatnonzero(new)
-        start, end = place[begin], place[np.append(begin[1:], len(order)) - 1] + PARAGRAPH_WORDS
-        for outwards, inside in ((False, start + PARAGRAPH_WORDS), (True, end - PARAGRAPH_WORDS)):
+        start, end = place[begin], place[np.append(begin[1:], len(order)) - 1] + SHINGLE_WORDS
+        for outwards, inside in ((False, start + SHINGLE_WORDS), (True, end - SHINGLE_WORDS)):
             yield pa.record_batch(
                 {
                     "doc_id": batch.column("doc_id").take(pa.array(rows[begin])),

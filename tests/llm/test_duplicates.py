@@ -127,6 +127,16 @@ def test_passages_found_wherever_they_stand(spark):
         assert begin - 2 <= span.start <= begin and begin + 55 <= span.end <= begin + 57
 
 
+def test_every_passage_of_the_least_length_is_found(spark):
+    rng = random.Random(33)
+    texts = []
+    for _ in range(150):
+        passage = prose(rng, 40)
+        texts += [f"{prose(rng, 60)} {passage} {prose(rng, 60)}", f"{prose(rng, 45)} {passage} {prose(rng, 70)}"]
+    first = {r.doc_id: r.first_doc_id for r in repeated_passages(corpus(spark, texts)).collect()}
+    assert first == {i: i - (i + 1) % 2 for i in range(1, 301)}
+
+
 def edited(rng, text, changes):
     words = text.split(" ")
     for i in rng.sample(range(len(words)), changes):

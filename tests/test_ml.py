@@ -135,3 +135,21 @@ def test_partitions_grow_slower_than_the_training_rows():
 
 def test_forest_writes_no_checkpoints(spark):
     assert M.forest_stages()[-1].getCheckpointInterval() == -1
+
+
+def test_areas_of_many_scores_equal_single_ones(spark):
+    df = spark.range(3000).select(
+        (hash_uniform(3, "id") < 0.2).cast("int").alias("label"),
+        hash_uniform(4, "id").alias("fine"),
+        F.floor(hash_uniform(5, "id") * 4 + (F.col("id") % 2)).alias("tied"),
+        F.lit(1.0).alias("flat"),
+    )
+    expected = [ml.area_under(df.withColumn("s", F.col(c).cast("double")), "s") for c in ("fine", "tied", "flat")]
+    assert ml.areas_under(df, ["fine", "tied", "flat"]) == pytest.approx(expected, abs=1e-12)
+    assert ml.areas_under(df.where("label = 1"), ["fine", "tied"]) == [None, None]
+
+
+def test_fits_that_run_at_once_get_fewer_partitions(spark):
+    rows = spark.range(0, 1000, 1, 16)
+    assert ml.side_by_side(rows).rdd.getNumPartitions() == 4 and ml.side_by_side(rows).count() == 1000
+    assert ml.side_by_side(spark.range(0, 10, 1, 1)).rdd.getNumPartitions() == 1

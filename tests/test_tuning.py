@@ -50,3 +50,10 @@ def test_boosted_winner_is_refitted_and_scored(profile):
     assert len(rows) == 8 and {r["formula"] for r in rows} == {"main", "interaction"}
     assert len(model.stages[-1].trees) == best["max_iter"] and model.stages[-1].getMaxDepth() == best["max_depth"]
     assert {r["id"] for r in scored.collect()} == {r["id"] for r in M.parts(profile)[1].collect()}
+
+
+def test_boosted_candidates_share_one_dealing_of_the_rows(profile, monkeypatch):
+    dealt, balanced = [], ml.balanced
+    monkeypatch.setattr(ml, "balanced", lambda df, key="id": dealt.append(1) or balanced(df, key))
+    M.tune_boosted(profile, depths=(1, 2), bins=(8,), iterations=(1, 2))
+    assert len(dealt) == 3  # one for each formula, one for the winner

@@ -8,6 +8,8 @@ customers into the same segments.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import SQLTransformer, StandardScaler
@@ -34,15 +36,14 @@ def fit_segments(customers: DataFrame, k: int = SEGMENTS) -> PipelineModel:
     rows = ml.balanced(customers, "clientnum")
     scaler = StandardScaler(inputCol="measures", outputCol="features", withMean=True)
     scale = Pipeline(stages=[ml.assemble_features(USE_COLUMNS, "measures"), scaler]).fit(rows)
-    scaled = scale.transform(rows).select("features").persist()
-    try:
-        # The row solver also takes tables with fewer different customers than segments.
-        means = KMeans(k=k, maxIter=200, tol=1e-4, predictionCol="cluster", solver="row")
-        tried = [means.copy({means.seed: seed}).fit(scaled) for seed in STARTS]
-        best = min(tried, key=lambda model: model.summary.trainingCost)
-        sizes = {r["cluster"]: r["count"] for r in best.transform(scaled).groupBy("cluster").count().collect()}
-    finally:
-        scaled.unpersist()
+    # Not cached here: each k-means run then keeps its own rows unpacked, which makes its many passes faster.
+    scaled = ml.side_by_side(scale.transform(rows).select("features"), len(STARTS))
+    # The row solver also takes tables with fewer different customers than segments.
+    means = KMeans(k=k, maxIter=200, tol=1e-4, predictionCol="cluster", solver="row")
+    with ThreadPoolExecutor(max_workers=len(STARTS)) as pool:
+        tried = list(pool.map(lambda seed: means.copy({means.seed: seed}).fit(scaled), STARTS))
+    best = min(tried, key=lambda model: model.summary.trainingCost)
+    sizes = {r["cluster"]: r["count"] for r in best.transform(scaled).groupBy("cluster").count().collect()}
     centres = [tuple(c) for c in best.clusterCenters()]
     ranked = sorted(range(len(centres)), key=lambda i: (-sizes.get(i, 0), centres[i]))
     numbers = ", ".join(str(ranked.index(i) + 1) for i in range(len(centres)))
